@@ -19,12 +19,17 @@ def count_histogram(counts: DataFrame, count_col: str = "count", bucket_size: in
             .agg(F.count(F.lit(1)).alias("n_keys")))
 
 
-def slot_of(seconds: Column, slot_seconds: int) -> Column:
-    """Index of the ``slot_seconds``-long slot holding a time given in epoch seconds."""
-    return F.floor(seconds / slot_seconds).cast("bigint")
+def floor_div(x: Column, d: int) -> Column:
+    """Exact floor division of a bigint column by a positive integer."""
+    return ((x - F.pmod(x, F.lit(d))) / F.lit(d)).cast("bigint")
 
 
-def slot_counts(df: DataFrame, key: str, seconds: Column, slot_seconds: int) -> DataFrame:
+def slot_of(micros: Column, slot_seconds: int) -> Column:
+    """Index of the ``slot_seconds``-long slot holding a time given in epoch microseconds."""
+    return floor_div(micros.cast("bigint"), slot_seconds * 1_000_000)
+
+
+def slot_counts(df: DataFrame, key: str, micros: Column, slot_seconds: int) -> DataFrame:
     """key, slot, count: occurrences per key and tumbling slot; absent pairs mean 0."""
-    return (df.groupBy(F.col(key), slot_of(seconds, slot_seconds).alias("slot"))
+    return (df.groupBy(F.col(key), slot_of(micros, slot_seconds).alias("slot"))
             .agg(F.count(F.lit(1)).alias("count")))

@@ -26,7 +26,7 @@ def _window_end(slot_end: Column, slide_seconds: int) -> Column:
     return F.timestamp_seconds(slot_end * slide_seconds)
 
 
-def sliding_counts(df: DataFrame, key: str, seconds: Column, window_seconds: int, slide_seconds: int,
+def sliding_counts(df: DataFrame, key: str, micros: Column, window_seconds: int, slide_seconds: int,
                    emit_zero_on_exit: bool = False) -> DataFrame:
     """window_end, key, count for every window and key with at least one row.
 
@@ -34,7 +34,7 @@ def sliding_counts(df: DataFrame, key: str, seconds: Column, window_seconds: int
     after it left the window (its count fell from positive to 0).
     """
     k = _slots_per_window(window_seconds, slide_seconds)
-    slots = df.groupBy(F.col(key), slot_of(seconds, slide_seconds).alias("_slot")).agg(
+    slots = df.groupBy(F.col(key), slot_of(micros, slide_seconds).alias("_slot")).agg(
         F.count(F.lit(1)).alias("_n"))
     last = k + 1 if emit_zero_on_exit else k
     spread = slots.select(key, "_n", F.explode(F.sequence(F.lit(1), F.lit(last))).alias("_d"),
@@ -46,7 +46,7 @@ def sliding_counts(df: DataFrame, key: str, seconds: Column, window_seconds: int
                          F.col("_end").alias("window_end_slot"))
 
 
-def distinct_sliding_counts(df: DataFrame, key: str, member: str, seconds: Column, window_seconds: int,
+def distinct_sliding_counts(df: DataFrame, key: str, member: str, micros: Column, window_seconds: int,
                             slide_seconds: int) -> DataFrame:
     """window_end, key, count: distinct ``member`` values per key and sliding window.
 
@@ -54,7 +54,7 @@ def distinct_sliding_counts(df: DataFrame, key: str, member: str, seconds: Colum
     member is counted once per window even if it occurs in several slots of it.
     """
     k = _slots_per_window(window_seconds, slide_seconds)
-    per_member = (df.select(key, member, slot_of(seconds, slide_seconds).alias("_slot"))
+    per_member = (df.select(key, member, slot_of(micros, slide_seconds).alias("_slot"))
                   .groupBy(key, member).agg(F.collect_set("_slot").alias("_slots")))
     ends = F.array_distinct(F.flatten(F.transform("_slots", lambda s: F.sequence(s + 1, s + k))))
     counts = (per_member.select(key, F.explode(ends).alias("_end"))

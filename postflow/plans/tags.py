@@ -72,7 +72,7 @@ def trending_hashtags(spark: SparkSession, base_dir: str, window_seconds: int =
     post's own ``created_at``; posts without one are skipped.
     """
     p = postings(spark, base_dir, extra=["created_at"]).where(F.col("created_at").isNotNull())
-    counts = distinct_sliding_counts(p, "tag", "post_id", F.col("created_at") / 1000,
+    counts = distinct_sliding_counts(p, "tag", "post_id", F.col("created_at") * 1000,
                                      window_seconds, slide_seconds)
     ranked = top_n_per_group(counts, ["window_end"], key="tag", count="count", n=n)
     return ranked.select("window_end", "rank", "tag", "count")
