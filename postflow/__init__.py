@@ -6,4 +6,20 @@ ready-made jobs over a folder of parquet tables (``postflow.plans``) and checkpo
 Structured Streaming jobs (``postflow.streaming``).
 """
 
+import sys as _sys
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+
+def _send_code_by_value() -> None:
+    """Ship this package's Python functions (pandas UDF bodies, UDTFs, state functions) to the
+    Python workers by value, so executors need no separate install of the package."""
+    try:
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+    except Exception:  # an older cloudpickle: ship the package with --py-files instead
+        pass
+
+
+_send_code_by_value()

@@ -92,3 +92,11 @@ def clean_stop_entry(c) -> Column:
 def alnum_runs(c) -> Column:
     """Maximal runs of ASCII letters and digits of the lower-cased text, as an array."""
     return F.regexp_extract_all(F.lower(_col(c)), F.lit("[a-z0-9]+"), 0)
+
+
+def utc_micros(text: str) -> Column:
+    """Epoch microseconds of a ``YYYY-MM-DD[ HH:MM[:SS]]`` UTC time, independent of the session zone."""
+    import datetime as _dt
+
+    t = _dt.datetime.fromisoformat(text).replace(tzinfo=_dt.timezone.utc)
+    return F.lit(int(t.timestamp()) * 1_000_000 + t.microsecond).cast("bigint")

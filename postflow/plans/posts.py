@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.text import alnum_runs, normalize_text, post_key as post_key_col
+from postflow.functions.text import alnum_runs, normalize_text, post_key as post_key_col, utc_micros
 from postflow.operators.hashtags import explode_tags
 from postflow.operators.prefix import lag_k
 from postflow.operators.taps import tap
@@ -113,7 +113,7 @@ def posting_gaps(spark: SparkSession, base_dir: str, start: str = WEEK_START,
              .select("username", "post_id", "created_at").distinct())
     with_prev = lag_k(posts, ["username"], ["created_at", "post_id"], "created_at", 1,
                       F.floor(F.col("created_at") / (block_seconds * 1000)), "prev_ms")
-    origin_ms = F.unix_millis(F.to_timestamp(F.lit(start)))
+    origin_ms = (utc_micros(start) / 1000).cast("bigint")
     prev = F.coalesce(F.col("prev_ms"), origin_ms)
     gap = F.floor((F.col("created_at") - prev) / 1000).cast("bigint")
     return with_prev.select("username", "post_id", gap.alias("gap_seconds"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.text import SPLIT_MODES, is_blank, java_trim, split_literal
+from postflow.functions.text import SPLIT_MODES, is_blank, java_trim, split_literal, utc_micros
 from postflow.operators.counting import count_by, floor_div, slot_counts as tumbling_counts, slot_of
 from postflow.operators.extend import AWK_SPLIT_KEEP_EMPTY, pipe_lines
 from postflow.operators.prefix import lag_k, running_count as running_number
@@ -139,7 +139,7 @@ def rolling_count(spark: SparkSession, base_dir: str, window_seconds: int = 300,
     """
     counts = sliding_counts(words(spark, base_dir), "word", _micros(), window_seconds, slide_seconds,
                             emit_zero_on_exit=True)
-    since = F.col("window_end").cast("long") - F.to_timestamp(F.lit(start)).cast("long")
+    since = floor_div(F.unix_micros("window_end") - utc_micros(start), 1_000_000)
     return counts.select("window_end", "word", "count",
                          F.least(F.lit(window_seconds).cast("bigint"), since).alias("span_seconds"))
 
@@ -165,7 +165,7 @@ def window_span(spark: SparkSession, base_dir: str, k: int = 5, start: str = WEE
     s = s.withColumn("_us", _micros())
     lagged = lag_k(s, ["source"], ["emitted_at", "sentence_id"], "_us", k,
                    slot_of(F.col("_us"), block_seconds), "_prev_us")
-    origin = F.unix_micros(F.to_timestamp(F.lit(start)))
+    origin = utc_micros(start)
     diff = F.col("_us") - F.coalesce(F.col("_prev_us"), origin)
     return lagged.select("sentence_id", "source", "emitted_at", floor_div(diff, 1_000_000).alias("span_seconds"))
 
