@@ -147,3 +147,8 @@ def hashtag_search_bloom(spark: SparkSession, base_dir: str, window: int = DEFAU
 __all__ = ["postings", "window_index", "last_n_postings", "inverted_index", "index_lookup",
            "index_search", "hashtag_search", "hashtag_search_normalized", "stop_bitmaps",
            "filter_bloom", "hashtag_search_bloom", "drop_short", "INDEX_TAGS", "STOP_ENTRIES"]
+
+
+# The index itself (distinct entries of the window), as kept by the streaming index.
+WINDOW_INDEX_SQL = "WITH " + WINDOW_INDEX + """
+SELECT tag, post_id, username FROM idx"""
