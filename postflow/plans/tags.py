@@ -95,7 +95,8 @@ def approx_hashtag_counts(spark: SparkSession, base_dir: str, depth: int = 5, wi
     With the default 5 x 8192 counters the overcount is at most ``e/8192 N`` (about 0.00033 N)
     for all but ``exp(-5)`` of the tags.
     """
-    p = postings(spark, base_dir).select("tag")
+    # a redelivered copy of a message is the same posting: one per (message, tag)
+    p = postings(spark, base_dir).dropDuplicates(["log_partition", "log_offset", "tag"]).select("tag")
     sketch = count_min_sketch(p, "tag", depth, width)
     return estimate_counts(p, sketch, "tag", depth, width)
 

@@ -62,3 +62,12 @@ def latest_version(spark: SparkSession, root: str, before: int, schema: str) ->
     if last is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(epoch_path(root, last))
+
+
+def drain(df: DataFrame) -> None:
+    """Compute a micro-batch without keeping its rows.
+
+    Used when a replayed micro-batch's output already exists: stateful operators upstream
+    must still run so that their state store commits the version for this batch.
+    """
+    df.write.format("noop").mode("overwrite").save()

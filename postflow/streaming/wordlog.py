@@ -21,7 +21,7 @@ from postflow.sources.replay import assign_batches
 from postflow.sources.streams import read_replay, stage_replay
 from postflow.sources.tables import read_table
 from postflow.streaming.runner import StreamRun, run_available
-from postflow.streaming.sinks import epoch_exists, latest_version, read_epochs, write_epoch
+from postflow.streaming.sinks import drain, epoch_exists, latest_version, read_epochs, write_epoch
 
 TAKE = 3
 
@@ -118,6 +118,9 @@ def stream_histogram(spark: SparkSession, base_dir: str, root: str | None = None
 
     def commit(changes: DataFrame, epoch: int) -> None:
         if epoch_exists(spark, run.out, epoch):
+            # replayed micro-batch: its output stands; still run the input so that the
+            # per-word state store commits this version
+            drain(changes)
             return
         deltas = bucket_deltas(changes, bucket_size)
         sizes = latest_version(spark, run.state, epoch, "bucket long, size long")
