@@ -62,22 +62,45 @@ def drop_flagged_by_bitmaps(df: DataFrame, bitmaps: DataFrame, col: str = "tag",
                   .drop("_mpos", "_jpos", "_mset", "_jset")
 
 
-def last_n(df: DataFrame, order_cols: list[str], n: int = DEFAULT_WINDOW) -> DataFrame:
+def allow_group_limit(spark, n: int) -> None:
+    """Let the optimizer push a rank filter of ``n`` below the shuffle as ``WindowGroupLimit``.
+
+    Spark only does so up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1000 by
+    default); without it every row would reach the single ranking task.
+    """
+    key = "spark.sql.optimizer.windowGroupLimitThreshold"
+    if int(spark.conf.get(key, "1000")) < n:
+        spark.conf.set(key, str(n))
+
+
+def last_n(df: DataFrame, order_cols: list[str], n: int = DEFAULT_WINDOW, bucket=None) -> DataFrame:
     """The ``n`` greatest distinct rows by ``order_cols`` (a count window over the whole input).
 
-    Exact copies (same order key) share one place. ``dense_rank`` lets Spark run a partial
-    window-group limit in every partition before the single-partition step, so only about
-    ``n`` rows per partition move.
+    Exact copies (same order key) share one place, hence ``dense_rank``. Ranking runs in two
+    levels: first within each ``bucket`` (a coarse, order-preserving key such as the hour of
+    the first order column), where every input partition keeps only its top ``n`` per bucket
+    before the shuffle; then globally, over at most ``n`` rows per bucket. The single final
+    task therefore sees ``n x buckets`` rows, whatever the input volume.
     """
     if n < 1:
         raise ValueError("window size must be at least 1")
-    w = Window.orderBy(*[F.col(c).desc() for c in order_cols])
+    allow_group_limit(df.sparkSession, n)
+    order = [F.col(c).desc() for c in order_cols]
+    if bucket is not None:
+        per_bucket = Window.partitionBy(bucket).orderBy(*order)
+        df = df.withColumn("_place", F.dense_rank().over(per_bucket)).where(F.col("_place") <= n).drop("_place")
+    w = Window.orderBy(*order)
     return (df.withColumn("_place", F.dense_rank().over(w))
             .where(F.col("_place") <= n)
             .drop("_place")
             .dropDuplicates(order_cols))
 
 
+def hour_bucket(ts_col: str = "msg_ts"):
+    """Hour of a timestamp column, a bucket that preserves arrival order."""
+    return F.floor(F.unix_seconds(F.col(ts_col)) / 3600)
+
+
 def inverted_index(postings: DataFrame) -> DataFrame:
     """Distinct (tag, post_id, username) entries."""
     return postings.select("tag", "post_id", "username").distinct()

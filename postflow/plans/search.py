@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postflow.operators.bloom import build_bitmaps
 from postflow.operators.hashtags import (DEFAULT_WINDOW, POSTING_ORDER, drop_flagged_by_bitmaps,
                                          drop_short, drop_stop_words, explode_tags, index_lookup as lookup,
-                                         inverted_index as build_index, last_n, search_matches,
+                                         hour_bucket, inverted_index as build_index, last_n, search_matches,
                                          search_replies)
 from postflow.plans.sql_fragments import INDEX_TAGS, POSTINGS, STOP_ENTRIES, WINDOW_INDEX
 from postflow.sources.posts import valid_posts
@@ -33,12 +33,12 @@ def postings(spark: SparkSession, base_dir: str, extra: list[str] | None = None)
 
 def window_index(spark: SparkSession, base_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The current index: distinct (tag, post_id, username) of the last ``window`` postings."""
-    return build_index(last_n(postings(spark, base_dir), POSTING_ORDER, window))
+    return build_index(last_n(postings(spark, base_dir), POSTING_ORDER, window, hour_bucket()))
 
 
 def last_n_postings(spark: SparkSession, base_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """The ``window`` most recent postings in (msg_ts, partition, offset, tag) order."""
-    return last_n(postings(spark, base_dir), POSTING_ORDER, window).select(
+    return last_n(postings(spark, base_dir), POSTING_ORDER, window, hour_bucket()).select(
         "log_partition", "log_offset", "tag", "msg_ts", "post_id", "username")
 
 
@@ -139,7 +139,7 @@ def filter_bloom(spark: SparkSession, base_dir: str, bits: int = 100_000) -> Dat
 def hashtag_search_bloom(spark: SparkSession, base_dir: str, window: int = DEFAULT_WINDOW,
                          bits: int = 100_000) -> DataFrame:
     """Search replies from a window index whose stop words were removed by the bitmaps."""
-    index = build_index(last_n(bloom_postings(spark, base_dir, bits), POSTING_ORDER, window))
+    index = build_index(last_n(bloom_postings(spark, base_dir, bits), POSTING_ORDER, window, hour_bucket()))
     requests = read_table(spark, base_dir, "search_requests")
     return search_replies(index, requests, window=window)
 
