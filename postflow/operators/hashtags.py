@@ -111,12 +111,16 @@ def index_lookup(index: DataFrame, tag: str) -> DataFrame:
     return index.where(F.col("tag") == F.lit(tag)).select("post_id", "username").distinct()
 
 
-def request_terms(requests: DataFrame, args: str = "args", normalize: bool = False) -> DataFrame:
-    """request_id, term: distinct terms of each request; terms are space-separated pieces of args."""
+def _term_array(args: str = "args", normalize: bool = False):
     pieces = split_tokens(args, "drop_empty")
     if normalize:
         pieces = F.filter(F.transform(pieces, normalize_text), lambda t: t != "")
-    return requests.select("request_id", F.explode(F.array_distinct(pieces)).alias("term"))
+    return F.array_sort(F.array_distinct(pieces))
+
+
+def request_terms(requests: DataFrame, args: str = "args", normalize: bool = False) -> DataFrame:
+    """request_id, term: distinct terms of each request; terms are space-separated pieces of args."""
+    return requests.select("request_id", F.explode(_term_array(args, normalize)).alias("term"))
 
 
 def _small_index(index: DataFrame, window: int | None) -> DataFrame:
@@ -124,30 +128,44 @@ def _small_index(index: DataFrame, window: int | None) -> DataFrame:
     return F.broadcast(index) if window is not None and window <= 5_000_000 else index
 
 
+def _keyed_requests(requests: DataFrame, normalize: bool) -> DataFrame:
+    """request_id, _q: each request's distinct terms, sorted and space-joined (its query key).
+
+    Requests with the same set of terms share one key, so their matches are computed once.
+    Terms never contain a space, so the key is unambiguous.
+    """
+    return requests.select("request_id", F.array_join(_term_array("args", normalize), " ").alias("_q"))
+
+
+def _query_hits(keyed: DataFrame, index: DataFrame, window: int | None) -> DataFrame:
+    """_q, post_id, username for every distinct query key and matching index entry."""
+    terms = (keyed.select("_q").distinct()
+             .select("_q", F.explode(F.split("_q", " ")).alias("term")).where(F.col("term") != ""))
+    idx = _small_index(index.select("tag", "post_id", "username"), window)
+    return terms.join(idx, terms["term"] == idx["tag"], "inner").select("_q", "post_id", "username")
+
+
 def search_matches(index: DataFrame, requests: DataFrame, normalize: bool = False,
                    window: int | None = DEFAULT_WINDOW) -> DataFrame:
     """request_id, post_id, username for every distinct post carrying any term of a request."""
-    terms = request_terms(requests, normalize=normalize)
-    idx = _small_index(index.select("tag", "post_id", "username"), window)
-    return (terms.join(idx, terms["term"] == idx["tag"], "inner")
-            .select("request_id", "post_id", "username").distinct())
+    keyed = _keyed_requests(requests, normalize)
+    hits = _query_hits(keyed, index, window).distinct()
+    return keyed.join(hits, "_q", "inner").select("request_id", "post_id", "username")
 
 
 def search_replies(index: DataFrame, requests: DataFrame, normalize: bool = False,
                    window: int | None = DEFAULT_WINDOW) -> DataFrame:
     """request_id, reply: ``,id_user,id_user,`` for the matching posts ordered by id then user.
 
-    A request without a match (or with null or blank args) gets ``,``. One shuffle on
-    ``request_id`` gathers each request's matches, which a windowed index bounds.
+    A request without a match (or with null or blank args) gets ``,``. Matches are gathered
+    once per distinct set of terms, in a single aggregation whose groups a windowed index
+    bounds, and the replies are joined back to the requests.
     """
-    pieces = split_tokens("args", "drop_empty")
-    if normalize:
-        pieces = F.filter(F.transform(pieces, normalize_text), lambda t: t != "")
-    terms = requests.select("request_id", F.explode_outer(F.array_distinct(pieces)).alias("term"))
-    idx = _small_index(index.select("tag", "post_id", "username"), window)
-    joined = terms.join(idx, terms["term"] == idx["tag"], "left")
-    hit = F.when(F.col("tag").isNotNull(), F.struct("post_id", "username"))
-    grouped = joined.groupBy("request_id").agg(F.sort_array(F.collect_set(hit)).alias("hits"))
-    items = F.transform("hits", lambda h: F.concat(h["post_id"].cast("string"), F.lit("_"),
-                                                    h["username"], F.lit(",")))
-    return grouped.select("request_id", F.concat(F.lit(","), F.array_join(items, "")).alias("reply"))
+    keyed = _keyed_requests(requests, normalize)
+    hits = _query_hits(keyed, index, window)
+    grouped = hits.groupBy("_q").agg(F.sort_array(F.collect_set(F.struct("post_id", "username"))).alias("_h"))
+    items = F.transform("_h",
+                        lambda h: F.concat(h["post_id"].cast("string"), F.lit("_"), h["username"], F.lit(",")))
+    replies = grouped.select("_q", F.concat(F.lit(","), F.array_join(items, "")).alias("reply"))
+    return (keyed.join(replies, "_q", "left")
+            .select("request_id", F.coalesce(F.col("reply"), F.lit(",")).alias("reply")))
