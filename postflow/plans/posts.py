@@ -102,7 +102,7 @@ WHERE topic = 'post_index' AND text IS NOT NULL
 
 
 def posting_gaps(spark: SparkSession, base_dir: str, start: str = WEEK_START,
-                 block_seconds: int = 86_400) -> DataFrame:
+                 block_seconds: int = 3_600) -> DataFrame:
     """Whole seconds since the same author's previous post (or since ``start`` for the first).
 
     The previous post is found with a blocked lag (one block per ``block_seconds`` of post
