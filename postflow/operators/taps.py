@@ -30,3 +30,16 @@ def console_tap(stream_df: DataFrame, name: str, max_rows: int = 20, checkpoint:
     if checkpoint:
         writer = writer.option("checkpointLocation", checkpoint)
     return writer.start()
+
+
+def write_delimited(df: DataFrame, fields: list[str], path: str, sep: str = ",", file_bytes: int = 100_000,
+                    mode: str = "append") -> None:
+    """Append the chosen fields as delimited text files that roll at about ``file_bytes``.
+
+    The byte target becomes a record limit per file from the average line length.
+    """
+    rows = df.select(*fields)
+    widths = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in fields)
+    avg = rows.agg(F.avg(widths + F.lit(len(fields)))).first()[0] or 32.0
+    (rows.write.mode(mode).option("sep", sep).option("maxRecordsPerFile", max(1, int(file_bytes // avg)))
+     .csv(path))
