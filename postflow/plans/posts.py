@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.text import alnum_runs, normalize_text, post_key as post_key_col, utc_micros
+from postflow.functions.text import normalize_text, post_key as post_key_col, utc_micros
 from postflow.operators.hashtags import explode_tags
 from postflow.operators.prefix import lag_k
+from postflow.operators.rows import filter_keywords
 from postflow.operators.taps import tap
 from postflow.plans.sql_fragments import INDEX_TAGS, VALID_POSTS
 from postflow.sources.posts import MESSAGE_KEY, distinct_messages, rejected_messages, valid_posts
@@ -87,10 +88,7 @@ def keyword_feed(spark: SparkSession, base_dir: str, keywords=("tommout", "jaish
     An empty keyword list keeps every valid post. The result passes through a labelled tap
     that prints at most ``tap_rows`` matches.
     """
-    posts = valid_posts(_log(spark, base_dir, INDEX_TOPIC))
-    kw = [k.lower() for k in keywords]
-    if kw:
-        posts = posts.where(F.arrays_overlap(alnum_runs("text"), F.array(*[F.lit(k) for k in kw])))
+    posts = filter_keywords(valid_posts(_log(spark, base_dir, INDEX_TOPIC)), "text", list(keywords))
     out = posts.select("post_id", "username", "text").distinct()
     return tap(out, "keyword_feed", tap_rows)
 
