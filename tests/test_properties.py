@@ -47,3 +47,21 @@ def test_band_sizes_sum_to_number_of_keys(spark, counts, size):
     df = spark.createDataFrame(pd.DataFrame({"count": counts}))
     bands = count_histogram(df, "count", size).collect()
     assert sum(r.n_keys for r in bands) == len(counts)
+
+
+def test_results_ignore_shuffle_partitioning(spark):
+    """The same job gives the same rows whatever the number of shuffle partitions."""
+    from postflow.plans import reach, search, wordlog, words
+    from tests.helpers import data_dir
+
+    base = data_dir("odd")
+    jobs = [words.trending_words, words.running_count, wordlog.bucket_totals, reach.reach, search.hashtag_search]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append([sorted(job(spark, base).collect()) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
