@@ -68,3 +68,47 @@ def join_duplicates(left: DataFrame, right: DataFrame, key: str, left_side: str,
     bad = per_round.where((F.col("_rows") == 2) & (F.col("_sides") == 1))
     first = bad.groupBy(key).agg(F.min(F.struct("_round", "side", "_rows")).alias("b"))
     return first.select(key, F.col("b.side").alias("side"), F.col("b._rows").cast("bigint").alias("count"))
+
+
+def natural_single_join(inputs: list[DataFrame], out_fields: list[str], ts: str = "ts") -> DataFrame:
+    """One-to-one join of any number of inputs on the fields they all share.
+
+    The key is every column common to all inputs except ``ts``; keys compare null-safely. Within
+    a key, each input's rows are numbered by (ts, other fields) and the i-th rows of all inputs
+    form one output row. Non-key fields must belong to one input only, and every output field
+    must exist: both are errors otherwise, as is an empty key.
+    """
+    if len(inputs) < 2:
+        raise ValueError("a join needs at least two inputs")
+    common = set(inputs[0].columns)
+    for df in inputs[1:]:
+        common &= set(df.columns)
+    keys = [c for c in inputs[0].columns if c in common and c != ts]
+    if not keys:
+        raise ValueError("the inputs share no field to join on")
+    owners: dict[str, int] = {}
+    for i, df in enumerate(inputs):
+        for c in df.columns:
+            if c in common or c == ts:
+                continue
+            if c in owners:
+                raise ValueError(f"field {c!r} is in more than one input")
+            owners[c] = i
+    unknown = [f for f in out_fields if f not in owners and f not in keys]
+    if unknown:
+        raise ValueError(f"unknown output fields {unknown}")
+    numbered = []
+    for i, df in enumerate(inputs):
+        values = [c for c in df.columns if c not in common and c != ts]
+        w = Window.partitionBy(*keys).orderBy(F.col(ts).asc(), *[F.col(v).asc_nulls_first() for v in values])
+        renamed = df.select(*[F.col(k).alias(f"_k{j}_{i}") for j, k in enumerate(keys)], *values,
+                            F.row_number().over(w).alias(f"_n{i}"))
+        numbered.append(renamed)
+    joined = numbered[0]
+    for i, right in enumerate(numbered[1:], start=1):
+        cond = F.col("_n0") == F.col(f"_n{i}")
+        for j in range(len(keys)):
+            cond = cond & F.col(f"_k{j}_0").eqNullSafe(F.col(f"_k{j}_{i}"))
+        joined = joined.join(right, cond, "inner")
+    key_cols = {k: F.col(f"_k{j}_0").alias(k) for j, k in enumerate(keys)}
+    return joined.select(*[key_cols[f] if f in key_cols else F.col(f) for f in out_fields])

@@ -262,3 +262,24 @@ def test_blank_and_normalize(spark):
     assert [r.b for r in df.select(is_blank("t").alias("b")).collect()] == [True, True, True, True, False, False]
     df = spark.createDataFrame([("Café",), ("Big_Data!",), ("日本",)], "t string")
     assert [r.n for r in df.select(normalize_text("t").alias("n")).collect()] == ["caf", "bigdata", ""]
+
+
+def test_natural_join_of_three_inputs(spark):
+    from postflow.operators.joins import natural_single_join
+
+    g = spark.createDataFrame([(1, "m", T0), (2, "f", T0), (None, "x", T0), (1, "m2", T0 + SEC)],
+                              "id long, gender string, ts timestamp")
+    a = spark.createDataFrame([(1, 30, T0), (2, 40, T0 + SEC), (None, 9, T0), (1, 31, T0 + 2 * SEC)],
+                              "id long, age int, ts timestamp")
+    c = spark.createDataFrame([(1, "nyc", T0), (None, "sf", T0), (1, "la", T0 + SEC)],
+                              "id long, city string, ts timestamp")
+    got = sorted(natural_single_join([g, a, c], ["id", "gender", "age", "city"]).collect(),
+                 key=lambda r: (r.id is None, r.id or 0, r.gender))
+    assert [tuple(r) for r in got] == [(1, "m", 30, "nyc"), (1, "m2", 31, "la"), (None, "x", 9, "sf")]
+    with pytest.raises(ValueError):
+        natural_single_join([g, a], ["height"])
+    with pytest.raises(ValueError):
+        natural_single_join([g.withColumnRenamed("id", "uid"), a], ["age"])
+    # a field all inputs share joins as part of the key
+    both = natural_single_join([g.select("id", "gender", "ts"), g.select("id", "gender", "ts")], ["id", "gender"])
+    assert both.count() == g.count()
