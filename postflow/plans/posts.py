@@ -88,7 +88,7 @@ def keyword_feed(spark: SparkSession, base_dir: str, keywords=("tommout", "jaish
     An empty keyword list keeps every valid post. The result passes through a labelled tap
     that prints at most ``tap_rows`` matches.
     """
-    posts = filter_keywords(valid_posts(_log(spark, base_dir, INDEX_TOPIC)), "text", list(keywords))
+    posts = filter_keywords(valid_posts(_log(spark, base_dir, INDEX_TOPIC), with_text=True), "text", list(keywords))
     out = posts.select("post_id", "username", "text").distinct()
     return tap(out, "keyword_feed", tap_rows)
 

@@ -11,25 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Only the paths the jobs use are declared, so the JSON parser materialises nothing else.
+# The post body is parsed only for jobs that read it: bodies can be very long.
 POST_SCHEMA = (
-    "id bigint, created_at bigint, text string, "
+    "id bigint, created_at bigint, "
     "user struct<screen_name:string>, "
     "entities struct<hashtags:array<struct<text:string>>>"
 )
+POST_SCHEMA_WITH_TEXT = POST_SCHEMA + ", text string"
 
 MESSAGE_KEY = ["topic", "log_partition", "log_offset"]
 
 
-def decode_posts(log: DataFrame) -> DataFrame:
+def decode_posts(log: DataFrame, with_text: bool = False) -> DataFrame:
     """Attach the parsed post and a validity flag to every log message (no rows dropped)."""
-    post = F.from_json(F.col("value"), POST_SCHEMA)
+    post = F.from_json(F.col("value"), POST_SCHEMA_WITH_TEXT if with_text else POST_SCHEMA)
     return (log.withColumn("_post", post)
             .withColumn("is_valid", F.col("_post.id").isNotNull()
                         & F.col("_post.user.screen_name").isNotNull()))
 
 
-def _typed(decoded: DataFrame) -> DataFrame:
+def _typed(decoded: DataFrame, with_text: bool = False) -> DataFrame:
     extra = [c for c in ("msg_ts",) if c in decoded.columns]
+    text = F.col("_post.text") if with_text else F.lit(None).cast("string")
     return decoded.select(
         *[c for c in MESSAGE_KEY if c in decoded.columns], *extra,
         F.col("_post.id").alias("post_id"),
@@ -37,18 +40,19 @@ def _typed(decoded: DataFrame) -> DataFrame:
         F.coalesce(F.transform("_post.entities.hashtags", lambda h: h["text"]),
                    F.array().cast("array<string>")).alias("raw_tags"),
         F.col("_post.created_at").alias("created_at"),
-        F.col("_post.text").alias("text"),
+        text.alias("text"),
     )
 
 
-def valid_posts(log: DataFrame) -> DataFrame:
+def valid_posts(log: DataFrame, with_text: bool = False) -> DataFrame:
     """One typed row per valid message, repeats included.
 
     Columns: topic, log_partition, log_offset, msg_ts, post_id, username, raw_tags
-    (hashtag texts in document order, nulls kept), created_at (epoch ms) and text.
+    (hashtag texts in document order, nulls kept), created_at (epoch ms) and text (null
+    unless ``with_text``).
     """
-    decoded = decode_posts(log)
-    return _typed(decoded.where("is_valid"))
+    decoded = decode_posts(log, with_text)
+    return _typed(decoded.where("is_valid"), with_text)
 
 
 def distinct_messages(posts: DataFrame) -> DataFrame:
