@@ -283,3 +283,24 @@ def test_natural_join_of_three_inputs(spark):
     # a field all inputs share joins as part of the key
     both = natural_single_join([g.select("id", "gender", "ts"), g.select("id", "gender", "ts")], ["id", "gender"])
     assert both.count() == g.count()
+
+
+def test_group_aggregate_splits_only_hot_groups(spark):
+    import pandas as pd
+
+    from postflow.operators.extend import group_aggregate
+
+    rows = [("hot", f"m{i % 500}") for i in range(3000)] + [("cold", "a"), ("cold", "b"), ("cold", "a")]
+    df = spark.createDataFrame(rows, "k string, m string")
+
+    def partial(pdf):
+        return pd.DataFrame({"k": pdf["k"].iloc[:1], "n": [pdf["m"].nunique()], "rows": [len(pdf)]})
+
+    def final(pdf):
+        return pd.DataFrame({"k": pdf["k"].iloc[:1], "n": [int(pdf["n"].sum())], "parts": [len(pdf)]})
+
+    out = {r.k: (r.n, r.parts) for r in group_aggregate(df, ["k"], "m", partial, "k string, n long, rows long",
+                                                        final, "k string, n long, parts long",
+                                                        rows_per_shard=400).collect()}
+    assert out["cold"] == (2, 1)
+    assert out["hot"][0] == 500 and out["hot"][1] > 1
