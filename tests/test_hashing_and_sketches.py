@@ -126,3 +126,35 @@ def test_sketched_reach_and_followers(spark, scale):
     assert all(_rel_ok(fe[k], followers[k], 0.20) for k in followers)
     assert sum(_rel_ok(fe[k], followers[k], 0.05) for k in followers) >= 0.99 * len(followers)
     assert all(fe[k] == 1 for k, v in followers.items() if v == 1)
+
+
+def _bloom_search_model(base: str, window: int = 20_000, bits: int = 100_000) -> dict:
+    """Search replies computed in plain Python from the table rows, with the bitmap filter."""
+    con = duck(base)
+    entries = {r[0] for r in con.execute(
+        "SELECT regexp_replace(regexp_replace(word, '^\\x{FEFF}', ''), '\\r$', '') FROM stop_words").fetchall()}
+    mur = {abs(murmur2_model(e.encode())) % bits for e in entries}
+    jav = {abs(java_hash_model(e)) % bits for e in entries}
+    tags_sql = "WITH " + search.INDEX_TAGS + \
+        " SELECT DISTINCT msg_ts, log_partition, log_offset, tag, post_id, username FROM tags WHERE tag <> ''"
+    postings = [r for r in con.execute(tags_sql).fetchall()
+                if len(r[3]) >= 3 and not (abs(murmur2_model(r[3].encode())) % bits in mur
+                                           and abs(java_hash_model(r[3])) % bits in jav)]
+    postings.sort(key=lambda r: (r[0], r[1], r[2], r[3]), reverse=True)
+    index = {}
+    for _, _, _, tag, post_id, user in postings[:window]:
+        index.setdefault(tag, set()).add((post_id, user))
+    replies = {}
+    for rid, args in con.execute("SELECT request_id, args FROM search_requests").fetchall():
+        hits = set()
+        for term in set((args or "").split(" ")) - {""}:
+            hits |= index.get(term, set())
+        replies[rid] = "," + "".join(f"{p}_{u}," for p, u in sorted(hits))
+    return replies
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_bitmap_search_matches_model(spark, scale):
+    base = data_dir(scale)
+    got = {r.request_id: r.reply for r in search.hashtag_search_bloom(spark, base).collect()}
+    assert got == _bloom_search_model(base)
