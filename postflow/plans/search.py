@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from postflow.operators.bloom import build_bitmaps
 from postflow.operators.hashtags import (DEFAULT_WINDOW, POSTING_ORDER, drop_flagged_by_bitmaps,
-                                         drop_short, drop_stop_words, explode_tags, index_lookup as lookup,
+                                         drop_stop_words, explode_tags, index_lookup as lookup,
                                          hour_bucket, inverted_index as build_index, last_n, search_matches,
                                          search_replies)
-from postflow.plans.sql_fragments import INDEX_TAGS, POSTINGS, STOP_ENTRIES, WINDOW_INDEX
+from postflow.plans.sql_fragments import POSTINGS, WINDOW_INDEX
 from postflow.sources.posts import valid_posts
 from postflow.sources.stopwords import stop_entries
 from postflow.sources.tables import read_table
@@ -122,9 +122,6 @@ def stop_bitmaps(spark: SparkSession, base_dir: str, bits: int = 100_000) -> Dat
     return build_bitmaps(stop_entries(read_table(spark, base_dir, "stop_words")), bits=bits)
 
 
-BLOOM_BUILD_SQL = None  # needs MurmurHash2, which DuckDB lacks; see tests for a Python check
-
-
 def bloom_postings(spark: SparkSession, base_dir: str, bits: int = 100_000) -> DataFrame:
     """Postings whose stop words were removed approximately, by the two bitmaps."""
     bitmaps = stop_bitmaps(spark, base_dir, bits)
@@ -144,11 +141,6 @@ def hashtag_search_bloom(spark: SparkSession, base_dir: str, window: int = DEFAU
     return search_replies(index, requests, window=window)
 
 
-__all__ = ["postings", "window_index", "last_n_postings", "inverted_index", "index_lookup",
-           "index_search", "hashtag_search", "hashtag_search_normalized", "stop_bitmaps",
-           "filter_bloom", "hashtag_search_bloom", "drop_short", "INDEX_TAGS", "STOP_ENTRIES"]
-
-
 # The index itself (distinct entries of the window), as kept by the streaming index.
 WINDOW_INDEX_SQL = "WITH " + WINDOW_INDEX + """
 SELECT tag, post_id, username FROM idx"""

@@ -1,11 +1,10 @@
 """Hashes against an independent Python model; bitmap filter and sketch error bounds."""
 
-import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from postflow.functions.hashing import java_string_hash, murmur2_32
 from postflow.plans import reach, search, tags
+from postflow.plans.sql_fragments import INDEX_TAGS
 from tests.helpers import data_dir, duck
 
 M32 = 0xFFFFFFFF
@@ -135,7 +134,7 @@ def _bloom_search_model(base: str, window: int = 20_000, bits: int = 100_000) ->
         "SELECT regexp_replace(regexp_replace(word, '^\\x{FEFF}', ''), '\\r$', '') FROM stop_words").fetchall()}
     mur = {abs(murmur2_model(e.encode())) % bits for e in entries}
     jav = {abs(java_hash_model(e)) % bits for e in entries}
-    tags_sql = "WITH " + search.INDEX_TAGS + \
+    tags_sql = "WITH " + INDEX_TAGS + \
         " SELECT DISTINCT msg_ts, log_partition, log_offset, tag, post_id, username FROM tags WHERE tag <> ''"
     postings = [r for r in con.execute(tags_sql).fetchall()
                 if len(r[3]) >= 3 and not (abs(murmur2_model(r[3].encode())) % bits in mur
