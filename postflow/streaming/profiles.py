@@ -102,5 +102,5 @@ def stream_single_join(spark: SparkSession, base_dir: str, root: str | None = No
         streams.append(watermark_with_end(stream, lambda d, v=value, s=side: tagged(d, "user_id", v, s), "ts", delay))
     pairs = one_to_one_stream(streams[0], streams[1], timeout_seconds)
     writer = pairs.writeStream.outputMode("append").foreachBatch(lambda df, epoch: write_epoch(df, run.out, epoch))
-    run_available(writer, "stream_single_join", run.checkpoint)
+    run_available(writer, "stream_single_join", run.checkpoint, spark)
     return read_epochs(spark, run.out, PAIR_SCHEMA).select("gender", F.col("age").cast("int"))

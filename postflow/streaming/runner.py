@@ -44,10 +44,24 @@ def time_groups(ts_col: str, seconds: int) -> "F.Column":
     return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
-def run_available(writer, name: str, checkpoint: str):
-    """Start a query that processes everything available, one trigger group at a time, and wait."""
-    query = (writer.queryName(name).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+def run_available(writer, name: str, checkpoint: str, spark: SparkSession, state_partitions: int | None = None):
+    """Start a query that processes everything available, one trigger group at a time, and wait.
+
+    Stateful operators keep as many state partitions as ``spark.sql.shuffle.partitions`` had
+    when the query first started (the checkpoint fixes it afterwards). The query starts with
+    ``state_partitions`` (default: the cluster's default parallelism) and the session's own
+    setting is restored right after, since a started query keeps its own copy of the settings.
+    Scheduled runs of the same job pick up only new input: a standard incremental pattern.
+    """
+    parts = state_partitions or max(1, spark.sparkContext.defaultParallelism)
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(parts))
+    try:
+        query = (writer.queryName(name).option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(key, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"stream {name} failed: {query.exception()}")

@@ -61,7 +61,7 @@ def stream_global_count(spark: SparkSession, base_dir: str, root: str | None = N
         write_epoch(totals, run.out, epoch)
         totals.unpersist()
 
-    run_available(stream.writeStream.foreachBatch(commit), "stream_global_count", run.checkpoint)
+    run_available(stream.writeStream.foreachBatch(commit), "stream_global_count", run.checkpoint, spark)
     return read_epochs(spark, run.out, "batch_id long, total long").drop("epoch")
 
 
@@ -101,7 +101,7 @@ def stream_count_changes(spark: SparkSession, base_dir: str, root: str | None =
     stream = stage_word_log(spark, base_dir, run, take, micro_batches, batches_per_trigger)
     writer = count_change_stream(stream).writeStream.outputMode("append") \
         .foreachBatch(lambda df, epoch: write_epoch(df, run.out, epoch))
-    run_available(writer, "stream_count_changes", run.checkpoint)
+    run_available(writer, "stream_count_changes", run.checkpoint, spark)
     return read_epochs(spark, run.out, COUNT_CHANGE_SCHEMA).drop("epoch")
 
 
@@ -136,7 +136,7 @@ def stream_histogram(spark: SparkSession, base_dir: str, root: str | None = None
         touched.unpersist()
 
     writer = count_change_stream(stream).writeStream.outputMode("append").foreachBatch(commit)
-    run_available(writer, "stream_histogram", run.checkpoint)
+    run_available(writer, "stream_histogram", run.checkpoint, spark)
     return read_epochs(spark, run.out, "batch_id long, bucket long, count long").drop("epoch")
 
 

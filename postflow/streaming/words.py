@@ -58,7 +58,7 @@ def stream_word_count(spark: SparkSession, base_dir: str, root: str | None = Non
     stream = stage_sentences(spark, base_dir, run, micro_batches, end_of_input=False)
     writer = (running_totals(stream).writeStream.outputMode("update")
               .foreachBatch(lambda df, epoch: write_epoch(df, run.out, epoch)))
-    run_available(writer, "stream_word_count", run.checkpoint)
+    run_available(writer, "stream_word_count", run.checkpoint, spark)
     return current_totals(spark, run.out)
 
 
@@ -90,7 +90,7 @@ def stream_trending_words(spark: SparkSession, base_dir: str, root: str | None =
               .agg(F.count(F.lit(1)).alias("count")))
     writer = (counts.writeStream.outputMode("append")
               .foreachBatch(lambda df, epoch: write_epoch(window_ranking(df, n), run.out, epoch)))
-    run_available(writer, "stream_trending_words", run.checkpoint)
+    run_available(writer, "stream_trending_words", run.checkpoint, spark)
     return read_epochs(spark, run.out, "window_end timestamp, rank int, word string, count long").drop("epoch")
 
 
@@ -130,6 +130,6 @@ def stream_rolling_count(spark: SparkSession, base_dir: str, root: str | None =
         write_epoch(out, run.out, epoch)
 
     run_available(counts.writeStream.outputMode("append").foreachBatch(publish),
-                  "stream_rolling_count", run.checkpoint)
+                  "stream_rolling_count", run.checkpoint, spark)
     return read_epochs(spark, run.out, "window_end timestamp, word string, count long, span_seconds long") \
         .drop("epoch")
