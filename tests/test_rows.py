@@ -58,3 +58,16 @@ def test_text_message_stream(spark, tmp_path):
     got = spark.sql("SELECT topic, log_partition, value FROM text_messages").collect()
     assert sorted(r.value for r in got) == sorted(['{"id": 1, "user": {"screen_name": "ann"}}', "not json"])
     assert {r.topic for r in got} == {"files"}
+
+
+def test_pipes_round_trip_exactly(spark):
+    from postflow.operators.extend import pipe_json, pipe_lines, pipe_records
+
+    texts = ["plain", "", "two\nlines", "back\\slash\\n", "tab\there", "cr\r\nend", "ünï 日本 😀", " lead and trail "]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(99, None)], "id long, text string")
+    lines = pipe_lines(spark, df.where(F.col("text").isNotNull()), F.col("text"), ["cat"], out="text")
+    assert sorted(r.text for r in lines.collect()) == sorted(texts)
+    records = pipe_records(spark, df, ["id", "text"], ["cat"], "id long, text string")
+    assert sorted(records.collect(), key=lambda r: r.id) == sorted(df.collect(), key=lambda r: r.id)
+    back = pipe_json(spark, df, ["cat"], "id long, text string")
+    assert sorted(back.collect(), key=lambda r: r.id) == sorted(df.collect(), key=lambda r: r.id)
