@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _check_n(n: int) -> None:
+def check_rank_size(n: int) -> None:
     if not isinstance(n, int) or n < 1:
         raise ValueError(f"ranking size must be a positive integer, got {n!r}")
 
@@ -29,7 +29,7 @@ def validate_rankable(df: DataFrame, key: str = "key", count: str = "count") ->
 def top_n(df: DataFrame, key: str = "key", count: str = "count", n: int = 10,
           rank: str = "rank", validate: bool = True) -> DataFrame:
     """The ``n`` rows with the largest counts, with a 1-based ``rank``; other columns pass through."""
-    _check_n(n)
+    check_rank_size(n)
     src = validate_rankable(df, key, count) if validate else df
     order = [F.col(count).desc(), F.col(key).asc()]
     top = src.orderBy(*order).limit(n)
@@ -39,7 +39,7 @@ def top_n(df: DataFrame, key: str = "key", count: str = "count", n: int = 10,
 def top_n_per_group(df: DataFrame, group_cols, key: str = "key", count: str = "count", n: int = 10,
                     rank: str = "rank") -> DataFrame:
     """A separate top-``n`` per group; rows with count 0 stay eligible."""
-    _check_n(n)
+    check_rank_size(n)
     w = Window.partitionBy(*group_cols).orderBy(F.col(count).desc(), F.col(key).asc())
     return (df.withColumn(rank, F.row_number().over(w).cast("int"))
             .where(F.col(rank) <= n))
@@ -61,7 +61,7 @@ def merge_rankings(rankings: list[DataFrame], key: str = "key", count: str = "co
 
     Keys whose merged count is 0 are removed before the final top-``n``.
     """
-    _check_n(n)
+    check_rank_size(n)
     tagged = [r.select(key, count).withColumn("_input", F.lit(i)) for i, r in enumerate(rankings)]
     merged = reduce(lambda a, b: a.unionByName(b), tagged)
     latest = latest_counts(merged, key, count, "_input").where(F.col(count) > 0)

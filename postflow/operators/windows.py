@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postflow.operators.counting import slot_of
 
 
-def _slots_per_window(window_seconds: int, slide_seconds: int) -> int:
+def slots_per_window(window_seconds: int, slide_seconds: int) -> int:
     if slide_seconds < 1 or window_seconds < slide_seconds:
         raise ValueError("need 1 <= slide <= window")
     if window_seconds % slide_seconds:
@@ -33,7 +33,7 @@ def sliding_counts(df: DataFrame, key: str, micros: Column, window_seconds: int,
     With ``emit_zero_on_exit`` a key also gets one row with count 0 at the first window end
     after it left the window (its count fell from positive to 0).
     """
-    k = _slots_per_window(window_seconds, slide_seconds)
+    k = slots_per_window(window_seconds, slide_seconds)
     slots = df.groupBy(F.col(key), slot_of(micros, slide_seconds).alias("_slot")).agg(
         F.count(F.lit(1)).alias("_n"))
     last = k + 1 if emit_zero_on_exit else k
@@ -53,7 +53,7 @@ def distinct_sliding_counts(df: DataFrame, key: str, member: str, micros: Column
     Members are first gathered per (key, member) with the set of slots they occur in, so each
     member is counted once per window even if it occurs in several slots of it.
     """
-    k = _slots_per_window(window_seconds, slide_seconds)
+    k = slots_per_window(window_seconds, slide_seconds)
     per_member = (df.select(key, member, slot_of(micros, slide_seconds).alias("_slot"))
                   .groupBy(key, member).agg(F.collect_set("_slot").alias("_slots")))
     ends = F.array_distinct(F.flatten(F.transform("_slots", lambda s: F.sequence(s + 1, s + k))))

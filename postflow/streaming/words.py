@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import split_tokens, utc_micros
 from postflow.operators.counting import floor_div
-from postflow.operators.ranking import top_n_per_group
+from postflow.operators.ranking import check_rank_size, top_n_per_group
+from postflow.operators.windows import slots_per_window
 from postflow.sources.streams import read_replay, stage_replay, watermark_with_end
 from postflow.sources.tables import read_table
 from postflow.streaming.runner import StreamRun, arrival_groups, run_available
@@ -83,6 +84,8 @@ def stream_trending_words(spark: SparkSession, base_dir: str, root: str | None =
     The windowed count runs in append mode, so a window is emitted exactly once, when the
     watermark passes its end; each micro-batch ranks the windows it closed.
     """
+    check_rank_size(n)
+    slots_per_window(window_seconds, slide_seconds)
     run = StreamRun(spark, "stream_trending_words", root)
     stream = stage_sentences(spark, base_dir, run, micro_batches, end_of_input=True)
     counts = (word_occurrences(stream)
@@ -114,6 +117,7 @@ def stream_rolling_count(spark: SparkSession, base_dir: str, root: str | None =
     window after a word leaves holds only zero weights and reports the word once with 0. The
     watermark delay is the allowed lateness plus one slide, to cover the shifted copies.
     """
+    slots_per_window(window_seconds, slide_seconds)
     run = StreamRun(spark, "stream_rolling_count", root)
     stream = stage_sentences(spark, base_dir, run, micro_batches, end_of_input=True)
     delay = f"{3600 + slide_seconds} seconds"

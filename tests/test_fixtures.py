@@ -304,3 +304,12 @@ def test_group_aggregate_splits_only_hot_groups(spark):
                                                         rows_per_shard=400).collect()}
     assert out["cold"] == (2, 1)
     assert out["hot"][0] == 500 and out["hot"][1] > 1
+
+
+def test_stream_parameters_are_checked_up_front(spark):
+    from postflow.streaming.words import stream_rolling_count, stream_trending_words
+
+    with pytest.raises(ValueError):
+        stream_trending_words(spark, "unused", n=0)
+    with pytest.raises(ValueError):
+        stream_rolling_count(spark, "unused", window_seconds=100, slide_seconds=60)
