@@ -3,13 +3,49 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postflow.llm.language import identify_language, train_language
 from postflow.llm.packing import pack_documents
+from postflow.llm.quality import score_quality, train_quality
+from postflow.llm.samples import held_out
 from postflow.llm.storage import tokenizer_path
 from postflow.llm.token_files import read_token_files, write_token_files
+from postflow.llm.toxicity import score_toxicity, train_toxicity
 from postflow.session import new_state_dir
 from postflow.sources.tables import read_table
 
+#: Score from which a document counts as good.
+GOOD_SCORE = 0.7
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from three of four folds of the known ones."""
+    docs = read_table(spark, base_dir, "documents")
+    model = train_language(docs, docs.where(~held_out(F.col("doc_id"), 4, 2)).select("doc_id", F.col("lang").alias("label")))
+    return (identify_language(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"), "lang_pred", "score"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from four of five folds of the labels."""
+    docs = read_table(spark, base_dir, "documents")
+    labels = read_table(spark, base_dir, "labels").where(~held_out(F.col("doc_id"), 5, 0))
+    model = train_toxicity(docs, labels.select("doc_id", F.col("toxic").alias("label")))
+    return (score_toxicity(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out(F.col("doc_id"), 5, 0).alias("held_out"), "score",
+                    (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A quality score for every document, learned from three of four folds of the labels."""
+    docs = read_table(spark, base_dir, "documents")
+    labels = read_table(spark, base_dir, "labels").where(~held_out(F.col("doc_id"), 4, 2))
+    model = train_quality(docs, labels.select("doc_id", F.col("quality").alias("label")))
+    return (score_quality(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"), "score",
+                    (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")))
+
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into training sequences of 2048 tokens."""

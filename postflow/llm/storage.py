@@ -8,6 +8,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
 from postflow.session import new_state_dir
 
@@ -27,13 +28,16 @@ def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
-                limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds about ``limit`` bytes of text, or a single row."""
+                limit: int = SLICE_BYTES, rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each holds about ``limit`` bytes of text, or a single row.
+
+    ``rows`` bounds the rows of a slice, for steps that need a wide matrix row for each.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
         start = held = 0
         for i, size in enumerate(sizes):
-            if held and held + size > limit:
+            if i > start and (held + size > limit or i - start == rows):
                 yield batch.slice(start, i - start)
                 start, held = i, 0
             held += size
@@ -41,6 +45,11 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             yield batch.slice(start)
 
 
+def wider_schema(df: DataFrame, **types: str) -> StructType:
+    """The schema of ``df`` with more columns, given as name and type."""
+    return StructType([*df.schema.fields, *(StructField(name, DataType.fromDDL(t)) for name, t in types.items())])
+
+
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -66,10 +66,12 @@ def _word_slices(raw: np.ndarray) -> Iterator[tuple[int, int]]:
         start = end
 
 
-def hash_words(texts: pa.Array, lower: bool = True) -> Words:
-    """Hash the words of every text of an Arrow string column."""
-    texts = pc.fill_null(texts, "")
-    raw, offsets = utf8(pc.utf8_lower(texts) if lower else texts)
+def hash_words(texts: pa.Array, head: int | None = None) -> Words:
+    """Hash the lower-cased words of every text of an Arrow string column.
+
+    With ``head``, only so many leading bytes of each word count.
+    """
+    raw, offsets = utf8(pc.utf8_lower(pc.fill_null(texts, "")))
     first = np.zeros(len(raw) + 1, dtype=bool)
     first[offsets] = True
     hashes, begins = [], []
@@ -87,7 +89,10 @@ def hash_words(texts: pa.Array, lower: bool = True) -> Words:
         if lengths.max() > len(powers):
             powers = _powers(int(lengths.max()))
         place = np.arange(len(at)) - np.repeat(heads, lengths)
-        hashes.append(mix(np.add.reduceat((piece[at].astype(np.uint64) + np.uint64(1)) * powers[place], heads)))
+        values = (piece[at].astype(np.uint64) + np.uint64(1)) * powers[place]
+        if head is not None:
+            values[place >= head] = 0
+        hashes.append(mix(np.add.reduceat(values, heads)))
         begins.append(at[heads] + start)
     if not hashes:
         return Words(np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64))
