@@ -25,7 +25,7 @@ WORD_BITS = 18
 HEAD_BYTES = 5
 #: Standard errors by which a word's rate in confirmed texts must differ from that in the others;
 #: nearer words say nothing, and together would drown the telling ones in long texts.
-LEAST_DEVIATION = 5.0
+LEAST_DEVIATION = 4.0
 
 
 class ToxicityModel(NamedTuple):
