@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.llm.fingerprints import edit_sensitivity
 from postflow.llm.language import identify_language, train_language
 from postflow.llm.packing import pack_documents
 from postflow.llm.quality import score_quality, train_quality
@@ -27,6 +28,11 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("doc_id", held_out(F.col("doc_id"), 4, 2).alias("held_out"), "lang_pred", "score"))
 
 
+def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of edited texts, and how alike they are."""
+    return edit_sensitivity(read_table(spark, base_dir, "documents"))
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from four of five folds of the labels."""
     docs = read_table(spark, base_dir, "documents")
