@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.llm.fingerprints import edit_sensitivity
+from postflow.llm.jaccard import link_similar
 from postflow.llm.language import identify_language, train_language
 from postflow.llm.packing import pack_documents
 from postflow.llm.quality import score_quality, train_quality
@@ -33,6 +34,11 @@ def document_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     return edit_sensitivity(read_table(spark, base_dir, "documents"))
 
 
+def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of near duplicates of every document and the number of its links."""
+    return link_similar(read_table(spark, base_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from four of five folds of the labels."""
     docs = read_table(spark, base_dir, "documents")
