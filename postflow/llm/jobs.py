@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.llm.decontaminate import find_benchmark_items
 from postflow.llm.fingerprints import edit_sensitivity
 from postflow.llm.jaccard import link_similar
 from postflow.llm.language import identify_language, train_language
@@ -39,6 +40,11 @@ def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return link_similar(read_table(spark, base_dir, "documents")).select("doc_id", "class_id", "n_links")
 
 
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the share of the item found."""
+    return find_benchmark_items(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from four of five folds of the labels."""
     docs = read_table(spark, base_dir, "documents")
