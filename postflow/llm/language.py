@@ -42,28 +42,28 @@ def _unit(present: np.ndarray) -> np.ndarray:
     return present.astype(np.float32) / size[:, None].astype(np.float32)
 
 
-def fit(present: np.ndarray, languages: np.ndarray, landmarks: int = 256, ridge: float = 1e-2,
+def fit(packed: np.ndarray, languages: np.ndarray, landmarks: int = 256, ridge: float = 1e-2,
         seed: int = 0) -> LanguageModel:
-    """Fit on n-gram presence and the language of each row."""
+    """Fit on n-gram presence, packed eight to a byte, and the language of each row."""
     names = sorted(set(languages))
     if not names:
-        return LanguageModel([], np.zeros((present.shape[1], 0), dtype=np.float32))
-    rows = _unit(present)
+        return LanguageModel([], np.zeros((8 * packed.shape[1], 0), dtype=np.float32))
     # The same number of landmarks from every language, as far as they go.
-    order = np.random.default_rng(seed).permutation(len(rows))
-    turn = np.empty(len(rows), dtype=np.int64)
+    order = np.random.default_rng(seed).permutation(len(packed))
+    turn = np.empty(len(packed), dtype=np.int64)
     for name in names:
         own = order[languages[order] == name]
         turn[own] = np.arange(len(own))
-    chosen = rows[np.argsort(turn, kind="stable")[:landmarks]]
+    chosen = _unit(np.unpackbits(packed[np.argsort(turn, kind="stable")[:landmarks]], axis=1))
     values, vectors = np.linalg.eigh((chosen @ chosen.T).astype(np.float64))
     kept = values > 1e-6 * values.max(initial=1e-12)
     root = vectors[:, kept] / np.sqrt(values[kept])
-    mapped = (rows @ chosen.T).astype(np.float64) @ root
+    mapped = np.concatenate([_unit(np.unpackbits(packed[i : i + 256], axis=1)) @ chosen.T
+                             for i in range(0, len(packed), 256)]).astype(np.float64) @ root
     target = np.where(languages[:, None] == np.array(names, dtype=object)[None, :], 1.0, -1.0)
     weight = (1 / np.array([(languages == n).sum() for n in names]))[np.searchsorted(names, languages)]
     weighted = mapped * (weight / weight.mean())[:, None]
-    coefficients = np.linalg.solve(weighted.T @ mapped + ridge * len(rows) / len(names) * np.eye(kept.sum()),
+    coefficients = np.linalg.solve(weighted.T @ mapped + ridge * len(packed) / len(names) * np.eye(kept.sum()),
                                    weighted.T @ target)
     return LanguageModel(names, (chosen.T @ (root @ coefficients)).astype(np.float32))
 
@@ -95,7 +95,7 @@ def train_language(docs: DataFrame, labels: DataFrame, per_language: int = 500)
     sample = sample_labelled(docs, labels, per_language).mapInArrow(featurise, "label string, present binary").toArrow()
     rows = sorted(zip(sample["label"].to_pylist(), sample["present"].to_pylist()))
     bits = np.frombuffer(b"".join(row[1] for row in rows), dtype=np.uint8).reshape(len(rows), (1 << GRAM_BITS) // 8)
-    return fit(np.unpackbits(bits, axis=1), np.array([row[0] for row in rows], dtype=object))
+    return fit(bits, np.array([row[0] for row in rows], dtype=object))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.features import gram_presence
+from postflow.llm.features import Features, gram_presence
 from postflow.llm.samples import sample_labelled
 from postflow.llm.storage import text_slices, wider_schema
 from postflow.llm.words import hash_words
@@ -46,43 +46,46 @@ def indicators(texts: pa.Array) -> np.ndarray:
     return np.hstack([gram_presence(texts, GRAM_SIZES, GRAM_BITS), said])
 
 
-def _scale(present: np.ndarray) -> np.ndarray:
+def _scale(n_found: np.ndarray) -> np.ndarray:
     """Texts of any length get vectors of like size."""
-    return 1 / np.sqrt(np.maximum(present.sum(axis=1, dtype=np.int64), 1))
+    return 1 / np.sqrt(np.maximum(n_found, 1))
 
 
-def fit(present: np.ndarray, good: np.ndarray, cost: float = 1.0, epochs: int = 10, seed: int = 0) -> QualityModel:
-    """Fit on 0/1 features and labels; with a single class, every score is that class's rate."""
+def fit(found: Features, good: np.ndarray, cost: float = 1.0, epochs: int = 10, seed: int = 0) -> QualityModel:
+    """Fit on indicators and labels; with a single class, every score is that class's rate."""
+    width = (1 << GRAM_BITS) + len(REPEATS)
     rng = np.random.default_rng(seed)
     if not len(good) or good.all() or not good.any():
         rate = (good.sum() + 0.5) / (len(good) + 1)
-        return QualityModel(np.zeros(present.shape[1]), 0.0, float(np.log(rate / (1 - rate))))
+        return QualityModel(np.zeros(width), 0.0, float(np.log(rate / (1 - rate))))
     kept_back = np.arange(len(good)) % 5 == 0
     if len(np.unique(good[kept_back])) < 2 or len(np.unique(good[~kept_back])) < 2:
         kept_back[:] = False
     rows = np.flatnonzero(~kept_back)
-    counts = [1.0 + present[rows[good[rows] == side]].sum(axis=0) for side in (True, False)]
+    columns = np.split(found.columns, found.bounds[1:-1])
+    counts = [1.0 + np.bincount(np.concatenate([columns[i] for i in rows[good[rows] == side]]), minlength=width)
+              for side in (True, False)]
     ratio = np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
-    scale = _scale(present)
+    scale = _scale(np.diff(found.bounds))
 
-    columns = [np.flatnonzero(present[i]) for i in rows]
-    values = [ratio[c] * scale[i] for i, c in zip(rows, columns)]
+    values = [ratio[columns[i]] * scale[i] for i in rows]
     sizes = [v @ v for v in values]
     side = np.where(good[rows], 1.0, -1.0)
-    weights, dual = np.zeros(present.shape[1]), np.zeros(len(rows))
+    weights, dual = np.zeros(width), np.zeros(len(rows))
     for _ in range(epochs):
         for k in rng.permutation(len(rows)):
             if not sizes[k]:
                 continue
-            slack = side[k] * (weights[columns[k]] @ values[k]) - 1
+            own = columns[rows[k]]
+            slack = side[k] * (weights[own] @ values[k]) - 1
             moved = min(max(dual[k] - slack / sizes[k], 0.0), cost)
             if moved != dual[k]:
-                weights[columns[k]] += (moved - dual[k]) * side[k] * values[k]
+                weights[own] += (moved - dual[k]) * side[k] * values[k]
                 dual[k] = moved
     weights *= ratio
 
-    judged = kept_back if kept_back.any() else ~kept_back
-    margin = present[judged] @ weights * scale[judged]
+    judged = np.flatnonzero(kept_back if kept_back.any() else ~kept_back)
+    margin = np.array([weights[columns[i]].sum() for i in judged]) * scale[judged]
     slope, intercept = _logistic(margin, good[judged])
     return QualityModel(weights, slope, intercept)
 
@@ -104,7 +107,7 @@ def _logistic(margin: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 def score(model: QualityModel, texts: pa.Array) -> np.ndarray:
     present = indicators(texts)
-    margin = present @ model.weights.astype(np.float32) * _scale(present)
+    margin = present @ model.weights.astype(np.float32) * _scale(present.sum(axis=1, dtype=np.int64))
     return 1 / (1 + np.exp(-np.clip(model.slope * margin + model.intercept, -30, 30)))
 
 
@@ -113,21 +116,25 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = 3000) ->
 
     ``labels`` has ``doc_id`` and ``label`` (1 for good); rows with a null are passed over.
     """
-    width = (1 << GRAM_BITS) + len(REPEATS)
 
     def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, rows=512):
-            packed = np.packbits(indicators(batch.column("text")), axis=1)
+            text, column = np.nonzero(indicators(batch.column("text")))
+            bounds = np.searchsorted(text, np.arange(batch.num_rows + 1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("label"), pa.array([row.tobytes() for row in packed], pa.binary())],
-                names=["label", "present"])
+                [batch.column("label"), pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(column, pa.int32()))],
+                names=["label", "found"])
 
     sample = (sample_labelled(docs, labels.withColumn("label", F.col("label").cast("int")), per_class)
-              .mapInArrow(featurise, "label int, present binary").toArrow())
-    rows = sorted(zip(sample["present"].to_pylist(), sample["label"].to_pylist()))
-    order = np.random.default_rng(0).permutation(len(rows))
-    bits = np.frombuffer(b"".join(rows[i][0] for i in order), dtype=np.uint8).reshape(len(rows), -1)
-    return fit(np.unpackbits(bits, axis=1, count=width), np.array([rows[i][1] == 1 for i in order], dtype=bool))
+              .mapInArrow(featurise, "label int, found array<int>").toArrow())
+    # The order of rows from Spark may differ between runs.
+    columns = np.split(np.asarray(sample["found"].combine_chunks().flatten()),
+                       np.cumsum(np.asarray(sample["found"].combine_chunks().value_lengths()))[:-1]) if len(sample) else []
+    rows = sorted(zip(sample["label"].to_pylist(), columns), key=lambda row: (row[0], row[1].tobytes()))
+    rows = [rows[i] for i in np.random.default_rng(0).permutation(len(rows))]
+    found = Features(np.concatenate([c for _, c in rows]) if rows else np.zeros(0, dtype=np.int32),
+                     np.cumsum([0, *(len(c) for _, c in rows)]))
+    return fit(found, np.array([label == 1 for label, _ in rows], dtype=bool))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
