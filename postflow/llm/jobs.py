@@ -11,6 +11,7 @@ from postflow.llm.jaccard import link_similar
 from postflow.llm.language import identify_language, train_language
 from postflow.llm.packing import pack_documents
 from postflow.llm.quality import score_quality, train_quality
+from postflow.llm.repeats import remove_repeats
 from postflow.llm.samples import held_out
 from postflow.llm.storage import tokenizer_path
 from postflow.llm.token_files import read_token_files, write_token_files
@@ -45,6 +46,12 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     return find_benchmark_items(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that start earlier as well."""
+    return remove_repeats(read_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """A toxicity score for every document, learned from four of five folds of the labels."""
     docs = read_table(spark, base_dir, "documents")
