@@ -15,11 +15,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.llm.components import connected_components
-from postflow.llm.storage import stored, text_slices
+from postflow.llm.storage import row_keys, stored, text_slices
 from postflow.llm.words import Words, hash_words, shingles
 
 #: N-grams of a candidate group that are compared in one task; larger groups are cut into blocks.
@@ -128,9 +128,10 @@ def link_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5, recall
     """Find all documents whose sets of ``words``-word shingles have a Jaccard index of ``threshold``.
 
     Returns a row per document: ``doc_id``, ``class_id`` (the least id among the documents that
-    links connect it with), ``n_links`` (documents it is linked to), and ``row_key`` and
-    ``text_key``, which :func:`row_keys` also gives. A text shorter than a shingle is one shingle;
-    a text without words is linked to nothing. Copies count as documents of their own.
+    links connect it with), ``n_links`` (documents it is linked to), ``stands`` (whether it is the
+    one to keep of its class), and the hashes of :func:`~postflow.llm.storage.row_keys`. A text
+    shorter than a shingle is one shingle; a text without words is linked to nothing. Copies count
+    as documents of their own.
     """
     bands, rows = choose_bands(threshold, recall)
 
@@ -176,16 +177,27 @@ def link_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5, recall
     classes = connected_components(verified.select("a", "b"))
 
     links = verified.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    settled = (nodes.select("node", "copies", "least_id").join(links, "node", "left").join(classes, "node", "left")
+    settled = (nodes.select("node", "copies", "least_id", "one").join(links, "node", "left").join(classes, "node", "left")
                .withColumn("root", F.coalesce("root", "node")))
-    named = (settled.join(settled.groupBy("root").agg(F.min("least_id").alias("class_id")), "root")
-             .select("node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    # One row stands for its class: the least id, then the least keys.
+    named = (settled.join(settled.groupBy("root").agg(F.min("least_id").alias("class_id"), F.min("one").alias("first")), "root")
+             .select("node", "class_id", "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     found = members.select("doc_id", "node", "row_key", "text_key")
     alone = found.where("node is null").withColumn("class_id", F.col("doc_id")).withColumn("n_links", F.lit(0).cast("bigint"))
-    columns = ["doc_id", "class_id", "n_links", "row_key", "text_key"]
-    return found.join(named, "node").select(columns).unionByName(alone.select(columns))
+    columns = ["doc_id", "class_id", "n_links", "stands", "row_key", "text_key"]
+    stands = (F.col("first.row_key") == F.col("row_key")) & (F.col("first.text_key") == F.col("text_key"))
+    return (found.join(named, "node").withColumn("stands", stands).select(columns)
+            .unionByName(alone.withColumn("stands", F.lit(True)).select(columns)))
 
 
-def row_keys() -> list[Column]:
-    """Two hashes that together name a document row, also where ids repeat or are null."""
-    return [F.xxhash64("doc_id", "text").alias("row_key"), F.xxhash64("text").alias("text_key")]
+def one_of_each_class(docs: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
+    """Keep one document of each class of :func:`link_similar`, and all documents without words.
+
+    Of an exactly repeated row one copy stays. Columns and their order are as in ``docs``.
+    """
+    standing = link_similar(docs, threshold, words).where("stands").select("row_key", "text_key").distinct()
+    row_key, text_key = row_keys()
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), row_key, text_key)
+    copies = Window.partitionBy("row_key", "text_key").orderBy(F.lit(0))
+    return (keyed.join(standing, ["row_key", "text_key"], "left_semi")
+            .withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("row.*"))

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.llm.storage import partitions, stored, text_slices
+from postflow.llm.storage import partitions, row_keys, stored, text_slices
 from postflow.llm.words import mix, utf8
 
 GRAM = 32
@@ -262,9 +262,9 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Earlier means in a document of smaller ``doc_id`` (null ids come last), or before it in the
     same one; texts are taken as UTF-8, null as empty. Rows of the same id do not precede each
-    other at the same place, so an exactly repeated row keeps what its double keeps. Returns per row ``doc_id``, ``text_key`` (a hash of its
-    text), ``n_bytes``, ``n_removed``, ``n_spans`` (maximal runs removed) and ``kept``, the bytes
-    that remain.
+    other at the same place, so an exactly repeated row keeps what its double keeps. Returns per
+    row ``doc_id``, the hashes of :func:`~postflow.llm.storage.row_keys`, ``n_bytes``,
+    ``n_removed``, ``n_spans`` (maximal runs removed) and ``kept``, the bytes that remain.
     """
     if not GRAM < length <= 128:
         raise ValueError(f"length must be from {GRAM + 1} to 128 bytes")
@@ -279,7 +279,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             yield pa.RecordBatch.from_pydict({
                 "slice": pa.array([(part << 32) | number], pa.int64()),
                 "doc_ids": pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                "text_keys": pa.array([batch.column("text_key").to_pylist()], pa.list_(pa.int64())),
+                **{f"{c}s": pa.array([batch.column(c).to_pylist()], pa.list_(pa.int64())) for c in ("row_key", "text_key")},
                 "sizes": pa.array([np.diff(offsets)], pa.list_(pa.int64())), "texts": pa.array([_pack(raw)], pa.binary())})
 
     def texts_of(table: pa.Table | pa.RecordBatch, i: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -376,13 +376,13 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         removed, n_spans = np.diff(totals[0]), np.diff(totals[1])
         kept = np.append(offsets[0], np.cumsum(np.diff(offsets) - removed))
         return pa.table({
-            "doc_id": texts["doc_ids"].combine_chunks().flatten(), "text_key": texts["text_keys"].combine_chunks().flatten(),
+            "doc_id": texts["doc_ids"].combine_chunks().flatten(), **{c: texts[f"{c}s"].combine_chunks().flatten() for c in ("row_key", "text_key")},
             "n_bytes": pa.array(np.diff(offsets)), "n_removed": pa.array(removed), "n_spans": pa.array(n_spans),
             "kept": pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(removed), [
                 None, pa.py_buffer(kept.astype(np.int64)), pa.py_buffer(raw[~gone])]).cast(pa.binary())})
 
-    slices = stored(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(
-        packed, "slice bigint, doc_ids array<bigint>, text_keys array<bigint>, sizes array<bigint>, texts binary"), "repeats",
+    slices = stored(docs.select("doc_id", "text", *row_keys()).mapInArrow(
+        packed, "slice bigint, doc_ids array<bigint>, row_keys array<bigint>, text_keys array<bigint>, sizes array<bigint>, texts binary"), "repeats",
         compression="uncompressed")
     answers = (slices.select("slice", "sizes", "texts").mapInArrow(prints, "print bigint, slice bigint")
                .repartition(tasks, "print").mapInArrow(repeated, "slice bigint, prints binary"))
@@ -391,8 +391,31 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
              .applyInArrow(runs, "task int, slice bigint, shared binary, rest binary, doc binary, rank binary, first binary")
              .groupBy("task").applyInArrow(merged, "slice bigint, spans binary"))
     return by_slice.cogroup(stored(spans, "repeats").groupBy("slice")).applyInArrow(
-        cut, "doc_id bigint, text_key bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+        cut, "doc_id bigint, row_key bigint, text_key bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
-_CUT = {"doc_id": pa.int64(), "text_key": pa.int64(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(),
-        "kept": pa.binary()}
+_CUT = {**dict.fromkeys(("doc_id", "row_key", "text_key", "n_bytes", "n_removed", "n_spans"), pa.int64()), "kept": pa.binary()}
+
+
+def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    """Documents with repeated passages cut from ``text``; all other columns stay.
+
+    A character of which only some bytes are left goes as well. Documents of which nothing is left
+    are dropped; texts that were empty stay. ``n_chars`` is brought up to date if there is one.
+    """
+
+    def as_text(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "kept"):
+            texts = [data.decode("utf-8", "ignore") for data in batch.column("kept").to_pylist()]
+            yield batch.drop_columns(["kept"]).append_column("kept_text", pa.array(texts, pa.string()))
+
+    changed = (remove_repeats(docs, length).where("n_removed > 0").select("row_key", "text_key", "kept")
+               .mapInArrow(as_text, "row_key bigint, text_key bigint, kept_text string")
+               .dropDuplicates(["row_key", "text_key"]))
+    row_key, text_key = row_keys()
+    # Only cut documents are looked up; the others keep their text.
+    joined = docs.join(changed, (changed["row_key"] == row_key) & (changed["text_key"] == text_key), "left")
+    text = F.coalesce(changed["kept_text"], docs["text"])
+    kept = joined.where(changed["kept_text"].isNull() | (changed["kept_text"] != ""))
+    columns = {"text": text, "n_chars": F.char_length(text).cast("bigint")}
+    return kept.select(*(columns[c].alias(c) if c in columns else docs[c] for c in docs.columns))
