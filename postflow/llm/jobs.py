@@ -10,6 +10,7 @@ from postflow.llm.fingerprints import edit_sensitivity
 from postflow.llm.jaccard import link_similar
 from postflow.llm.language import identify_language, train_language
 from postflow.llm.packing import pack_documents
+from postflow.llm.pages import extract_main_text
 from postflow.llm.quality import score_quality, train_quality
 from postflow.llm.repeats import remove_repeats
 from postflow.llm.samples import held_out
@@ -46,6 +47,11 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     return find_benchmark_items(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
 
 
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, base_dir, "pages").select("page_id", "url", "html"))
+
+
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that start earlier as well."""
     return remove_repeats(read_table(spark, base_dir, "documents")).select(
