@@ -31,7 +31,7 @@ def normalize_text(c) -> Column:
 
 def java_trim(c) -> Column:
     """Strip every character up to U+0020 at both ends (Spark's ``trim`` only strips spaces)."""
-    return F.regexp_replace(_col(c), rf"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+$", "")
+    return F.regexp_replace(_col(c), rf"^{_CONTROL_OR_SPACE}+|{_CONTROL_OR_SPACE}+\z", "")
 
 
 def is_blank(c) -> Column:
@@ -58,7 +58,7 @@ def split_tokens(c, mode: str = "drop_empty") -> Column:
     if mode == "keep":
         return F.split(col, " ", -1)
     if mode == "drop_trailing":
-        stripped = F.regexp_replace(col, " +$", "")
+        stripped = F.regexp_replace(col, r" +\z", "")
         return F.when(stripped == "", F.array().cast("array<string>")).otherwise(F.split(stripped, " ", -1))
     if mode == "drop_empty":
         return F.filter(F.split(col, " ", -1), lambda x: x != "")
@@ -86,7 +86,7 @@ def append_suffix(c, suffix: str) -> Column:
 
 def clean_stop_entry(c) -> Column:
     """A stop-word file line without its leading byte-order mark and trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(_col(c), "^﻿", ""), "\r$", "")
+    return F.regexp_replace(F.regexp_replace(_col(c), "^﻿", ""), r"\r\z", "")
 
 
 def alnum_runs(c) -> Column:

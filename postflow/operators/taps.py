@@ -1,45 +1,42 @@
-"""Labelled taps: look at a stream or table without changing it."""
+"""Labelled taps that print a bounded number of rows, and delimited text files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from postflow.operators.extend import escape_line
+
+#: How delimited files are written and read: spaces stay, and a quote in a value is doubled.
+DELIMITED = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "\\N",
+             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-def tap(df: DataFrame, name: str, max_rows: int = 20) -> DataFrame:
-    """Return ``df`` unchanged, with a named row-count observation attached.
 
-    When the result is computed, the observed metric ``<name>.rows`` is recorded; use
-    ``print_tap`` to print a bounded sample, or ``console_tap`` for a stream.
-    """
+def tap(df: DataFrame, name: str, max_rows: int = 20) -> DataFrame:
+    """Print at most ``max_rows`` rows under a label (only those are computed) and return ``df``."""
     if max_rows < 1:
         raise ValueError("max_rows must be at least 1")
-    return df.observe(name, F.count(F.lit(1)).alias("rows"))
-
-
-def print_tap(df: DataFrame, name: str, max_rows: int = 20) -> None:
-    """Print at most ``max_rows`` rows under a label (only those rows are computed)."""
     print(f"--- {name} (at most {max_rows} rows)")
     df.show(max_rows, truncate=80)
+    return df
+
+
+def delimited_lines(df: DataFrame) -> DataFrame:
+    """Make every text field safe for one line: backslashes and line breaks become escapes."""
+    return df.select(*[escape_line(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
+                       for f in df.schema])
 
 
-def console_tap(stream_df: DataFrame, name: str, max_rows: int = 20, checkpoint: str | None = None):
-    """Start a console sink that prints at most ``max_rows`` rows of each micro-batch."""
-    writer = (stream_df.writeStream.format("console").queryName(name)
-              .option("numRows", max_rows).option("truncate", "true"))
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    return writer.start()
+def records_per_file(df: DataFrame, file_bytes: int) -> int:
+    """Rows that fill about ``file_bytes`` of delimited text, from the average line length."""
+    widths = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns)
+    return max(1, int(file_bytes // (df.agg(F.avg(widths + F.lit(len(df.columns)))).first()[0] or 32.0)))
 
 
 def write_delimited(df: DataFrame, fields: list[str], path: str, sep: str = ",", file_bytes: int = 100_000,
                     mode: str = "append") -> None:
-    """Append the chosen fields as delimited text files that roll at about ``file_bytes``.
-
-    The byte target becomes a record limit per file from the average line length.
-    """
-    rows = df.select(*fields)
-    widths = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in fields)
-    avg = rows.agg(F.avg(widths + F.lit(len(fields)))).first()[0] or 32.0
-    (rows.write.mode(mode).option("sep", sep).option("maxRecordsPerFile", max(1, int(file_bytes // avg)))
+    """Append the chosen fields as delimited text files that roll at about ``file_bytes``."""
+    rows = delimited_lines(df.select(*fields))
+    (rows.write.mode(mode).options(**{**DELIMITED, "sep": sep}).option("maxRecordsPerFile", records_per_file(rows, file_bytes))
      .csv(path))

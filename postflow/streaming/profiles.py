@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from postflow.sources.streams import read_replay, stage_replay, watermark_with_end
+from postflow.sources.streams import closing_times, table_stream, watermark_with_end
 from postflow.sources.tables import read_table
-from postflow.streaming.runner import StreamRun, run_available, time_groups
+from postflow.streaming.runner import StreamRun, run_available
 from postflow.streaming.sinks import read_epochs, write_epoch
 
-PAIR_SCHEMA = "user_id long, gender string, age int, opened_ms long, completed_ms long"
+PAIR_SCHEMA = "user_id long, gender string, age int, opened_us long, completed_us long"
 STATE_SCHEMA = "pending string, buffered string"
 
 
@@ -37,36 +37,36 @@ def _sort_key(r):
     return (r[0], r[1], r[2] is not None, r[2] if r[2] is not None else "")
 
 
-def make_matcher(timeout_ms: int):
+def make_matcher(timeout_us: int):
     """The per-key state function for ``applyInPandasWithState``."""
 
     def match(key, pdfs, state):
         pending, buffered = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else (None, [])
         for pdf in pdfs:
-            for ts, side, value in zip(pdf["ts_ms"], pdf["side"], pdf["value"]):
+            for ts, side, value in zip(pdf["ts_us"], pdf["side"], pdf["value"]):
                 buffered.append([int(ts), int(side), None if pd.isna(value) else str(value)])
-        wm = state.getCurrentWatermarkMs()
+        wm = state.getCurrentWatermarkMs() * 1000
         buffered.sort(key=_sort_key)
         ready = [r for r in buffered if r[0] <= wm]
         rest = [r for r in buffered if r[0] > wm]
         out = []
         for ts, side, value in ready:
-            if pending is None or ts > pending[0] + timeout_ms:
+            if pending is None or ts > pending[0] + timeout_us:
                 pending = [ts, side, value]
             elif side != pending[1]:
                 g, a = (pending[2], value) if pending[1] == 0 else (value, pending[2])
                 out.append((key[0], g, None if a is None else int(a), pending[0], ts))
                 pending = None
-        if pending is not None and pending[0] + timeout_ms < wm:
+        if pending is not None and pending[0] + timeout_us < wm:
             pending = None
         if pending is None and not rest:
             state.remove()
         else:
             state.update((json.dumps(pending), json.dumps(rest)))
-            wake = [r[0] for r in rest] + ([pending[0] + timeout_ms + 1] if pending is not None else [])
-            state.setTimeoutTimestamp(max(min(wake), wm + 1))
-        frame = pd.DataFrame(out, columns=["user_id", "gender", "age", "opened_ms", "completed_ms"])
-        yield frame.astype({"user_id": "Int64", "age": "Int64", "opened_ms": "int64", "completed_ms": "int64"})
+            wake = [r[0] for r in rest] + ([pending[0] + timeout_us + 1] if pending is not None else [])
+            state.setTimeoutTimestamp(max(min(wake), wm) // 1000 + 1)
+        frame = pd.DataFrame(out, columns=["user_id", "gender", "age", "opened_us", "completed_us"])
+        yield frame.astype({"user_id": "Int64", "age": "Int64", "opened_us": "int64", "completed_us": "int64"})
 
     return match
 
@@ -78,28 +78,24 @@ def tagged(stream: DataFrame, key: str, value: str, side: int) -> DataFrame:
 
 def one_to_one_stream(left: DataFrame, right: DataFrame, timeout_seconds: int) -> DataFrame:
     """Completed pairs from two watermarked streams of (user_id, value, side, ts)."""
-    rows = left.unionByName(right).withColumn("ts_ms", F.unix_millis("ts"))
-    return (rows.select("user_id", "ts", "ts_ms", "side", "value").groupBy("user_id")
-            .applyInPandasWithState(make_matcher(timeout_seconds * 1000), PAIR_SCHEMA, STATE_SCHEMA,
+    rows = left.unionByName(right).withColumn("ts_us", F.unix_micros("ts"))
+    return (rows.select("user_id", "ts", "ts_us", "side", "value").groupBy("user_id")
+            .applyInPandasWithState(make_matcher(timeout_seconds * 1_000_000), PAIR_SCHEMA, STATE_SCHEMA,
                                     "append", GroupStateTimeout.EventTimeTimeout))
 
 
 def stream_single_join(spark: SparkSession, base_dir: str, root: str | None = None, timeout_seconds: int = 30,
-                       group_seconds: int = 86_400) -> DataFrame:
+                       lateness_seconds: int = 172_800) -> DataFrame:
     """gender, age for every group completed within the timeout, over both feeds as streams.
 
-    Each feed is replayed in time order, one day per micro-batch; the watermark delay of two
-    replay groups covers how far one feed can run ahead of the other.
+    The watermark waits ``lateness_seconds``, which covers how far one feed can run ahead of the other.
     """
     run = StreamRun(spark, "stream_single_join", root)
-    delay = f"{2 * group_seconds} seconds"
-    streams = []
-    for side, (table, value) in enumerate((("gender_feed", "gender"), ("age_feed", "age"))):
-        src = run.sub(f"source-{table}")
-        df = read_table(spark, base_dir, table)
-        stage_replay(df, time_groups("ts", group_seconds), src, event_time="ts", end_of_input=True)
-        stream = read_replay(spark, src)
-        streams.append(watermark_with_end(stream, lambda d, v=value, s=side: tagged(d, "user_id", v, s), "ts", delay))
+    feeds = [("gender_feed", "gender"), ("age_feed", "age")]
+    times = [read_table(spark, base_dir, table).select("ts") for table, _ in feeds]
+    closing = closing_times(times[0].unionByName(times[1]), "ts", lateness_seconds + timeout_seconds + 1, run.sub("closing"))
+    streams = [watermark_with_end(tagged(table_stream(spark, base_dir, table), "user_id", value, side), "ts",
+                                  f"{lateness_seconds} seconds", closing) for side, (table, value) in enumerate(feeds)]
     pairs = one_to_one_stream(streams[0], streams[1], timeout_seconds)
     writer = pairs.writeStream.outputMode("append").foreachBatch(lambda df, epoch: write_epoch(df, run.out, epoch))
     run_available(writer, "stream_single_join", run.checkpoint, spark)

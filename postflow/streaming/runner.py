@@ -1,9 +1,8 @@
-"""Running a streaming job over a replayed table to the end of its input."""
+"""Running a streaming job to the end of the input there is."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from postflow.session import new_state_dir
 
@@ -11,15 +10,14 @@ from postflow.session import new_state_dir
 class StreamRun:
     """Folders of one run of a streaming job, below the shared state root.
 
-    ``source`` holds the staged input, ``checkpoint`` the query checkpoint (offsets, commits and
-    operator state), ``out`` the sink and ``state`` any versioned snapshots. Passing the same
-    ``root`` again restarts the job from its checkpoint.
+    ``checkpoint`` holds the query checkpoint (offsets, commits and operator state), ``out`` the
+    sink and ``state`` any versioned snapshots. Passing the same ``root`` again restarts the job
+    from its checkpoint, and it then reads what is new in its input.
     """
 
     def __init__(self, spark: SparkSession, job: str, root: str | None = None):
         self.spark = spark
         self.root = (root or new_state_dir(spark, job)).rstrip("/")
-        self.source = f"{self.root}/source"
         self.checkpoint = f"{self.root}/checkpoint"
         self.out = f"{self.root}/out"
         self.state = f"{self.root}/state"
@@ -29,21 +27,6 @@ class StreamRun:
         return f"{self.root}/{name}"
 
 
-def arrival_groups(df: DataFrame, order_col: str, groups: int) -> "F.Column":
-    """Cut an increasing numeric column into ``groups`` equal ranges (micro-batches of a replay)."""
-    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
-    if lo is None:
-        return F.lit(0)
-    span = max(int(hi) - int(lo) + 1, 1)
-    width = -(-span // max(groups, 1))
-    return F.floor((F.col(order_col).cast("bigint") - F.lit(int(lo))) / F.lit(width)).cast("bigint")
-
-
-def time_groups(ts_col: str, seconds: int) -> "F.Column":
-    """Replay groups of ``seconds`` of a timestamp column."""
-    return F.floor(F.unix_micros(F.col(ts_col)) / F.lit(seconds * 1_000_000)).cast("bigint")
-
-
 def run_available(writer, name: str, checkpoint: str, spark: SparkSession, state_partitions: int | None = None):
     """Start a query that processes everything available, one trigger group at a time, and wait.
 

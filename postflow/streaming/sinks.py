@@ -1,67 +1,64 @@
 """Idempotent sinks and versioned state for ``foreachBatch``.
 
 ``foreachBatch`` runs at least once per micro-batch. Every write here targets a folder named
-after the micro-batch id (``epoch=<id>``) and replaces it, so re-running a micro-batch after a
-failure rewrites the same rows instead of adding them twice. State that a micro-batch derives
-from the previous one (a snapshot) is read from the newest committed version below it.
+after the micro-batch id (``epoch=<id>``) and replaces it; a commit record is written after it,
+beside the folder. Readers see committed micro-batches only, so a write that broke off half-way
+is neither read nor taken for a finished one, and running a micro-batch again adds nothing twice.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def epoch_path(root: str, epoch: int) -> str:
     return f"{root.rstrip('/')}/epoch={epoch}"
 
 
+def _commits(root: str) -> str:
+    return f"{root.rstrip('/')}-commits"
+
+
 def write_epoch(df: DataFrame, root: str, epoch: int, fmt: str = "parquet", **options) -> None:
-    """Replace the output of micro-batch ``epoch`` under ``root``."""
-    writer = df.write.mode("overwrite").format(fmt)
-    for k, v in options.items():
-        writer = writer.option(k, v)
-    writer.save(epoch_path(root, epoch))
+    """Replace the output of micro-batch ``epoch`` under ``root``, then commit it."""
+    df.write.mode("overwrite").format(fmt).options(**options).save(epoch_path(root, epoch))
+    df.sparkSession.range(1).coalesce(1).write.mode("overwrite").parquet(epoch_path(_commits(root), epoch))
+
+
+def committed_epochs(spark: SparkSession, root: str) -> list[int]:
+    """The micro-batches committed under ``root``, in order."""
+    try:
+        commits = spark.read.schema("id bigint, epoch bigint").parquet(_commits(root))
+    except AnalysisException:
+        return []
+    return sorted(row["epoch"] for row in commits.select("epoch").distinct().collect())  # one per micro-batch
 
 
 def epoch_exists(spark: SparkSession, root: str, epoch: int) -> bool:
-    """True when micro-batch ``epoch`` has a committed output (Spark writes it atomically)."""
+    """True when micro-batch ``epoch`` has been written whole."""
     try:
-        spark.read.parquet(epoch_path(root, epoch)).schema
-        return True
+        return not spark.read.schema("id bigint").parquet(epoch_path(_commits(root), epoch)).isEmpty()
     except AnalysisException:
         return False
 
 
-def read_epochs(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
+def read_epochs(spark: SparkSession, root: str, schema: str, fmt: str = "parquet", **options) -> DataFrame:
     """All committed micro-batch outputs under ``root``, with an ``epoch`` column."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", epoch long")
-    return reader.option("basePath", root).parquet(root)
-
-
-def latest_version(spark: SparkSession, root: str, before: int, schema: str) -> DataFrame:
-    """The newest committed snapshot with epoch < ``before``; empty with ``schema`` if none.
-
-    The common case (the previous micro-batch wrote a snapshot) reads one folder directly.
-    """
-    if before <= 0:
-        return spark.createDataFrame([], schema)
-    try:
-        return spark.read.schema(schema).parquet(epoch_path(root, before - 1))
-    except AnalysisException:
-        pass
-    try:
-        all_versions = spark.read.option("basePath", root).parquet(root)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    older = all_versions.where(F.col("epoch") < before)
-    last = older.agg(F.max("epoch")).first()[0]
-    if last is None:
+    epochs = committed_epochs(spark, root)
+    full = schema + ", epoch bigint"
+    if not epochs:
+        return spark.createDataFrame([], full)
+    return (spark.read.format(fmt).schema(full).options(basePath=root, **options)
+            .load([epoch_path(root, epoch) for epoch in epochs]))
+
+
+def latest_version(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """The newest committed snapshot, or the newest with epoch < ``before``; empty if there is none."""
+    epochs = [e for e in committed_epochs(spark, root) if before is None or e < before]
+    if not epochs:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(epoch_path(root, last))
+    return spark.read.schema(schema).parquet(epoch_path(root, epochs[-1]))
 
 
 def drain(df: DataFrame) -> None:

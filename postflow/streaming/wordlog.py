@@ -1,142 +1,140 @@
 """Streaming jobs over the word log consumed as a replayable batched stream.
 
-The log is cut into transactional batches (``take`` rows per partition, see
-``sources.replay``); a micro-batch carries whole batches in batch-id order, so each batch is
-processed exactly once per micro-batch and replayed identically. Results are kept per batch
-id, and outputs are written per micro-batch with overwrite, so a replay changes nothing.
+The log is cut into transactional batches (``take`` rows per partition, see ``sources.replay``).
+A batch keeps its rows for good: rows logged later form new batches. A micro-batch carries whole
+batches in batch-id order. State is a versioned snapshot that also names the last batch it holds,
+so neither a repeated micro-batch nor a batch delivered again in a later one is added twice.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from postflow.operators.batches import bucket_deltas
-from postflow.operators.counting import floor_div
+from postflow.operators.batches import batch_totals, bucket_deltas, bucket_totals, count_changes
 from postflow.sources.replay import assign_batches
-from postflow.sources.streams import read_replay, stage_replay
 from postflow.sources.tables import read_table
 from postflow.streaming.runner import StreamRun, run_available
-from postflow.streaming.sinks import drain, epoch_exists, latest_version, read_epochs, write_epoch
+from postflow.streaming.sinks import epoch_exists, latest_version, read_epochs, write_epoch
 
 TAKE = 3
+BATCH_SCHEMA = "log_partition int, log_offset bigint, word string, batch_id bigint"
 
 
-def stage_word_log(spark: SparkSession, base_dir: str, run: StreamRun, take: int, micro_batches: int,
-                   batches_per_trigger: int | None) -> DataFrame:
-    """Stage the log with batch ids, whole batches per replay group in batch-id order."""
-    log = assign_batches(read_table(spark, base_dir, "word_log").select("log_partition", "log_offset", "word"), take)
-    if batches_per_trigger is None:
-        n_batches = log.agg(F.max("batch_id")).first()[0] or 0
-        batches_per_trigger = max(1, math.ceil((n_batches + 1) / micro_batches))
-    stage_replay(log, floor_div(F.col("batch_id"), batches_per_trigger), run.source)
-    return read_replay(spark, run.source).drop("_end_of_input")
+def cut_new_batches(log: DataFrame, folder: str, take: int = TAKE) -> DataFrame:
+    """Cut the rows of ``log`` that ``folder`` does not hold yet into batches, and stream the folder."""
+    spark = log.sparkSession
+    rows = log.select("log_partition", "log_offset", "word")
+    try:
+        held = spark.read.schema(BATCH_SCHEMA).parquet(folder)
+        rows = rows.join(held, ["log_partition", "log_offset"], "left_anti")
+        first = (held.agg(F.max("batch_id")).first()[0] or 0) + 1 if not held.isEmpty() else 0
+    except AnalysisException:  # nothing cut yet
+        first = 0
+    fresh = assign_batches(rows, take).withColumn("batch_id", (F.col("batch_id") + first).cast("bigint"))
+    fresh.select("log_partition", "log_offset", "word", "batch_id").write.mode("append").parquet(folder)
+    return spark.readStream.schema(BATCH_SCHEMA).parquet(folder)
 
 
-def stream_global_count(spark: SparkSession, base_dir: str, root: str | None = None, take: int = TAKE,
-                        micro_batches: int = 8, batches_per_trigger: int | None = None) -> DataFrame:
-    """batch_id, total: exactly-once running row total after each batch (null words count).
+def _last_batch(state: DataFrame) -> int:
+    last = state.agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else last
 
-    Each micro-batch stores its batches' totals and the last total as a state version. A
-    micro-batch whose output is already stored is skipped: the stored totals stand.
-    """
-    run = StreamRun(spark, "stream_global_count", root)
-    stream = stage_word_log(spark, base_dir, run, take, micro_batches, batches_per_trigger)
+
+def global_count_writer(spark: SparkSession, run: StreamRun) -> Callable[[DataFrame, int], None]:
+    """Store batch_id, total for the batches of each micro-batch that are not stored yet."""
 
     def commit(df: DataFrame, epoch: int) -> None:
         if epoch_exists(spark, run.out, epoch):
             return
-        # one row per batch of this micro-batch: bounded by the trigger size
-        counts = df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
-        prev = latest_version(spark, run.state, epoch, "total long").agg(F.max("total")).first()[0] or 0
-        running = counts.withColumn("total", F.sum("n").over(
-            Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)) + F.lit(prev))
-        totals = running.select("batch_id", F.col("total").cast("bigint")).cache()
-        last = totals.agg(F.max("total").alias("total")).first()[0]
-        write_epoch(spark.createDataFrame([(last if last is not None else prev,)], "total long"), run.state, epoch)
+        state = latest_version(spark, run.state, "batch_id long, total long", before=epoch)
+        newest = state.first()
+        last, before = (newest["batch_id"], newest["total"]) if newest else (-1, 0)
+        totals = batch_totals(df.where(F.col("batch_id") > last)).select("batch_id", (F.col("total") + before).alias("total")).persist()
+        write_epoch(totals.agg(F.coalesce(F.max("batch_id"), F.lit(last)).cast("bigint").alias("batch_id"),
+                               F.coalesce(F.max("total"), F.lit(before)).cast("bigint").alias("total")), run.state, epoch)
         write_epoch(totals, run.out, epoch)
         totals.unpersist()
 
-    run_available(stream.writeStream.foreachBatch(commit), "stream_global_count", run.checkpoint, spark)
+    return commit
+
+
+def stream_global_count(spark: SparkSession, base_dir: str, root: str | None = None, take: int = TAKE) -> DataFrame:
+    """batch_id, total: exactly-once running row total after each batch (null words count)."""
+    run = StreamRun(spark, "stream_global_count", root)
+    stream = cut_new_batches(read_table(spark, base_dir, "word_log"), run.sub("batches"), take)
+    run_available(stream.writeStream.foreachBatch(global_count_writer(spark, run)), "stream_global_count", run.checkpoint, spark)
     return read_epochs(spark, run.out, "batch_id long, total long").drop("epoch")
 
 
 COUNT_CHANGE_SCHEMA = "batch_id long, word string, count long, prev_count long"
+_WORD_STATE = "word string, count long, batch_id long"
 
 
-def _count_changes(key, pdfs, state):
-    """Per word: occurrences per batch of this micro-batch, added to the stored running count."""
-    before = state.get[0] if state.exists else 0
-    per_batch = pd.concat(list(pdfs), ignore_index=True).groupby("batch_id").size().sort_index()
-    after = per_batch.cumsum() + before
-    prev = after - per_batch
-    state.update((int(after.iloc[-1]),))
-    yield pd.DataFrame({
-        "batch_id": per_batch.index.astype("int64"),
-        "word": key[0],
-        "count": after.astype("int64").values,
-        "prev_count": pd.array([int(p) if p > 0 else None for p in prev], dtype="Int64"),
-    })
+def _changes_since(df: DataFrame, state: DataFrame) -> DataFrame:
+    """Count changes of the batches that ``state`` (counts and last batch of all words) lacks."""
+    fresh = count_changes(df.where(F.col("batch_id") > _last_batch(state)))
+    held = state.select("word", F.col("count").alias("_held"))
+    before = F.coalesce("_held", F.lit(0))
+    return (fresh.join(held, "word", "left")
+            .select("batch_id", "word", (F.col("count") + before).alias("count"),
+                    F.coalesce(F.col("prev_count") + before, "_held").alias("prev_count")))
 
 
-def count_change_stream(stream: DataFrame) -> DataFrame:
-    """batch_id, word, count, prev_count from a stream of (batch_id, word) rows.
+def count_change_writer(spark: SparkSession, run: StreamRun, publish: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Hand the count changes of each micro-batch to ``publish`` and keep the words' counts."""
+
+    def commit(df: DataFrame, epoch: int) -> None:
+        if epoch_exists(spark, run.out, epoch):
+            return
+        state = latest_version(spark, run.state, _WORD_STATE, before=epoch)
+        changes = _changes_since(df, state).persist()
+        newest = changes.groupBy("word").agg(F.max("count").alias("count"), F.max("batch_id").alias("batch_id"))
+        # Batches of null words alone change no count, but they are done as well.
+        done = df.agg(F.lit(None).cast("string").alias("word"), F.lit(0).cast("bigint").alias("count"), F.max("batch_id").alias("batch_id"))
+        kept = state.where("word is not null").unionByName(newest).unionByName(done)
+        write_epoch(kept.groupBy("word").agg(F.max("count").alias("count"), F.max("batch_id").alias("batch_id")), run.state, epoch)
+        publish(changes, epoch)
+        changes.unpersist()
 
-    The running count per word is operator state in the checkpoint, so a replayed micro-batch
-    starts again from the state version before it.
-    """
-    return (stream.where(F.col("word").isNotNull()).select("batch_id", "word")
-            .groupBy("word").applyInPandasWithState(_count_changes, COUNT_CHANGE_SCHEMA, "count long",
-                                                    "append", GroupStateTimeout.NoTimeout))
+    return commit
 
 
-def stream_count_changes(spark: SparkSession, base_dir: str, root: str | None = None, take: int = TAKE,
-                         micro_batches: int = 8, batches_per_trigger: int | None = None) -> DataFrame:
+def stream_count_changes(spark: SparkSession, base_dir: str, root: str | None = None, take: int = TAKE) -> DataFrame:
     """batch_id, word, count, prev_count over the whole replayed stream."""
     run = StreamRun(spark, "stream_count_changes", root)
-    stream = stage_word_log(spark, base_dir, run, take, micro_batches, batches_per_trigger)
-    writer = count_change_stream(stream).writeStream.outputMode("append") \
-        .foreachBatch(lambda df, epoch: write_epoch(df, run.out, epoch))
-    run_available(writer, "stream_count_changes", run.checkpoint, spark)
+    stream = cut_new_batches(read_table(spark, base_dir, "word_log"), run.sub("batches"), take)
+    commit = count_change_writer(spark, run, lambda changes, epoch: write_epoch(changes, run.out, epoch))
+    run_available(stream.writeStream.foreachBatch(commit), "stream_count_changes", run.checkpoint, spark)
     return read_epochs(spark, run.out, COUNT_CHANGE_SCHEMA).drop("epoch")
 
 
-def stream_histogram(spark: SparkSession, base_dir: str, root: str | None = None, take: int = TAKE,
-                     bucket_size: int = 10, micro_batches: int = 8,
-                     batches_per_trigger: int | None = None) -> DataFrame:
-    """batch_id, bucket, count: sizes of the bands each batch touched, with retractions.
-
-    Per-word counts are operator state; band sizes are a small versioned snapshot (one row per
-    band) that each micro-batch builds from the previous version and its band deltas.
-    """
-    run = StreamRun(spark, "stream_histogram", root)
-    stream = stage_word_log(spark, base_dir, run, take, micro_batches, batches_per_trigger)
+def histogram_writer(spark: SparkSession, run: StreamRun, bucket_size: int = 10) -> Callable[[DataFrame, int], None]:
+    """Store batch_id, bucket, count for the bands that each batch touched, and the bands' sizes."""
+    sizes_at = run.sub("sizes")
 
-    def commit(changes: DataFrame, epoch: int) -> None:
-        if epoch_exists(spark, run.out, epoch):
-            # replayed micro-batch: its output stands; still run the input so that the
-            # per-word state store commits this version
-            drain(changes)
-            return
-        deltas = bucket_deltas(changes, bucket_size)
-        sizes = latest_version(spark, run.state, epoch, "bucket long, size long")
-        w = Window.partitionBy("bucket").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-        touched = (deltas.join(sizes, "bucket", "left")
-                   .withColumn("count", (F.coalesce("size", F.lit(0)) + F.sum("delta").over(w)).cast("bigint"))
-                   .select("batch_id", "bucket", "count")).cache()
-        newest = touched.groupBy("bucket").agg(F.max_by("count", "batch_id").alias("size"))
-        merged = (sizes.join(newest.withColumnRenamed("size", "new_size"), "bucket", "full_outer")
-                  .select("bucket", F.coalesce("new_size", "size").cast("bigint").alias("size")))
-        write_epoch(merged, run.state, epoch)
+    def publish(changes: DataFrame, epoch: int) -> None:
+        sizes = latest_version(spark, sizes_at, "bucket long, size long", before=epoch)
+        touched = (bucket_totals(bucket_deltas(changes, bucket_size)).join(sizes, "bucket", "left")
+                   .select("batch_id", "bucket", (F.col("count") + F.coalesce("size", F.lit(0))).alias("count"))).persist()
+        newest = touched.groupBy("bucket").agg(F.max_by("count", "batch_id").alias("new_size"))
+        write_epoch(sizes.join(newest, "bucket", "full_outer")
+                    .select("bucket", F.coalesce("new_size", "size").alias("size")), sizes_at, epoch)
         write_epoch(touched, run.out, epoch)
         touched.unpersist()
 
-    writer = count_change_stream(stream).writeStream.outputMode("append").foreachBatch(commit)
-    run_available(writer, "stream_histogram", run.checkpoint, spark)
+    return count_change_writer(spark, run, publish)
+
+
+def stream_histogram(spark: SparkSession, base_dir: str, root: str | None = None, take: int = TAKE,
+                     bucket_size: int = 10) -> DataFrame:
+    """batch_id, bucket, count: sizes of the bands each batch touched, with retractions."""
+    run = StreamRun(spark, "stream_histogram", root)
+    stream = cut_new_batches(read_table(spark, base_dir, "word_log"), run.sub("batches"), take)
+    run_available(stream.writeStream.foreachBatch(histogram_writer(spark, run, bucket_size)), "stream_histogram", run.checkpoint, spark)
     return read_epochs(spark, run.out, "batch_id long, bucket long, count long").drop("epoch")
 
 

@@ -1,8 +1,7 @@
-"""Streaming word jobs over the sentence feeds, replayed in sentence-id (arrival) order.
+"""Streaming word jobs over the sentence feeds.
 
-Late rows (event time up to an hour behind the newest row) are still counted: every job keeps
-a watermark delay of at least one hour on ``emitted_at``. Redelivered sentences are removed
-with ``dropDuplicatesWithinWatermark`` on the sentence id.
+Totals count every word however late it comes. Windowed jobs close a window once the watermark
+passes it, which waits ``LATENESS`` for late rows. Redelivered sentences are removed by their id.
 """
 
 from __future__ import annotations
@@ -14,12 +13,12 @@ from postflow.functions.text import split_tokens, utc_micros
 from postflow.operators.counting import floor_div
 from postflow.operators.ranking import check_rank_size, top_n_per_group
 from postflow.operators.windows import slots_per_window
-from postflow.sources.streams import read_replay, stage_replay, watermark_with_end
+from postflow.sources.streams import closing_times, table_stream, watermark_with_end
 from postflow.sources.tables import read_table
-from postflow.streaming.runner import StreamRun, arrival_groups, run_available
+from postflow.streaming.runner import StreamRun, run_available
 from postflow.streaming.sinks import read_epochs, write_epoch
 
-LATENESS = "1 hour"
+LATENESS = 3600  # seconds
 WEEK_START = "2026-05-04 00:00:00"
 
 
@@ -28,35 +27,21 @@ def _words(df: DataFrame) -> DataFrame:
                      F.posexplode(split_tokens("sentence", "drop_empty")).alias("pos", "word"))
 
 
-def stage_sentences(spark: SparkSession, base_dir: str, run: StreamRun, micro_batches: int,
-                    end_of_input: bool) -> DataFrame:
-    """Stage the sentence table as a stream in sentence-id order and open it."""
-    s = read_table(spark, base_dir, "sentences")
-    stage_replay(s, arrival_groups(s, "sentence_id", micro_batches), run.source,
-                 event_time="emitted_at", end_of_input=end_of_input)
-    return read_replay(spark, run.source)
-
-
-def word_occurrences(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """sentence_id, emitted_at, pos, word of a sentence stream, redeliveries removed."""
-    return (watermark_with_end(stream, _words, "emitted_at", lateness)
-            .dropDuplicatesWithinWatermark(["sentence_id", "pos"]))
-
-
-def running_totals(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """word, count: running totals that never expire (emit in update mode)."""
-    return word_occurrences(stream, lateness).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+def running_totals(sentences: DataFrame) -> DataFrame:
+    """word, count: running totals of a sentence stream that never expire (emit in update mode)."""
+    unique = sentences.select("sentence_id", "emitted_at", "sentence").dropDuplicates(["sentence_id"])
+    return _words(unique).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def stream_word_count(spark: SparkSession, base_dir: str, root: str | None = None,
-                      micro_batches: int = 8) -> DataFrame:
+                      files_per_trigger: int | None = None) -> DataFrame:
     """word, count: the per-word totals table after the sentence stream is consumed.
 
     Every micro-batch writes its changed totals as one version of an append-only totals log;
     the table is the newest version of each word.
     """
     run = StreamRun(spark, "stream_word_count", root)
-    stream = stage_sentences(spark, base_dir, run, micro_batches, end_of_input=False)
+    stream = table_stream(spark, base_dir, "sentences", files_per_trigger)
     writer = (running_totals(stream).writeStream.outputMode("update")
               .foreachBatch(lambda df, epoch: write_epoch(df, run.out, epoch)))
     run_available(writer, "stream_word_count", run.checkpoint, spark)
@@ -76,9 +61,17 @@ def window_ranking(counts: DataFrame, n: int) -> DataFrame:
         .select("window_end", "rank", "word", "count")
 
 
+def windowed_counts(sentences: DataFrame, window_seconds: int, slide_seconds: int, lateness: int = LATENESS,
+                    closing: DataFrame | None = None) -> DataFrame:
+    """window, word, count of a sentence stream, each closed window once (append mode)."""
+    rows = watermark_with_end(sentences.select("sentence_id", "emitted_at", "sentence"), "emitted_at", f"{lateness} seconds", closing)
+    return (_words(rows.dropDuplicatesWithinWatermark(["sentence_id"]))
+            .groupBy(F.window("emitted_at", f"{window_seconds} seconds", f"{slide_seconds} seconds"), "word")
+            .agg(F.count(F.lit(1)).alias("count")))
+
+
 def stream_trending_words(spark: SparkSession, base_dir: str, root: str | None = None,
-                          window_seconds: int = 9, slide_seconds: int = 3, n: int = 5,
-                          micro_batches: int = 8) -> DataFrame:
+                          window_seconds: int = 9, slide_seconds: int = 3, n: int = 5) -> DataFrame:
     """window_end, rank, word, count: each closed window's top ``n``, published once.
 
     The windowed count runs in append mode, so a window is emitted exactly once, when the
@@ -87,44 +80,40 @@ def stream_trending_words(spark: SparkSession, base_dir: str, root: str | None =
     check_rank_size(n)
     slots_per_window(window_seconds, slide_seconds)
     run = StreamRun(spark, "stream_trending_words", root)
-    stream = stage_sentences(spark, base_dir, run, micro_batches, end_of_input=True)
-    counts = (word_occurrences(stream)
-              .groupBy(F.window("emitted_at", f"{window_seconds} seconds", f"{slide_seconds} seconds"), "word")
-              .agg(F.count(F.lit(1)).alias("count")))
+    closing = closing_times(read_table(spark, base_dir, "sentences"), "emitted_at", LATENESS + window_seconds, run.sub("closing"))
+    counts = windowed_counts(table_stream(spark, base_dir, "sentences"), window_seconds, slide_seconds, closing=closing)
     writer = (counts.writeStream.outputMode("append")
               .foreachBatch(lambda df, epoch: write_epoch(window_ranking(df, n), run.out, epoch)))
     run_available(writer, "stream_trending_words", run.checkpoint, spark)
     return read_epochs(spark, run.out, "window_end timestamp, rank int, word string, count long").drop("epoch")
 
 
-def _with_exit_copies(slide_seconds: int):
-    def body(df: DataFrame) -> DataFrame:
-        w = _words(df)
-        shifted = F.col("emitted_at") + F.make_interval(secs=F.lit(slide_seconds))
-        return w.select("sentence_id", "pos", "word", F.explode(F.array(
-            F.struct(F.col("emitted_at").alias("ts"), F.lit(1).alias("weight")),
-            F.struct(shifted.alias("ts"), F.lit(0).alias("weight")))).alias("c")) \
-            .select("sentence_id", "pos", "word", "c.ts", "c.weight")
-    return body
+def rolling_counts(sentences: DataFrame, window_seconds: int, slide_seconds: int, lateness: int = LATENESS,
+                   closing: DataFrame | None = None) -> DataFrame:
+    """window, word, count of a sentence stream, and one count of 0 after a word has left.
 
+    Each occurrence also enters as a weight-0 copy one slide later, so the first window after a
+    word leaves holds only zero weights. The watermark waits a slide longer, to cover the copies.
+    """
+    shifted = F.col("emitted_at") + F.make_interval(secs=F.lit(slide_seconds))
+    copies = F.explode(F.array(F.struct(F.col("emitted_at").alias("ts"), F.lit(1).alias("weight")),
+                               F.struct(shifted.alias("ts"), F.lit(0).alias("weight"))))
+    rows = sentences.select("sentence_id", "sentence", copies.alias("c")).select("sentence_id", "sentence", "c.ts", "c.weight")
+    rows = (watermark_with_end(rows, "ts", f"{lateness + slide_seconds} seconds", closing)
+            .dropDuplicatesWithinWatermark(["sentence_id", "weight"]))
+    return (rows.select("ts", "weight", F.explode(split_tokens("sentence", "drop_empty")).alias("word"))
+            .groupBy(F.window("ts", f"{window_seconds} seconds", f"{slide_seconds} seconds"), "word")
+            .agg(F.sum("weight").cast("bigint").alias("count")))
 
-def stream_rolling_count(spark: SparkSession, base_dir: str, root: str | None = None,
-                         window_seconds: int = 300, slide_seconds: int = 60, start: str = WEEK_START,
-                         micro_batches: int = 8) -> DataFrame:
-    """window_end, word, count, span_seconds emitted once per closed window, plus zero rows.
 
-    Each occurrence also enters the stream as a weight-0 copy one slide later, so the first
-    window after a word leaves holds only zero weights and reports the word once with 0. The
-    watermark delay is the allowed lateness plus one slide, to cover the shifted copies.
-    """
+def stream_rolling_count(spark: SparkSession, base_dir: str, root: str | None = None,
+                         window_seconds: int = 300, slide_seconds: int = 60, start: str = WEEK_START) -> DataFrame:
+    """window_end, word, count, span_seconds emitted once per closed window, plus zero rows."""
     slots_per_window(window_seconds, slide_seconds)
     run = StreamRun(spark, "stream_rolling_count", root)
-    stream = stage_sentences(spark, base_dir, run, micro_batches, end_of_input=True)
-    delay = f"{3600 + slide_seconds} seconds"
-    rows = (watermark_with_end(stream, _with_exit_copies(slide_seconds), "ts", delay)
-            .dropDuplicatesWithinWatermark(["sentence_id", "pos", "weight"]))
-    counts = (rows.groupBy(F.window("ts", f"{window_seconds} seconds", f"{slide_seconds} seconds"), "word")
-              .agg(F.sum("weight").cast("bigint").alias("count")))
+    closing = closing_times(read_table(spark, base_dir, "sentences"), "emitted_at",
+                            LATENESS + window_seconds + 2 * slide_seconds, run.sub("closing"))
+    counts = rolling_counts(table_stream(spark, base_dir, "sentences"), window_seconds, slide_seconds, closing=closing)
     origin = utc_micros(start)
 
     def publish(df: DataFrame, epoch: int) -> None:
@@ -135,5 +124,4 @@ def stream_rolling_count(spark: SparkSession, base_dir: str, root: str | None =
 
     run_available(counts.writeStream.outputMode("append").foreachBatch(publish),
                   "stream_rolling_count", run.checkpoint, spark)
-    return read_epochs(spark, run.out, "window_end timestamp, word string, count long, span_seconds long") \
-        .drop("epoch")
+    return read_epochs(spark, run.out, "window_end timestamp, word string, count long, span_seconds long").drop("epoch")

@@ -1,16 +1,21 @@
 """Streams equal their table form, also after a restart that replays the last micro-batch."""
 
 import collections
+import datetime as dt
 import glob
 import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from postflow.plans import reach, search, tags, wordlog, words
 from postflow.streaming import posts as stream_posts
 from postflow.streaming import profiles, requests, wordlog as stream_wordlog, words as stream_words
-from tests.helpers import assert_same_rows, data_dir
+from postflow.streaming.runner import StreamRun
+from postflow.streaming.sinks import epoch_exists, read_epochs, write_epoch
+from tests.helpers import TABLES, assert_same_rows, data_dir
+from tests.tables import LOG_SCHEMA, T0, post
 
 STREAMS = [
     (stream_words.stream_word_count, words.WORD_COUNT_SQL),
@@ -44,34 +49,119 @@ def _drop_last_commit(root: str) -> None:
         os.remove(crc)
 
 
-@pytest.mark.parametrize("job,sql", [
+def in_files(spark, base: str, folder, rows: slice = slice(None)) -> str:
+    """Add the tables of ``base`` to ``folder`` in several files each, or only a part of the files."""
+    for name in TABLES:
+        table = spark.read.parquet(os.path.join(base, f"{name}.parquet"))
+        for i in range(3)[rows]:
+            part = table.where(F.pmod(F.xxhash64(*table.columns), F.lit(3)) == i)
+            part.coalesce(1).write.mode("append").parquet(os.path.join(str(folder), f"{name}.parquet"))
+    return str(folder)
+
+
+FILE_BY_FILE = [
     (stream_words.stream_word_count, words.WORD_COUNT_SQL),
-    (stream_wordlog.stream_global_count, stream_wordlog.STREAM_GLOBAL_COUNT_SQL),
-    (stream_wordlog.stream_histogram, wordlog.BUCKET_TOTALS_SQL),
     (stream_posts.hashtag_index_stream, search.WINDOW_INDEX_SQL),
     (stream_posts.hashtag_archive_stream, stream_posts.HASHTAG_ARCHIVE_STREAM_SQL),
-], ids=["word_count", "global_count", "histogram", "index", "archive"])
+    (requests.stream_reach_requests, reach.REACH_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", FILE_BY_FILE, ids=["word_count", "index", "archive", "reach"])
 def test_restart_replays_without_repeats(spark, job, sql, tmp_path):
+    """Files in any order, one per micro-batch, and a crash before the last commit."""
     base = data_dir("odd")
+    split = in_files(spark, base, tmp_path / "tables")
     root = str(tmp_path / "run")
-    job(spark, base, root=root, micro_batches=4)
+    job(spark, split, root=root, files_per_trigger=1)
     _drop_last_commit(root)
-    assert_same_rows(job(spark, base, root=root, micro_batches=4), sql, base)
+    assert_same_rows(job(spark, split, root=root, files_per_trigger=1), sql, base)
 
 
-def simulate_join(base: str, timeout_ms: int = 30_000) -> collections.Counter:
+@pytest.mark.parametrize("job,sql", [
+    (stream_wordlog.stream_global_count, stream_wordlog.STREAM_GLOBAL_COUNT_SQL),
+    (stream_wordlog.stream_count_changes, wordlog.WORD_COUNT_CHANGES_SQL),
+    (stream_wordlog.stream_histogram, wordlog.BUCKET_TOTALS_SQL),
+], ids=["global_count", "count_changes", "histogram"])
+def test_restart_replays_batches_once(spark, job, sql, tmp_path):
+    base = data_dir("odd")
+    root = str(tmp_path / "run")
+    job(spark, base, root=root)
+    _drop_last_commit(root)
+    assert_same_rows(job(spark, base, root=root), sql, base)
+
+
+@pytest.mark.parametrize("job,sql", FILE_BY_FILE[:3], ids=["word_count", "index", "archive"])
+def test_a_second_run_reads_what_is_new(spark, job, sql, tmp_path):
+    base, root = data_dir("sf0.001"), str(tmp_path / "run")
+    split = in_files(spark, base, tmp_path / "tables", slice(1))
+    spark.read.parquet(f"{base}/stop_words.parquet").write.mode("overwrite").parquet(f"{split}/stop_words.parquet")
+    job(spark, split, root=root)
+    in_files(spark, base, split, slice(1, 3))
+    assert_same_rows(job(spark, split, root=root), sql, base)
+
+
+def _word_batches(spark, batches):
+    return spark.createDataFrame([(0, i, w, b) for i, (b, w) in enumerate(batches)], stream_wordlog.BATCH_SCHEMA)
+
+
+def test_a_batch_delivered_again_later_is_not_added_twice(spark, tmp_path):
+    deliveries = [[(0, "a"), (0, "b"), (1, "a")], [(1, "a"), (2, "a"), (2, None)], [(2, "a"), (2, None)], [(3, "c"), (3, "a")]]
+    totals, changes, bands = (StreamRun(spark, "test", str(tmp_path / name)) for name in ("totals", "changes", "bands"))
+    writers = [stream_wordlog.global_count_writer(spark, totals),
+               stream_wordlog.count_change_writer(spark, changes, lambda df, epoch: write_epoch(df, changes.out, epoch)),
+               stream_wordlog.histogram_writer(spark, bands, bucket_size=2)]
+    for epoch, rows in enumerate(deliveries):
+        for write in writers:
+            write(_word_batches(spark, rows), epoch)
+            write(_word_batches(spark, rows), epoch)
+    got = [sorted(tuple(r)[:-1] for r in read_epochs(spark, run.out, schema).collect()) for run, schema in (
+        (totals, "batch_id long, total long"), (changes, stream_wordlog.COUNT_CHANGE_SCHEMA), (bands, "batch_id long, bucket long, count long"))]
+    assert got[0] == [(0, 2), (1, 3), (2, 5), (3, 7)]
+    assert got[1] == [(0, "a", 1, None), (0, "b", 1, None), (1, "a", 2, 1), (2, "a", 3, 2), (3, "a", 4, 3), (3, "c", 1, None)]
+    assert got[2] == [(0, 0, 2), (1, 0, 1), (1, 1, 1), (3, 0, 2), (3, 1, 0), (3, 2, 1)]
+
+
+def test_a_half_written_epoch_does_not_count(spark, tmp_path):
+    out = str(tmp_path / "out")
+    write_epoch(spark.range(3).select("id"), out, 0)
+    spark.range(5).select("id").write.parquet(f"{out}/epoch=1")  # files are there, the commit record is not
+    assert epoch_exists(spark, out, 0) and not epoch_exists(spark, out, 1)
+    assert read_epochs(spark, out, "id long").count() == 3
+    write_epoch(spark.range(7).select("id"), out, 1)
+    assert read_epochs(spark, out, "id long").count() == 10
+
+
+def test_words_and_messages_count_however_late(spark, tmp_path):
+    # Made-up sentences and posts; the second file of each is a day older than the first.
+    schema = "sentence_id bigint, source string, emitted_at timestamp, sentence string"
+    folder = str(tmp_path / "tables")
+    stop = spark.createDataFrame([(1, "the\r")], "line_no int, word string")
+    stop.write.parquet(f"{folder}/stop_words.parquet")
+    for i, day in enumerate((1, 0)):
+        ts = T0 + dt.timedelta(days=day)
+        spark.createDataFrame([(i, "feed_a", ts, "late word")], schema).write.mode("append").parquet(f"{folder}/sentences.parquet")
+        message = ("post_archive", 0, i, None, ts, post(i, " a,b\nc\"d\\ ", ["Tagged"]))
+        spark.createDataFrame([message], LOG_SCHEMA).write.mode("append").parquet(f"{folder}/tweet_log.parquet")
+        counts = stream_words.stream_word_count(spark, folder, root=str(tmp_path / "words"))
+        archive = stream_posts.hashtag_archive_stream(spark, folder, root=str(tmp_path / "archive"))
+    assert {tuple(r) for r in counts.collect()} == {("late", 2), ("word", 2)}
+    assert sorted(tuple(r) for r in archive.collect()) == [(f"{i}_ a,b\nc\"d\\ ", "tagged") for i in range(2)]
+
+
+def simulate_join(base: str, timeout_us: int = 30_000_000) -> collections.Counter:
     """Reference model of the streaming one-to-one join, run over whole tables."""
     con = duckdb.connect()
     rows = collections.defaultdict(list)
     for side, (table, col) in enumerate((("gender_feed", "gender"), ("age_feed", "age"))):
-        for u, t, v in con.execute(f"SELECT user_id, epoch_ms(ts), {col} FROM '{base}/{table}.parquet'").fetchall():
+        for u, t, v in con.execute(f"SELECT user_id, epoch_us(ts), {col} FROM '{base}/{table}.parquet'").fetchall():
             rows[u].append((t, side, v))
     out = collections.Counter()
     for rs in rows.values():
         rs.sort(key=lambda r: (r[0], r[1], r[2] is not None, str(r[2]) if r[2] is not None else ""))
         pending = None
         for t, s, v in rs:
-            if pending is None or t > pending[0] + timeout_ms:
+            if pending is None or t > pending[0] + timeout_us:
                 pending = (t, s, v)
             elif s != pending[1]:
                 g, a = (pending[2], v) if pending[1] == 0 else (v, pending[2])
