@@ -86,7 +86,7 @@ def train_language(docs: DataFrame, labels: DataFrame, per_language: int = 500)
     """
 
     def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, rows=512):
+        for batch in text_slices(batches, rows=128):
             packed = np.packbits(_grams(batch.column("text")), axis=1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label"), pa.array([row.tobytes() for row in packed], pa.binary())],
@@ -106,7 +106,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def labelled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, rows=512):
+        for batch in text_slices(batches, rows=128):
             names, scores = predict(model, batch.column("text"))
             yield (batch.append_column("lang_pred", pa.array(names, pa.string()))
                    .append_column("score", pa.array(scores, pa.float64())))

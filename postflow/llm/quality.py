@@ -118,7 +118,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_class: int = 3000) ->
     """
 
     def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, rows=512):
+        for batch in text_slices(batches, rows=128):
             text, column = np.nonzero(indicators(batch.column("text")))
             bounds = np.searchsorted(text, np.arange(batch.num_rows + 1))
             yield pa.RecordBatch.from_arrays(
@@ -144,7 +144,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, rows=512):
+        for batch in text_slices(batches, rows=128):
             yield batch.append_column("score", pa.array(score(model, batch.column("text")), pa.float64()))
 
     docs = docs.drop("score")

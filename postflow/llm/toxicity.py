@@ -95,7 +95,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, confirmed: int = 3000, un
     """
 
     def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, rows=512):
+        for batch in text_slices(batches, rows=4096):
             found = word_presence(batch.column("text"), WORD_BITS, HEAD_BYTES)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("label"), pa.ListArray.from_arrays(pa.array(found.bounds, pa.int32()), pa.array(found.columns))],
@@ -118,7 +118,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, rows=512):
+        for batch in text_slices(batches, rows=4096):
             yield batch.append_column("score", pa.array(score(model, batch.column("text")), pa.float64()))
 
     docs = docs.drop("score")
