@@ -52,14 +52,14 @@ def drop_flagged_by_bitmaps(df: DataFrame, bitmaps: DataFrame, col: str = "tag",
     bounded by the bitmap width and it is broadcast.
     """
     kept = drop_short(df, col, min_len)
-    hashed = kept.withColumn("_mpos", bit_position(murmur2_32(col), bits)) \
-                 .withColumn("_jpos", bit_position(java_string_hash(col), bits))
-    mur = F.broadcast(bitmaps.where(F.col("bitmap") == "murmur").select(F.col("position").alias("_mset")))
-    jav = F.broadcast(bitmaps.where(F.col("bitmap") == "java").select(F.col("position").alias("_jset")))
-    flagged = (hashed.join(mur, hashed["_mpos"] == mur["_mset"], "left")
-               .join(jav, F.col("_jpos") == jav["_jset"], "left"))
-    return flagged.where(F.col("_mset").isNull() | F.col("_jset").isNull()) \
-                  .drop("_mpos", "_jpos", "_mset", "_jset")
+    # Each distinct value is hashed once; only flagged ones are joined back.
+    hashed = kept.select(F.col(col).alias("_flagged")).distinct()
+    hashed = hashed.withColumn("_mpos", bit_position(murmur2_32("_flagged"), bits)) \
+                   .withColumn("_jpos", bit_position(java_string_hash("_flagged"), bits))
+    mur = F.broadcast(bitmaps.where(F.col("bitmap") == "murmur").select(F.col("position").alias("_mpos")))
+    jav = F.broadcast(bitmaps.where(F.col("bitmap") == "java").select(F.col("position").alias("_jpos")))
+    flagged = hashed.join(mur, "_mpos", "left_semi").join(jav, "_jpos", "left_semi").select("_flagged")
+    return kept.join(flagged, kept[col] == flagged["_flagged"], "left_anti")
 
 
 def allow_group_limit(spark, n: int) -> None:
@@ -123,11 +123,6 @@ def request_terms(requests: DataFrame, args: str = "args", normalize: bool = Fal
     return requests.select("request_id", F.explode(_term_array(args, normalize)).alias("term"))
 
 
-def _small_index(index: DataFrame, window: int | None) -> DataFrame:
-    # A windowed index holds at most `window` postings, a proven bound, so it is broadcast.
-    return F.broadcast(index) if window is not None and window <= 5_000_000 else index
-
-
 def _keyed_requests(requests: DataFrame, normalize: bool) -> DataFrame:
     """request_id, _q: each request's distinct terms, sorted and space-joined (its query key).
 
@@ -137,24 +132,22 @@ def _keyed_requests(requests: DataFrame, normalize: bool) -> DataFrame:
     return requests.select("request_id", F.array_join(_term_array("args", normalize), " ").alias("_q"))
 
 
-def _query_hits(keyed: DataFrame, index: DataFrame, window: int | None) -> DataFrame:
+def _query_hits(keyed: DataFrame, index: DataFrame) -> DataFrame:
     """_q, post_id, username for every distinct query key and matching index entry."""
     terms = (keyed.select("_q").distinct()
              .select("_q", F.explode(F.split("_q", " ")).alias("term")).where(F.col("term") != ""))
-    idx = _small_index(index.select("tag", "post_id", "username"), window)
+    idx = index.select("tag", "post_id", "username")
     return terms.join(idx, terms["term"] == idx["tag"], "inner").select("_q", "post_id", "username")
 
 
-def search_matches(index: DataFrame, requests: DataFrame, normalize: bool = False,
-                   window: int | None = DEFAULT_WINDOW) -> DataFrame:
+def search_matches(index: DataFrame, requests: DataFrame, normalize: bool = False) -> DataFrame:
     """request_id, post_id, username for every distinct post carrying any term of a request."""
     keyed = _keyed_requests(requests, normalize)
-    hits = _query_hits(keyed, index, window).distinct()
+    hits = _query_hits(keyed, index).distinct()
     return keyed.join(hits, "_q", "inner").select("request_id", "post_id", "username")
 
 
-def search_replies(index: DataFrame, requests: DataFrame, normalize: bool = False,
-                   window: int | None = DEFAULT_WINDOW) -> DataFrame:
+def search_replies(index: DataFrame, requests: DataFrame, normalize: bool = False) -> DataFrame:
     """request_id, reply: ``,id_user,id_user,`` for the matching posts ordered by id then user.
 
     A request without a match (or with null or blank args) gets ``,``. Matches are gathered
@@ -162,10 +155,14 @@ def search_replies(index: DataFrame, requests: DataFrame, normalize: bool = Fals
     bounds, and the replies are joined back to the requests.
     """
     keyed = _keyed_requests(requests, normalize)
-    hits = _query_hits(keyed, index, window)
-    grouped = hits.groupBy("_q").agg(F.sort_array(F.collect_set(F.struct("post_id", "username"))).alias("_h"))
+    return reply_lines(_query_hits(keyed, index), keyed, "_q")
+
+
+def reply_lines(hits: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    """request_id, reply for the distinct (``key``, post_id, username) of ``hits``."""
+    grouped = hits.groupBy(key).agg(F.sort_array(F.collect_set(F.struct("post_id", "username"))).alias("_h"))
     items = F.transform("_h",
                         lambda h: F.concat(h["post_id"].cast("string"), F.lit("_"), h["username"], F.lit(",")))
-    replies = grouped.select("_q", F.concat(F.lit(","), F.array_join(items, "")).alias("reply"))
-    return (keyed.join(replies, "_q", "left")
+    replies = grouped.select(key, F.concat(F.lit(","), F.array_join(items, "")).alias("reply"))
+    return (requests.join(replies, key, "left")
             .select("request_id", F.coalesce(F.col("reply"), F.lit(",")).alias("reply")))

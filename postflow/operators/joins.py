@@ -74,7 +74,7 @@ def natural_single_join(inputs: list[DataFrame], out_fields: list[str], ts: str
     """One-to-one join of any number of inputs on the fields they all share.
 
     The key is every column common to all inputs except ``ts``; keys compare null-safely. Within
-    a key, each input's rows are numbered by (ts, other fields) and the i-th rows of all inputs
+    a key, each input's rows are numbered by (ts if it has one, other fields) and the i-th rows of all inputs
     form one output row. Non-key fields must belong to one input only, and every output field
     must exist: both are errors otherwise, as is an empty key.
     """
@@ -100,7 +100,8 @@ def natural_single_join(inputs: list[DataFrame], out_fields: list[str], ts: str
     numbered = []
     for i, df in enumerate(inputs):
         values = [c for c in df.columns if c not in common and c != ts]
-        w = Window.partitionBy(*keys).orderBy(F.col(ts).asc(), *[F.col(v).asc_nulls_first() for v in values])
+        w = Window.partitionBy(*keys).orderBy(
+            *([F.col(ts).asc()] if ts in df.columns else []), *[F.col(v).asc_nulls_first() for v in values])
         renamed = df.select(*[F.col(k).alias(f"_k{j}_{i}") for j, k in enumerate(keys)], *values,
                             F.row_number().over(w).alias(f"_n{i}"))
         numbered.append(renamed)

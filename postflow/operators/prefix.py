@@ -6,7 +6,8 @@ inside blocks of the ordering (for example one minute of event time, or a range
 ids), so the unit of work is ``(key, block)``. A small table of per-block totals carries the
 state across block boundaries.
 
-``block`` must be a column that never decreases along ``order_cols`` within a key.
+``block`` must be a column that never decreases along ``order_cols`` within a key. Keys are held in
+structs, which compare equal also where fields are null, so null keys behave as in a window.
 """
 
 from __future__ import annotations
@@ -15,8 +16,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _cols(names) -> list[str]:
-    return list(names or [])
+def _keyed(df: DataFrame, partition_cols, block: Column) -> DataFrame:
+    """Add ``_key``, the partition columns and the block of a row."""
+    return df.withColumn("_key", F.struct(F.struct(F.lit(0), *list(partition_cols or [])).alias("of"), block.alias("block")))
+
+
+def _before(sizes: DataFrame, size: str) -> DataFrame:
+    """_key, _off: the sum of ``size`` over the earlier blocks of the same key."""
+    earlier = Window.partitionBy("_key.of").orderBy("_key.block").rowsBetween(Window.unboundedPreceding, -1)
+    return sizes.select("_key", F.coalesce(F.sum(size).over(earlier), F.lit(0)).alias("_off"))
 
 
 def running_sum(df: DataFrame, partition_cols, order_cols, value: Column | str, block: Column,
@@ -26,19 +34,11 @@ def running_sum(df: DataFrame, partition_cols, order_cols, value: Column | str,
     Same result as ``sum(value).over(partitionBy(P).orderBy(O).rowsBetween(unbounded, 0))``
     when ``order_cols`` is unique within a key.
     """
-    P = _cols(partition_cols)
-    v = F.col(value) if isinstance(value, str) else value
-    base = df.withColumn("_blk", block).withColumn("_val", v)
-    w_in = (Window.partitionBy(*P, "_blk").orderBy(*order_cols)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = base.withColumn("_local", F.sum("_val").over(w_in))
-    totals = base.groupBy(*P, "_blk").agg(F.sum("_val").alias("_bt"))
-    w_blocks = (Window.partitionBy(*P).orderBy("_blk")
-                .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select(*P, "_blk", F.coalesce(F.sum("_bt").over(w_blocks), F.lit(0)).alias("_off"))
-    return (local.join(offsets, [*P, "_blk"], "inner")
-            .withColumn(out, F.col("_local") + F.col("_off"))
-            .drop("_blk", "_val", "_local", "_off"))
+    base = _keyed(df, partition_cols, block).withColumn("_val", F.col(value) if isinstance(value, str) else value)
+    within = Window.partitionBy("_key").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = _before(base.groupBy("_key").agg(F.sum("_val").alias("_size")), "_size")
+    return (base.withColumn("_local", F.sum("_val").over(within)).join(offsets, "_key")
+            .withColumn(out, F.col("_local") + F.col("_off")).drop("_key", "_val", "_local", "_off"))
 
 
 def running_count(df: DataFrame, partition_cols, order_cols, block: Column, out: str) -> DataFrame:
@@ -57,23 +57,18 @@ def lag_k(df: DataFrame, partition_cols, order_cols, value: str, k: int, block:
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    P = _cols(partition_cols)
-    base = df.withColumn("_blk", block)
-    w_in = Window.partitionBy(*P, "_blk").orderBy(*order_cols)
-    w_all = Window.partitionBy(*P, "_blk")
-    ranked = (base.withColumn("_rn", F.row_number().over(w_in))
-              .withColumn("_cnt", F.count(F.lit(1)).over(w_all))
-              .withColumn("_local_lag", F.lag(value, k).over(w_in)))
-    counts = ranked.groupBy(*P, "_blk").agg(F.max("_cnt").alias("_bc"))
-    w_blocks = Window.partitionBy(*P).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*P, "_blk", F.coalesce(F.sum("_bc").over(w_blocks), F.lit(0)).alias("_off"))
-    edge = ranked.where((F.col("_rn") <= k) | (F.col("_rn") > F.col("_cnt") - k)).join(offsets, [*P, "_blk"])
-    edge = edge.withColumn("_gpos", F.col("_off") + F.col("_rn"))
-    tails = edge.where(F.col("_rn") > F.col("_cnt") - k).select(*P, "_gpos", F.col(value).alias("_prev"))
+    within = Window.partitionBy("_key").orderBy(*order_cols)
+    ranked = (_keyed(df, partition_cols, block).withColumn("_rn", F.row_number().over(within))
+              .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy("_key")))
+              .withColumn("_local_lag", F.lag(value, k).over(within)))
+    offsets = _before(ranked.groupBy("_key").agg(F.max("_cnt").alias("_size")), "_size")
+    edge = (ranked.where((F.col("_rn") <= k) | (F.col("_rn") > F.col("_cnt") - k)).join(offsets, "_key")
+            .withColumn("_place", F.col("_off") + F.col("_rn")))
+    tails = edge.where(F.col("_rn") > F.col("_cnt") - k).select(
+        F.struct("_key.of", F.col("_place").alias("at")).alias("_want"), F.col(value).alias("_prev"))
     heads = (edge.where(F.col("_rn") <= k)
-             .withColumn("_want", F.col("_gpos") - k)
-             .join(tails.withColumnRenamed("_gpos", "_want"), [*P, "_want"], "left")
-             .select(*P, "_blk", "_rn", "_prev"))
-    return (ranked.join(heads, [*P, "_blk", "_rn"], "left")
+             .select("_key", "_rn", F.struct("_key.of", (F.col("_place") - k).alias("at")).alias("_want"))
+             .join(tails, "_want", "left").select("_key", "_rn", "_prev"))
+    return (ranked.join(heads, ["_key", "_rn"], "left")
             .withColumn(out, F.when(F.col("_rn") <= k, F.col("_prev")).otherwise(F.col("_local_lag")))
-            .drop("_blk", "_rn", "_cnt", "_local_lag", "_prev"))
+            .drop("_key", "_rn", "_cnt", "_local_lag", "_prev"))

@@ -8,8 +8,8 @@ from pyspark.sql.types import StringType
 
 from postflow.operators.extend import escape_line
 
-#: How delimited files are written and read: spaces stay, and a quote in a value is doubled.
-DELIMITED = {"sep": ",", "quote": '"', "escape": '"', "nullValue": "\\N",
+#: How delimited files are written and read: spaces at the ends of a value stay.
+DELIMITED = {"sep": ",", "nullValue": "\\N",
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 

@@ -11,7 +11,8 @@ from postflow.operators.prefix import lag_k
 from postflow.operators.rows import filter_keywords
 from postflow.operators.taps import tap
 from postflow.plans.sql_fragments import INDEX_TAGS, VALID_POSTS
-from postflow.sources.posts import MESSAGE_KEY, distinct_messages, rejected_messages, valid_posts
+from postflow.session import new_state_dir
+from postflow.sources.posts import MESSAGE_KEY, distinct_messages, rejected_messages, split_valid_and_rejected, valid_posts
 from postflow.sources.tables import read_table
 
 INDEX_TOPIC = "post_index"
@@ -25,9 +26,15 @@ def _log(spark: SparkSession, base_dir: str, topic: str | None = None) -> DataFr
     return log.where(F.col("topic") == topic) if topic else log
 
 
-def parse_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One typed row per distinct valid message of both topics."""
-    posts = distinct_messages(valid_posts(_log(spark, base_dir)))
+def parse_posts(spark: SparkSession, base_dir: str, rejects: str | None = None) -> DataFrame:
+    """One typed row per distinct valid message of both topics.
+
+    Invalid messages are written to ``rejects``, by default a new folder below
+    ``spark.checkpoint.dir``.
+    """
+    good, bad = split_valid_and_rejected(_log(spark, base_dir))
+    bad.dropDuplicates(MESSAGE_KEY).write.parquet(rejects or new_state_dir(spark, "post-rejects"))
+    posts = distinct_messages(good)
     return posts.select(*MESSAGE_KEY, "post_id", "username", "raw_tags")
 
 

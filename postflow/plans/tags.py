@@ -111,3 +111,22 @@ def approx_top_hashtags(spark: SparkSession, base_dir: str, n: int = 10, depth:
 # Exact posting counts, used by the tests to check the sketch's error bounds.
 EXACT_POSTING_COUNTS_SQL = "WITH " + POSTINGS + """
 SELECT tag, count(*) AS count FROM postings GROUP BY tag"""
+
+
+def related_hashtags(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """tag, rank, related_tag, posts: the ``n`` tags most often used on the same posts as each tag.
+
+    Only the few tags of one message are paired, so a common tag costs no more than its messages.
+    """
+    tags = postings(spark, base_dir).select("log_partition", "log_offset", "post_id", "tag").distinct()
+    others = tags.select("log_partition", "log_offset", F.col("tag").alias("related_tag"))
+    pairs = tags.join(others, ["log_partition", "log_offset"]).where("tag != related_tag")
+    counts = pairs.groupBy("tag", "related_tag").agg(F.countDistinct("post_id").alias("posts"))
+    return top_n_per_group(counts, ["tag"], key="related_tag", count="posts", n=n).select("tag", "rank", "related_tag", "posts")
+
+
+RELATED_HASHTAGS_SQL = "WITH " + POSTINGS + """,
+c AS (SELECT a.tag, b.tag AS related_tag, count(DISTINCT a.post_id) AS posts
+      FROM postings a JOIN postings b USING (log_partition, log_offset) WHERE a.tag <> b.tag GROUP BY 1, 2)
+SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY posts DESC, related_tag) AS INTEGER) AS rank, related_tag, posts
+FROM c QUALIFY rank <= 5"""

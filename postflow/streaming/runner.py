@@ -27,13 +27,15 @@ class StreamRun:
         return f"{self.root}/{name}"
 
 
-def run_available(writer, name: str, checkpoint: str, spark: SparkSession, state_partitions: int | None = None):
+def run_available(writer, name: str, checkpoint: str, spark: SparkSession, state_partitions: int | None = None,
+                  interval_seconds: int | None = None):
     """Start a query that processes everything available, one trigger group at a time, and wait.
 
     Stateful operators keep as many state partitions as ``spark.sql.shuffle.partitions`` had
     when the query first started (the checkpoint fixes it afterwards). The query starts with
     ``state_partitions`` (default: the cluster's default parallelism) and the session's own
     setting is restored right after, since a started query keeps its own copy of the settings.
+    With ``interval_seconds`` the query goes on at that pace until someone stops it.
     Scheduled runs of the same job pick up only new input: a standard incremental pattern.
     """
     parts = state_partitions or max(1, spark.sparkContext.defaultParallelism)
@@ -41,8 +43,8 @@ def run_available(writer, name: str, checkpoint: str, spark: SparkSession, state
     before = spark.conf.get(key)
     spark.conf.set(key, str(parts))
     try:
-        query = (writer.queryName(name).option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
+        trigger = {"processingTime": f"{interval_seconds} seconds"} if interval_seconds else {"availableNow": True}
+        query = writer.queryName(name).option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:
         spark.conf.set(key, before)
     query.awaitTermination()

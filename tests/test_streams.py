@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from postflow.plans import reach, search, tags, wordlog, words
+from postflow.plans import posts, reach, search, tags, wordlog, words
 from postflow.streaming import posts as stream_posts
 from postflow.streaming import profiles, requests, wordlog as stream_wordlog, words as stream_words
 from postflow.streaming.runner import StreamRun
@@ -29,6 +29,8 @@ STREAMS = [
     (stream_posts.hashtag_search_stream, search.HASHTAG_SEARCH_SQL),
     (stream_posts.stream_trending_hashtags, tags.TRENDING_HASHTAGS_SQL),
     (requests.stream_reach_requests, reach.REACH_SQL),
+    (stream_posts.stream_keyword_feed, posts.KEYWORD_FEED_SQL),
+    (stream_posts.stream_top_authors, stream_posts.TOP_AUTHORS_SQL),
 ]
 
 
