@@ -24,6 +24,8 @@ from postflow.llm.words import Words, hash_words, shingles
 
 #: N-grams of a candidate group that are compared in one task; larger groups are cut into blocks.
 BLOCK_GRAMS = 2_000_000
+#: Text whose n-grams are held at a time.
+SLICE_BYTES = 1 << 20
 
 
 def choose_bands(threshold: float, recall: float, stray: float = 0.4) -> tuple[int, int]:
@@ -136,7 +138,7 @@ def link_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5, recall
     bands, rows = choose_bands(threshold, recall)
 
     def signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             sets = distinct_shingles(batch.column("text"), words)
             full = np.diff(sets.bounds) > 0
             for rows_, some in ((np.flatnonzero(full), True), (np.flatnonzero(~full), False)):
@@ -145,7 +147,7 @@ def link_similar(docs: DataFrame, threshold: float = 0.8, words: int = 5, recall
                        if some else _unsigned(kept))
 
     def with_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, limit=SLICE_BYTES):
             sets = distinct_shingles(batch.column("text"), words)
             grams = [sets.hashes[a:b].tobytes() for a, b in zip(sets.bounds[:-1], sets.bounds[1:])]
             yield batch.drop_columns(["text"]).append_column("grams", pa.array(grams, pa.binary()))

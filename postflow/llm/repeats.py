@@ -31,6 +31,7 @@ from postflow.llm.storage import partitions, row_keys, stored, text_slices
 from postflow.llm.words import mix, utf8
 
 GRAM = 32
+HASHED_BYTES = 1 << 19
 #: Rank of a null id: after all others.
 _LAST = np.iinfo(np.int64).max
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -62,7 +63,21 @@ class _Hasher:
 
 
 def find_anchors(raw: np.ndarray, offsets: np.ndarray, length: int) -> Anchors:
-    """The anchors of all strings of ``length`` bytes that lie within one text."""
+    """The anchors of all strings of ``length`` bytes that lie within one text.
+
+    Texts are taken about ``HASHED_BYTES`` at a time, as hashing needs many times their size.
+    """
+    found, first = [], 0
+    while first < len(offsets) - 1:
+        last = max(int(np.searchsorted(offsets, offsets[first] + HASHED_BYTES, side="right")) - 1, first + 1)
+        start = offsets[first]
+        part = _anchors_of(raw[start : offsets[last]], offsets[first : last + 1] - start, length)
+        found.append(Anchors(part.prints, part.place + start, part.first + start, part.last + start))
+        first = last
+    return Anchors(*map(np.concatenate, zip(*found))) if found else _anchors_of(raw, offsets, length)
+
+
+def _anchors_of(raw: np.ndarray, offsets: np.ndarray, length: int) -> Anchors:
     nothing = np.zeros(0, dtype=np.int64)
     if len(raw) < length:
         return Anchors(nothing.astype(np.uint64), nothing, nothing, nothing)

@@ -13,6 +13,9 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from postflow.session import new_state_dir
 
+#: Rows that Spark hands to a Python worker at a time while a table is stored. Its default suits
+#: narrow rows; whole documents fill much memory on both sides.
+BATCH_ROWS = 1000
 #: Text handed to one vectorised step at a time.
 SLICE_BYTES = 4 << 20
 
@@ -23,9 +26,14 @@ def stored(df: DataFrame, job: str, **options: str) -> DataFrame:
     This cuts the lineage: a lost executor costs a re-read, not the work before it. The files stay
     until the user clears the folder, as results may still read them.
     """
-    path = new_state_dir(df.sparkSession, job)
-    df.write.options(**options).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, key = df.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    path, before = new_state_dir(spark, job), spark.conf.get(key)
+    spark.conf.set(key, str(BATCH_ROWS))
+    try:
+        df.write.options(**options).parquet(path)
+    finally:
+        spark.conf.set(key, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
@@ -44,6 +52,9 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             held += size
         if start < batch.num_rows:
             yield batch.slice(start)
+        # Workers live on after a task; what this batch took goes back to the system.
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def wider_schema(df: DataFrame, **types: str) -> StructType:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from postflow.llm.words import utf8
 
 #: Pieces remembered by a worker before it starts its memory afresh.
-PIECE_MEMORY = 600_000
+PIECE_MEMORY = 300_000
 #: Pieces handed to the library as one text.
 _RUN_PIECES = 2048
 
