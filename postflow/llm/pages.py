@@ -46,14 +46,34 @@ _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 #: An opened element ends one of these that is still open in the same parent.
 _IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
                 "tr": {"td", "th", "tr"}}
+#: Text inside an article counts this many times when the page's body is looked for.
+_ARTICLE_WEIGHT = 4
+#: The least weight of a body inside an element marked as boilerplate, and the share of the greatest
+#: weight that is enough for text inside fewer such elements.
+_LEAST_BODY, _ENOUGH = 150, 1 / 8
+
+
+class Opened(NamedTuple):
+    """An element as it stands in the page, with what its own tag and names say."""
+
+    tag: str
+    parent: int
+    main: bool
+    side: bool
 
 
 class Element(NamedTuple):
+    """An element with what those around it say as well."""
+
     tag: str
     number: int
     depth: int
     main: bool
-    side: bool
+    marked: int  # the nearest element marked as boilerplate, itself included; 0 if there is none
+
+    @property
+    def side(self) -> bool:
+        return self.marked > 0
 
 
 class Block(NamedTuple):
@@ -62,19 +82,61 @@ class Block(NamedTuple):
     element: Element
 
 
+def inherited(opened: list[Opened], wrappers: frozenset[int] = frozenset()) -> list[Element]:
+    """Pass the marks of all elements down to those inside; ``wrappers`` are no boilerplate."""
+    elements = [Element(opened[0].tag, 0, 0, False, 0)]
+    for number, (tag, parent, main, side) in enumerate(opened[1:], 1):
+        above = elements[parent]
+        side = (side or (tag in SITE_TAGS and not above.main)) and number not in wrappers
+        elements.append(Element(tag, number, above.depth + 1, above.main or main and not side, number if side else above.marked))
+    return elements
+
+
+def body_wrappers(opened: list[Opened], blocks: list[Block]) -> frozenset[int]:
+    """Elements marked as boilerplate that enclose the body of the page.
+
+    A layout class such as ``has-sidebar`` or a form around the whole page says nothing about the
+    text inside. Text is weighed by the marked element nearest to it, so that comments inside such a
+    wrapper are not taken for its own. The body is the text inside the fewest marked elements that
+    has enough weight.
+    """
+    weights: dict[int, int] = {0: 0}
+    for text, linked, element in blocks:
+        at = element.number
+        while at != element.marked and not opened[at].main:
+            at = opened[at].parent
+        weights[element.marked] = weights.get(element.marked, 0) + (len(text) - linked) * (_ARTICLE_WEIGHT if opened[at].main else 1)
+    enough = max(weights.values()) * _ENOUGH
+    if weights[0] >= enough:
+        return frozenset()
+    elements = inherited(opened)
+
+    def around(number: int) -> list[int]:
+        found = []
+        while number:
+            found.append(number)
+            number = elements[opened[number].parent].marked
+        return found
+
+    wrappers = min((around(n) for n, weight in weights.items() if n and weight >= max(enough, _LEAST_BODY)),
+                   key=lambda found: (len(found), -weights[found[0]]), default=[])
+    return frozenset(wrappers)
+
+
 def page_blocks(source: str) -> list[Block]:
     """Split a page into its non-empty text blocks, in page order."""
-    stack = [Element("html", 0, 0, False, False)]
-    blocks: list[Block] = []
+    opened = [Opened("html", -1, False, False)]
+    stack = [0]
+    found: list[tuple[str, int, int]] = []
     pieces: list[str] = []
     linked: list[str] = []
-    in_link, opened, at = False, 0, 0
+    in_link, at = False, 0
 
     def close() -> None:
         if pieces:
             text = " ".join("".join(pieces).split())
             if text:
-                blocks.append(Block(text, len(" ".join("".join(linked).split())), stack[-1]))
+                found.append((text, len(" ".join("".join(linked).split())), stack[-1]))
             pieces.clear()
             linked.clear()
 
@@ -97,26 +159,29 @@ def page_blocks(source: str) -> list[Block]:
             close()
             in_link = False
             if token[2]:
-                places = [i for i in range(1, len(stack)) if stack[i].tag == tag]
+                places = [i for i in range(1, len(stack)) if opened[stack[i]].tag == tag]
                 if places:
                     del stack[places[-1] :]
                 continue
             if tag == "hr":
                 continue
-            if stack[-1].tag == "p":
+            if opened[stack[-1]].tag == "p":
                 stack.pop()
-            while stack[-1].tag in _IMPLIED_END.get(tag, ()):
+            while opened[stack[-1]].tag in _IMPLIED_END.get(tag, ()):
                 stack.pop()
-            parent = stack[-1]
             names = " ".join("".join(m) for m in _NAMES.findall(token[4])) if token[4] else ""
-            side = tag in SIDE_TAGS or (tag in SITE_TAGS and not parent.main) or bool(names and SIDE_NAMES.search(names))
             # The page's outer elements carry names for its layout, not for what they hold.
-            side = side and tag not in ("html", "body")
-            main = tag in MAIN_TAGS or bool(names and tag not in ("html", "body") and MAIN_NAMES.search(names))
-            opened += 1
-            stack.append(Element(tag, opened, parent.depth + 1, parent.main or main and not side, parent.side or side))
+            names = "" if tag in ("html", "body") else names
+            opened.append(Opened(tag, stack[-1], tag in MAIN_TAGS or bool(names and MAIN_NAMES.search(names)),
+                                 tag in SIDE_TAGS or bool(names and SIDE_NAMES.search(names))))
+            stack.append(len(opened) - 1)
     say(source[at:])
     close()
+    elements = inherited(opened)
+    blocks = [Block(text, n_linked, elements[number]) for text, n_linked, number in found]
+    if wrappers := body_wrappers(opened, blocks):
+        elements = inherited(opened, wrappers)
+        blocks = [Block(text, n_linked, elements[number]) for text, n_linked, number in found]
     return blocks
 
 

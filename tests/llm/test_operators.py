@@ -16,7 +16,7 @@ from postflow.llm.fingerprints import edit_sensitivity, fingerprint_documents
 from postflow.llm.jaccard import distinct_shingles, link_similar, one_of_each_class
 from postflow.llm.language import identify_language, train_language
 from postflow.llm.packing import pack_documents
-from postflow.llm.pages import extract_main_text
+from postflow.llm.pages import extract_main_text, main_text
 from postflow.llm.quality import score_quality, train_quality
 from postflow.llm.repeats import remove_repeats, without_repeats
 from postflow.llm.samples import held_out
@@ -215,6 +215,21 @@ def test_page_texts_keep_other_columns(spark):
     assert sorted((r.n_chars, r.text) for r in got.collect()) == [(0, ""), (0, ""), (41, "Words of a page, more than a few of them.")]
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content has-sidebar">{}</div>', '<div class="has-sidebar">{}</div>', '<form id="page" action="/">{}</form>',
+    '<form><div class="layout comments-open"><div class="widget-area">{}</div></div></form>', "<div>{}</div>"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_wrappers_around_the_page_do_not_hide_its_article(wrapper, tag):
+    # A made-up page: a short article, and more text in its comments and sidebar.
+    said = [f"Paragraph {i} of the article tells in a few plain words what happened on that day in town." for i in range(4)]
+    other = "Somebody writes at length about something else, as people do below articles, and does not come to an end. " * 3
+    page = wrapper.format(
+        '<ul class="menu"><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
+        f"<{tag}>{''.join(f'<p>{p}</p>' for p in said)}</{tag}>"
+        f'<div class="sidebar"><p>{other}</p></div><div id="comments">{f"""<div class="comment"><p>{other}</p></div>""" * 5}</div>')
+    assert main_text(f"<html><body>{page}<footer>All rights reserved by the owner.</footer></body></html>").split("\n") == said
+
+
 def test_pipeline_stages_keep_documents_and_drop_what_they_should(spark, odd_dir):
     docs = read_table(spark, odd_dir, "documents")
     columns, kept = docs.columns, docs.count()
