@@ -234,8 +234,9 @@ def repeated_strings(rows: np.ndarray, prefixes: np.ndarray, doc: np.ndarray, fi
     mixed = leaders[contexts[group[leaders]] > 1]
     found_rows, found_offsets = [row], [offset]
     cut = np.flatnonzero(np.diff(group[mixed], prepend=-1))
-    parts = np.split(mixed, cut[np.searchsorted(cut, np.arange(20_000, len(mixed), 20_000))[:]] if len(cut) and len(mixed) > 20_000 else [])
-    for part in parts:
+    # Parts end between groups; the last group may reach beyond the last place to cut.
+    places = np.searchsorted(cut, np.arange(20_000, len(mixed), 20_000))
+    for part in np.split(mixed, cut[places[places < len(cut)]]):
         if not len(part):
             continue
         before, sizes = rows[part, GRAM].astype(np.int64), count[part] + length - 1

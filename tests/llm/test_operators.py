@@ -86,8 +86,7 @@ def test_benchmark_items_equal_comparing_all_pairs(spark, docs, texts):
     assert find_benchmark_items(docs, table.where("item_id = 4")).count() == 0
 
 
-def test_repeats_equal_looking_at_every_string(docs, texts):
-    length = 100
+def plain_repeats(texts, length):
     first: dict[bytes, tuple] = {}
     rank = {i: (doc_id is None, doc_id or 0) for i, (doc_id, _) in enumerate(texts)}
     data = [(t or "").encode() for _, t in texts]
@@ -103,14 +102,34 @@ def test_repeats_equal_looking_at_every_string(docs, texts):
                 gone[p : p + length] = True
         kept = bytes(b for b, g in zip(text, gone) if not g)
         want[texts[i][0], len(text), int(gone.sum()), int((gone[1:] < gone[:-1]).sum()), kept] += 1
+    return want
+
+
+def found_repeats(docs, length):
     got = remove_repeats(docs, length).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept").collect()
-    assert Counter((*r[:4], bytes(r[4])) for r in got) == want
+    return Counter((*r[:4], bytes(r[4])) for r in got)
+
+
+def test_repeats_equal_looking_at_every_string(docs, texts):
+    length = 100
+    want = plain_repeats(texts, length)
+    assert found_repeats(docs, length) == want
     left = without_repeats(docs, length)
     assert left.columns == COLUMNS
     emptied = sum(n for (_, size, removed, _, _), n in want.items() if size and size == removed)
     assert emptied and left.count() == len(texts) - emptied
 
 
+def test_a_line_that_very_many_documents_share(spark):
+    # Made-up documents: one line of 90 bytes, each time amid other text.
+    line = "This line stands in every one of the documents, whatever else they may have to say to you."
+    texts = [(i, f"{i * 7919 % 100_003:06d}{i % 20_011:06d}{line} End") for i in range(30_000)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(3)
+    want = plain_repeats(texts, 100)
+    assert sum(n for (_, _, removed, _, _), n in want.items() if removed) > 1000
+    assert found_repeats(docs, 100) == want
+
+
 def test_edited_texts_follow_descending_ids(docs, texts):
     # Repeated ids may come in either order, so the plain version looks at unique ones.
     unique = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
