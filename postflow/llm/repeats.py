@@ -13,6 +13,9 @@ that it is the least gram of.
 3. A task per range of gram hashes merges its runs with a loser tree that carries the length of
    known common prefixes and never compares those bytes again. Equal suffixes and groups of equal
    grams can be read off the prefix lengths; in groups with several contexts, single strings decide.
+   A gram that very many suffixes start with, as in a line that many documents share, would be too
+   much for one task: its strings are sent one by one instead, spread by their own hashes, after each
+   slice has kept the first of equal ones.
 4. The spans found return to their slice, where they are cut out.
 """
 
@@ -32,6 +35,11 @@ from postflow.llm.words import mix, utf8
 
 GRAM = 32
 HASHED_BYTES = 1 << 19
+#: From about so many suffixes on, a gram's strings are compared one by one in many groups.
+CROWDED = 1 << 13
+STRING_GROUPS_BITS = 10
+#: Anchors of such grams that a slice takes apart at a time.
+_CROWDED_ANCHORS = 1 << 14
 #: Rank of a null id: after all others.
 _LAST = np.iinfo(np.int64).max
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -207,6 +215,52 @@ def merge_runs(runs: list[tuple[np.ndarray, np.ndarray]], width: int) -> tuple[n
     return np.array(order, dtype=np.int64), np.array(prefixes, dtype=np.int64), rows
 
 
+def later_than_equals(start: np.ndarray, doc: np.ndarray, value: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """Numbers of the strings that do not start where the first one of the same hash and gram does."""
+    by = np.lexsort((start, doc, value, gram))
+    opens = np.ones(len(by), dtype=bool)
+    opens[1:] = (value[by][1:] != value[by][:-1]) | (gram[by][1:] != gram[by][:-1])
+    origin = by[np.flatnonzero(opens)[np.cumsum(opens) - 1]]
+    return by[(start[by] != start[origin]) | (doc[by] != doc[origin])]
+
+
+def string_hashes(raw: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the strings at ascending ``starts``, of which a part of the buffer is hashed at a time."""
+    out = np.zeros(len(starts), dtype=np.uint64)
+    done = 0
+    while done < len(starts):
+        begin = int(starts[done])
+        end = int(np.searchsorted(starts, begin + HASHED_BYTES))
+        hashes = _Hasher(raw[begin : int(starts[end - 1]) + length]).of(length)
+        out[done:end] = hashes[starts[done:end] - begin]
+        done = end
+    return out
+
+
+def crowded_grams(grams: np.ndarray, slices: np.ndarray, limit: int) -> np.ndarray:
+    """Grams with about ``limit`` suffixes or more; a slice that has n of them sent 1 + log2(n) rows."""
+    if not len(grams):
+        return grams
+    opens = np.ones(len(grams), dtype=bool)
+    opens[1:] = (grams[1:] != grams[:-1]) | (slices[1:] != slices[:-1])
+    begins = np.flatnonzero(opens)
+    own, sent = grams[begins], np.diff(begins, append=len(grams))
+    heads = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+    return own[heads][np.add.reduceat(1 << (sent - 1), heads) >= limit]
+
+
+def string_spans(found: np.ndarray, length: int) -> tuple[np.ndarray, list[bytes]]:
+    """Join strings (run, document, start) at successive places to spans, packed for each run."""
+    found = found[np.lexsort(found.T[::-1])]
+    opens = np.ones(len(found), dtype=bool)
+    opens[1:] = (found[1:, :2] != found[:-1, :2]).any(axis=1) | (found[1:, 2] > found[:-1, 2] + 1)
+    begins = np.flatnonzero(opens)
+    last = np.append(begins, len(found))[1:] - 1
+    spans = np.column_stack([found[begins, 1:], found[last, 2] + length]).astype(np.int32)
+    names, starts = np.unique(found[begins, 0], return_index=True)
+    return names, [s.tobytes() for s in np.split(spans, starts[1:])][: len(names)]
+
+
 def repeated_strings(rows: np.ndarray, prefixes: np.ndarray, doc: np.ndarray, first: np.ndarray,
                      length: int) -> tuple[np.ndarray, np.ndarray]:
     """Strings that also start earlier, for sorted suffix rows.
@@ -250,12 +304,7 @@ def repeated_strings(rows: np.ndarray, prefixes: np.ndarray, doc: np.ndarray, fi
         of = np.repeat(np.arange(len(part)), strings)
         shift = np.arange(len(of)) - np.repeat(np.cumsum(strings) - strings, strings)
         value = hashes[of * (width - 2) + shift]
-        ranks = (first[part][of] + shift, doc[part][of], value, group[part][of])
-        by = np.lexsort(ranks)
-        opens = np.ones(len(by), dtype=bool)
-        opens[1:] = (ranks[2][by][1:] != ranks[2][by][:-1]) | (ranks[3][by][1:] != ranks[3][by][:-1])
-        origin = by[np.flatnonzero(opens)[np.cumsum(opens) - 1]]
-        later_ones = by[(ranks[0][by] != ranks[0][origin]) | (ranks[1][by] != ranks[1][origin])]
+        later_ones = later_than_equals(first[part][of] + shift, doc[part][of], value, group[part][of])
         found_rows.append(part[of[later_ones]])
         found_offsets.append(shift[later_ones])
     return np.concatenate(found_rows), np.concatenate(found_offsets)
@@ -285,7 +334,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     if not GRAM < length <= 128:
         raise ValueError(f"length must be from {GRAM + 1} to 128 bytes")
     spark = docs.sparkSession
-    tasks = partitions(spark)
+    tasks, crowded_from = partitions(spark), CROWDED
     width = 2 * length - GRAM + 2
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -306,8 +355,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         for batch in batches:
             for i in range(batch.num_rows):
                 found = np.unique(find_anchors(*texts_of(batch, i), length).prints, return_counts=True)
-                # A gram that one slice has twice is sent twice.
-                own = np.repeat(found[0], np.minimum(found[1], 2)).view(np.int64)
+                # A gram that one slice has n times is sent 1 + log2(n) times.
+                own = np.repeat(found[0], np.frexp(found[1].astype(np.float64))[1]).view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(own), pa.repeat(batch.column("slice")[i], len(own))],
                                                  names=["print", "slice"])
 
@@ -322,58 +371,92 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         twice[1:] = grams[1:] == grams[:-1]
         twice[:-1] |= twice[1:]
         grams, slices = grams[twice], slices[twice]
+        crowded = crowded_grams(grams, slices, crowded_from)
         order = np.argsort(slices, kind="stable")
         names, starts = np.unique(slices[order], return_index=True)
         for name, own in zip(names.tolist(), np.split(grams[order], starts[1:])):
-            yield pa.RecordBatch.from_arrays([pa.array([name], pa.int64()), pa.array([np.unique(own).tobytes()], pa.binary())],
-                                             names=["slice", "prints"])
+            own = np.unique(own)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name], pa.int64()), *(pa.array([g.tobytes()], pa.binary()) for g in (own, own[np.isin(own, crowded)]))],
+                names=["slice", "prints", "crowded"])
+
+    def single_strings(raw: np.ndarray, offsets: np.ndarray, ranks: np.ndarray, anchors: Anchors,
+                       name: int) -> Iterator[dict[str, int | bytes]]:
+        """Strings of crowded grams for their groups, and the spans of those that start earlier in this slice."""
+        count = anchors.last - anchors.first + 1
+        start = np.repeat(anchors.first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        gram, value = np.repeat(anchors.prints, count), string_hashes(raw, start, length)
+        doc = np.searchsorted(offsets, start, side="right") - 1
+        start, rank = start - offsets[doc], ranks[doc]
+        later = later_than_equals(start, rank, value, gram)
+        for spans in string_spans(np.column_stack([np.zeros_like(later), doc[later], start[later]]), length)[1]:
+            yield {"task": tasks + (1 << STRING_GROUPS_BITS) + name % (1 << STRING_GROUPS_BITS), "spans": spans}
+        leads = np.ones(len(start), dtype=bool)
+        leads[later] = False
+        leads = np.flatnonzero(leads)
+        group = (value[leads] >> np.uint64(64 - STRING_GROUPS_BITS)).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        for own in np.split(leads[order], np.flatnonzero(np.diff(group[order])) + 1):
+            yield {"task": tasks + int(value[own[0]] >> np.uint64(64 - STRING_GROUPS_BITS)), "shared": _pack(gram[own]), "rest": _pack(value[own]),
+                   "doc": _pack(doc[own].astype(np.int32)), "rank": _pack(rank[own]), "first": _pack(start[own].astype(np.int32))}
 
     def runs(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        columns: dict[str, list] = {"task": [], "slice": [], "shared": [], "rest": [], "doc": [], "rank": [], "first": []}
+        columns: dict[str, list] = {name: [] for name in _RUNS}
+
+        def send(**values: int | bytes) -> None:
+            for name, column in columns.items():
+                column.append(values.get(name))
+
         if texts.num_rows and answers.num_rows:
             raw, offsets = texts_of(texts)
             ids = texts["doc_ids"][0].as_py()
             ranks = np.array([_LAST if i is None else i for i in ids], dtype=np.int64)
-            wanted = np.unique(np.frombuffer(b"".join(answers["prints"].to_pylist()), dtype=np.uint64))
+            name = texts["slice"][0].as_py()
+            wanted, crowded = (np.unique(np.frombuffer(b"".join(answers[c].to_pylist()), dtype=np.uint64)) for c in ("prints", "crowded"))
             anchors = find_anchors(raw, offsets, length)
             kept = np.flatnonzero(np.isin(anchors.prints, wanted))
             anchors = Anchors(*(column[kept] for column in anchors))
+            many = np.isin(anchors.prints, crowded)
+            for own in np.split(np.flatnonzero(many), np.arange(_CROWDED_ANCHORS, many.sum(), _CROWDED_ANCHORS)):
+                if len(own):
+                    for values in single_strings(raw, offsets, ranks, Anchors(*(column[own] for column in anchors)), name):
+                        send(slice=name, **values)
+            anchors = Anchors(*(column[~many] for column in anchors))
             doc = np.searchsorted(offsets, anchors.place, side="right") - 1
             task = (anchors.prints % np.uint64(tasks)).astype(np.int64)
             by_task = np.argsort(task, kind="stable")
-            for own in np.split(by_task, np.flatnonzero(np.diff(task[by_task])) + 1):
+            for own in np.split(by_task, np.flatnonzero(np.diff(task[by_task])) + 1) if len(by_task) else ():
                 rows = suffix_rows(raw, Anchors(*(column[own] for column in anchors)), length)
                 keys = rows.view(f"V{width}").ravel().tolist()
                 order = np.array(sorted(range(len(keys)), key=keys.__getitem__), dtype=np.int64)
                 shared, rest = front_code(rows[order])
                 own = own[order]
-                for name, value in (("task", int(task[own[0]])), ("slice", texts["slice"][0].as_py()), ("shared", _pack(shared)),
-                                    ("rest", _pack(rest)), ("doc", _pack(doc[own].astype(np.int32))), ("rank", _pack(ranks[doc[own]])),
-                                    ("first", _pack((anchors.first[own] - offsets[doc[own]]).astype(np.int32)))):
-                    columns[name].append(value)
-        return pa.table({"task": pa.array(columns["task"], pa.int32()), "slice": pa.array(columns["slice"], pa.int64()),
-                         **{c: pa.array(columns[c], pa.binary()) for c in ("shared", "rest", "doc", "rank", "first")}})
+                send(task=int(task[own[0]]), slice=name, shared=_pack(shared), rest=_pack(rest), doc=_pack(doc[own].astype(np.int32)),
+                     rank=_pack(ranks[doc[own]]), first=_pack((anchors.first[own] - offsets[doc[own]]).astype(np.int32)))
+        return pa.table({name: pa.array(columns[name], kind) for name, kind in _RUNS.items()})
 
     def merged(table: pa.Table) -> pa.Table:
         def column(name: str, dtype: type) -> list[np.ndarray]:
             return [_unpack(data, dtype) for data in table[name].to_pylist()]
 
+        def spans_of(found: np.ndarray) -> pa.Table:
+            names, spans = string_spans(found, length)
+            return pa.table({"slice": table["slice"].take(pa.array(names, pa.int64())), "spans": pa.array(spans, pa.binary())})
+
+        if table["spans"].null_count == 0:
+            return table.select(["slice", "spans"])
+        if table["task"][0].as_py() >= tasks:
+            docs_of = column("doc", np.int32)
+            run = np.repeat(np.arange(len(docs_of)), [len(d) for d in docs_of])
+            first = np.concatenate(column("first", np.int32))
+            later = later_than_equals(first, *(np.concatenate(column(c, t)) for c, t in (("rank", np.int64), ("rest", np.uint64), ("shared", np.uint64))))
+            return spans_of(np.column_stack([run[later], np.concatenate(docs_of)[later], first[later]]))
         shared = column("shared", np.uint8)
         order, prefixes, rows = merge_runs(list(zip(shared, column("rest", np.uint8))), width)
         run = np.repeat(np.arange(len(shared)), [len(s) for s in shared])[order]
         doc, rank, first = (np.concatenate(column(c, t))[order] for c, t in (("doc", np.int32), ("rank", np.int64), ("first", np.int32)))
         row, offset = repeated_strings(rows[order], prefixes, rank, first, length)
-        found = np.column_stack([run[row], doc[row], first[row] + offset])
-        found = found[np.lexsort(found.T[::-1])]
-        # Strings at successive places make one span.
-        opens = np.ones(len(found), dtype=bool)
-        opens[1:] = (found[1:, :2] != found[:-1, :2]).any(axis=1) | (found[1:, 2] > found[:-1, 2] + 1)
-        begins = np.flatnonzero(opens)
-        spans = np.column_stack([found[begins, 1:], found[np.append(begins[1:], len(found)) - 1, 2] + length]).astype(np.int32)
-        of = found[begins, 0]
-        names, starts = np.unique(of, return_index=True)
-        return pa.table({"slice": table["slice"].take(pa.array(names)),
-                         "spans": pa.array([s.tobytes() for s in np.split(spans, starts[1:])][: len(names)], pa.binary())})
+        return spans_of(np.column_stack([run[row], doc[row], first[row] + offset]))
 
     def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
         if not texts.num_rows:
@@ -401,15 +484,16 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
         packed, "slice bigint, doc_ids array<bigint>, row_keys array<bigint>, text_keys array<bigint>, sizes array<bigint>, texts binary"), "repeats",
         compression="uncompressed")
     answers = (slices.select("slice", "sizes", "texts").mapInArrow(prints, "print bigint, slice bigint")
-               .repartition(tasks, "print").mapInArrow(repeated, "slice bigint, prints binary"))
+               .repartition(tasks, "print").mapInArrow(repeated, "slice bigint, prints binary, crowded binary"))
     by_slice = slices.groupBy("slice")
     spans = (by_slice.cogroup(answers.groupBy("slice"))
-             .applyInArrow(runs, "task int, slice bigint, shared binary, rest binary, doc binary, rank binary, first binary")
+             .applyInArrow(runs, "task int, slice bigint, shared binary, rest binary, doc binary, rank binary, first binary, spans binary")
              .groupBy("task").applyInArrow(merged, "slice bigint, spans binary"))
     return by_slice.cogroup(stored(spans, "repeats").groupBy("slice")).applyInArrow(
         cut, "doc_id bigint, row_key bigint, text_key bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
 
 
+_RUNS = {"task": pa.int32(), "slice": pa.int64(), **dict.fromkeys(("shared", "rest", "doc", "rank", "first", "spans"), pa.binary())}
 _CUT = {**dict.fromkeys(("doc_id", "row_key", "text_key", "n_bytes", "n_removed", "n_spans"), pa.int64()), "kept": pa.binary()}
 
 

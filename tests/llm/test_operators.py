@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from postflow.llm import repeats
 from postflow.llm.decontaminate import find_benchmark_items
 from postflow.llm.fingerprints import edit_sensitivity, fingerprint_documents
 from postflow.llm.jaccard import distinct_shingles, link_similar, one_of_each_class
@@ -120,7 +121,19 @@ def test_repeats_equal_looking_at_every_string(docs, texts):
     assert emptied and left.count() == len(texts) - emptied
 
 
-def test_a_line_that_very_many_documents_share(spark):
+def test_strings_of_crowded_grams_equal_looking_at_every_string(docs, texts, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED", 4)
+    assert found_repeats(docs, 100) == plain_repeats(texts, 100)
+
+
+def test_a_line_that_very_many_documents_share(spark, monkeypatch):
+    whole = repeats.repeated_strings
+
+    def bounded(rows, prefixes, *more):
+        assert np.bincount(np.cumsum(prefixes < repeats.GRAM)).max() <= 20_000, "one task has all suffixes of a gram"
+        return whole(rows, prefixes, *more)
+
+    monkeypatch.setattr(repeats, "repeated_strings", bounded)
     # Made-up documents: one line of 90 bytes, each time amid other text.
     line = "This line stands in every one of the documents, whatever else they may have to say to you."
     texts = [(i, f"{i * 7919 % 100_003:06d}{i % 20_011:06d}{line} End") for i in range(30_000)]
