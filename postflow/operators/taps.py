@@ -1,4 +1,4 @@
-"""Labelled taps that print a bounded number of rows, and delimited text files."""
+"""Labelled taps that print a bounded number of rows or all of them, and delimited text files."""
 
 from __future__ import annotations
 
@@ -28,6 +28,19 @@ def delimited_lines(df: DataFrame) -> DataFrame:
                        for f in df.schema])
 
 
+def print_all(df: DataFrame, name: str, rows_at_a_time: int = 10_000) -> None:
+    """Print every row, whole and on a line of its own, under a label.
+
+    However many rows there are, only about ``rows_at_a_time`` of them are on the driver at once.
+    ``df`` is read twice, so it should be a stored table. Nothing is printed if it is empty.
+    """
+    n = df.count()
+    if n:
+        print(f"--- {name} ({n} rows)")
+        for row in delimited_lines(df).repartition(-(-n // rows_at_a_time)).toLocalIterator():
+            print(*row, sep="\t")
+
+
 def records_per_file(df: DataFrame, file_bytes: int) -> int:
     """Rows that fill about ``file_bytes`` of delimited text, from the average line length."""
     widths = sum(F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns)

@@ -23,7 +23,12 @@ def _commits(root: str) -> str:
 def write_epoch(df: DataFrame, root: str, epoch: int, fmt: str = "parquet", **options) -> None:
     """Replace the output of micro-batch ``epoch`` under ``root``, then commit it."""
     df.write.mode("overwrite").format(fmt).options(**options).save(epoch_path(root, epoch))
-    df.sparkSession.range(1).coalesce(1).write.mode("overwrite").parquet(epoch_path(_commits(root), epoch))
+    commit_epoch(df.sparkSession, root, epoch)
+
+
+def commit_epoch(spark: SparkSession, root: str, epoch: int) -> None:
+    """Record that the output of micro-batch ``epoch`` is whole."""
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(epoch_path(_commits(root), epoch))
 
 
 def committed_epochs(spark: SparkSession, root: str) -> list[int]:

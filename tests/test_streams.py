@@ -9,6 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from postflow.operators.taps import delimited_lines
 from postflow.plans import posts, reach, search, tags, wordlog, words
 from postflow.streaming import posts as stream_posts
 from postflow.streaming import profiles, requests, wordlog as stream_wordlog, words as stream_words
@@ -40,6 +41,17 @@ def test_stream_equals_table(spark, job, sql, tmp_path):
     assert_same_rows(job(spark, base, root=str(tmp_path / "run")), sql, base)
 
 
+def test_keyword_feed_prints_every_match_without_collecting_them(spark, tmp_path, capsys, monkeypatch):
+    def refused(*_, **__):
+        raise AssertionError("all matches at once on the driver")
+
+    monkeypatch.setattr(type(spark.range(1)), "show", refused)
+    found = stream_posts.stream_keyword_feed(spark, data_dir("sf0.001"), root=str(tmp_path / "run"))
+    lines = [line for line in capsys.readouterr().out.splitlines() if "\t" in line]
+    want = ["\t".join(map(str, row)) for row in delimited_lines(found).collect()]
+    assert want and sorted(lines) == sorted(want)
+
+
 def _drop_last_commit(root: str) -> None:
     """Simulate a crash after the sink wrote its output but before the batch was committed."""
     commits = sorted(glob.glob(os.path.join(root, "checkpoint", "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
