@@ -307,6 +307,21 @@ def test_group_aggregate_splits_only_hot_groups(spark):
     assert out["hot"] == (500, 8)
 
 
+def test_group_aggregate_bounds_the_frames_of_the_largest_url(spark, monkeypatch):
+    from postflow.plans import reach
+    from tests.helpers import assert_same_rows, data_dir
+
+    whole, limit = reach._distinct_members, 50
+
+    def bounded(pdf):
+        assert len(pdf) <= 2 * limit, "too many rows in one frame"
+        return whole(pdf)
+
+    monkeypatch.setattr(reach, "_distinct_members", bounded)
+    base = data_dir("sf0.001")
+    assert_same_rows(reach.user_group_aggregate(spark, base, rows_per_shard=limit), reach.USER_GROUP_AGGREGATE_SQL, base)
+
+
 def test_stream_parameters_are_checked_up_front(spark):
     from postflow.streaming.words import stream_rolling_count, stream_trending_words
 
