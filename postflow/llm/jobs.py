@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from postflow.llm.samples import held_out
 from postflow.llm.storage import tokenizer_path
 from postflow.llm.token_files import read_token_files, write_token_files
 from postflow.llm.toxicity import score_toxicity, train_toxicity
+from postflow.llm.warc import CorruptArchive, mark_revisits, normalise_archives, read_index, read_records, write_archives
 from postflow.session import new_state_dir
 from postflow.sources.tables import read_table
 
@@ -88,3 +91,20 @@ def token_file_contents(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_state_dir(spark, "token-files")
     write_token_files(read_table(spark, base_dir, "documents"), path, tokenizer_path(), end_id=2)
     return read_token_files(spark, path)
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, make each record readable on its own and report what they hold.
+
+    Pages with equal contents are stored once, with the greatest ``page_id``.
+    """
+    name, path = "urn:x-page:", new_state_dir(spark, "archives")
+    captures = mark_revisits(read_table(spark, base_dir, "pages").select(
+        F.concat(F.lit(name), F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"),
+        F.col("url").alias("target_uri"), F.col("html").alias("payload"), F.col("page_id").alias("rank")))
+    archives = write_archives(captures, f"{path}/whole", datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))
+    if damaged := normalise_archives(archives, f"{path}/records").where("error is not null").head(1):
+        raise CorruptArchive(f"{damaged[0]['archive']}: {damaged[0]['error']}")
+    page_id = lambda record: F.expr(f"try_cast(substring({record}, {len(name) + 1}) as bigint)")
+    return read_records(read_index(spark, f"{path}/records")).select(
+        page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_id("refers_to").alias("refers_to"))
