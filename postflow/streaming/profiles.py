@@ -1,87 +1,13 @@
-"""Streaming one-to-one join of two profile feeds with a pending timeout.
-
-Rows of both feeds are keyed by user id (null ids form one key). Because the feeds arrive as
-separate streams, a key's rows are buffered in operator state until the watermark passes them
-and are then processed in event-time order (the left feed first on equal times):
-
-* an idle key's row opens a pending group at its time;
-* a row of the other feed at most ``timeout`` after the opening completes the group, which is
-  emitted, and the key becomes idle;
-* a row of the same feed while pending is ignored;
-* a row more than ``timeout`` after the opening expires the group (its row is dropped) and
-  opens a new group.
-
-A pending group whose timeout the watermark has passed is dropped from state, since every
-later row would expire it anyway; event-time timeouts wake such keys without new input.
-"""
+"""Streaming one-to-one join of the two profile feeds with a pending timeout."""
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from postflow.sources.streams import closing_times, table_stream, watermark_with_end
-from postflow.sources.tables import read_table
-from postflow.streaming.runner import StreamRun, run_available
-from postflow.streaming.sinks import read_epochs, write_epoch
-
-PAIR_SCHEMA = "user_id long, gender string, age int, opened_us long, completed_us long"
-STATE_SCHEMA = "pending string, buffered string"
-
-
-def _sort_key(r):
-    return (r[0], r[1], r[2] is not None, r[2] if r[2] is not None else "")
-
-
-def make_matcher(timeout_us: int):
-    """The per-key state function for ``applyInPandasWithState``."""
-
-    def match(key, pdfs, state):
-        pending, buffered = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else (None, [])
-        for pdf in pdfs:
-            for ts, side, value in zip(pdf["ts_us"], pdf["side"], pdf["value"]):
-                buffered.append([int(ts), int(side), None if pd.isna(value) else str(value)])
-        wm = state.getCurrentWatermarkMs() * 1000
-        buffered.sort(key=_sort_key)
-        ready = [r for r in buffered if r[0] <= wm]
-        rest = [r for r in buffered if r[0] > wm]
-        out = []
-        for ts, side, value in ready:
-            if pending is None or ts > pending[0] + timeout_us:
-                pending = [ts, side, value]
-            elif side != pending[1]:
-                g, a = (pending[2], value) if pending[1] == 0 else (value, pending[2])
-                out.append((key[0], g, None if a is None else int(a), pending[0], ts))
-                pending = None
-        if pending is not None and pending[0] + timeout_us < wm:
-            pending = None
-        if pending is None and not rest:
-            state.remove()
-        else:
-            state.update((json.dumps(pending), json.dumps(rest)))
-            wake = [r[0] for r in rest] + ([pending[0] + timeout_us + 1] if pending is not None else [])
-            state.setTimeoutTimestamp(max(min(wake), wm) // 1000 + 1)
-        frame = pd.DataFrame(out, columns=["user_id", "gender", "age", "opened_us", "completed_us"])
-        yield frame.astype({"user_id": "Int64", "age": "Int64", "opened_us": "int64", "completed_us": "int64"})
-
-    return match
-
-
-def tagged(stream: DataFrame, key: str, value: str, side: int) -> DataFrame:
-    return stream.select(F.col(key).alias("user_id"), F.col(value).cast("string").alias("value"),
-                         F.lit(side).alias("side"), "ts")
-
 
-def one_to_one_stream(left: DataFrame, right: DataFrame, timeout_seconds: int) -> DataFrame:
-    """Completed pairs from two watermarked streams of (user_id, value, side, ts)."""
-    rows = left.unionByName(right).withColumn("ts_us", F.unix_micros("ts"))
-    return (rows.select("user_id", "ts", "ts_us", "side", "value").groupBy("user_id")
-            .applyInPandasWithState(make_matcher(timeout_seconds * 1_000_000), PAIR_SCHEMA, STATE_SCHEMA,
-                                    "append", GroupStateTimeout.EventTimeTimeout))
+from postflow.sources.streams import table_stream
+from postflow.streaming.joins import event_stream, run_one_to_one
+from postflow.streaming.runner import StreamRun
 
 
 def stream_single_join(spark: SparkSession, base_dir: str, root: str | None = None, timeout_seconds: int = 30,
@@ -91,12 +17,7 @@ def stream_single_join(spark: SparkSession, base_dir: str, root: str | None = No
     The watermark waits ``lateness_seconds``, which covers how far one feed can run ahead of the other.
     """
     run = StreamRun(spark, "stream_single_join", root)
-    feeds = [("gender_feed", "gender"), ("age_feed", "age")]
-    times = [read_table(spark, base_dir, table).select("ts") for table, _ in feeds]
-    closing = closing_times(times[0].unionByName(times[1]), "ts", lateness_seconds + timeout_seconds + 1, run.sub("closing"))
-    streams = [watermark_with_end(tagged(table_stream(spark, base_dir, table), "user_id", value, side), "ts",
-                                  f"{lateness_seconds} seconds", closing) for side, (table, value) in enumerate(feeds)]
-    pairs = one_to_one_stream(streams[0], streams[1], timeout_seconds)
-    writer = pairs.writeStream.outputMode("append").foreachBatch(lambda df, epoch: write_epoch(df, run.out, epoch))
-    run_available(writer, "stream_single_join", run.checkpoint, spark)
-    return read_epochs(spark, run.out, PAIR_SCHEMA).select("gender", F.col("age").cast("int"))
+    streams = [event_stream(table_stream(spark, base_dir, table), "user_id", "ts", F.col(value), lateness_seconds)
+               for table, value in (("gender_feed", "gender"), ("age_feed", "age"))]
+    pairs = run_one_to_one(run, "stream_single_join", streams, timeout_seconds)
+    return pairs.select(F.col("vals")[0].alias("gender"), F.col("vals")[1].cast("int").alias("age"))

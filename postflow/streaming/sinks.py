@@ -1,23 +1,31 @@
 """Idempotent sinks and versioned state for ``foreachBatch``.
 
-``foreachBatch`` runs at least once per micro-batch. Every write here targets a folder named
-after the micro-batch id (``epoch=<id>``) and replaces it; a commit record is written after it,
-beside the folder. Readers see committed micro-batches only, so a write that broke off half-way
-is neither read nor taken for a finished one, and running a micro-batch again adds nothing twice.
+``foreachBatch`` runs at least once per micro-batch, one micro-batch after the other. Every write here
+targets a folder named after the micro-batch id (``epoch=<id>``) and replaces it; a marker file is added
+last. Micro-batches up to the newest marked one are committed. Readers see those only, so a write that
+broke off half-way is neither read nor taken for a finished one, and running a micro-batch again adds
+nothing twice. The newest one is found by the names of the folders, without opening a file.
+
+Of a versioned state only the newest versions are needed. ``Versions`` removes the older ones that it wrote
+itself, so the number of files does not grow with the number of micro-batches.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
+_MARKER = "_COMMITTED"
+
+
 def epoch_path(root: str, epoch: int) -> str:
     return f"{root.rstrip('/')}/epoch={epoch}"
 
 
-def _commits(root: str) -> str:
-    return f"{root.rstrip('/')}-commits"
+def _folder(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path in its terms."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
 
 
 def write_epoch(df: DataFrame, root: str, epoch: int, fmt: str = "parquet", **options) -> None:
@@ -27,25 +35,26 @@ def write_epoch(df: DataFrame, root: str, epoch: int, fmt: str = "parquet", **op
 
 
 def commit_epoch(spark: SparkSession, root: str, epoch: int) -> None:
-    """Record that the output of micro-batch ``epoch`` is whole."""
-    spark.range(1).coalesce(1).write.mode("overwrite").parquet(epoch_path(_commits(root), epoch))
+    """Record that the output of micro-batch ``epoch`` and of all before it is whole."""
+    files, at = _folder(spark, f"{epoch_path(root, epoch)}/{_MARKER}")
+    files.create(at, True).close()
 
 
 def committed_epochs(spark: SparkSession, root: str) -> list[int]:
-    """The micro-batches committed under ``root``, in order."""
-    try:
-        commits = spark.read.schema("id bigint, epoch bigint").parquet(_commits(root))
-    except AnalysisException:
+    """The micro-batches whose output under ``root`` is committed, in order."""
+    files, at = _folder(spark, root)
+    if not files.exists(at):
         return []
-    return sorted(row["epoch"] for row in commits.select("epoch").distinct().collect())  # one per micro-batch
+    names = [status.getPath().getName() for status in files.listStatus(at)]
+    epochs = sorted(int(name.removeprefix("epoch=")) for name in names if name.startswith("epoch="))
+    while epochs and not files.exists(_folder(spark, f"{epoch_path(root, epochs[-1])}/{_MARKER}")[1]):
+        epochs.pop()
+    return epochs
 
 
 def epoch_exists(spark: SparkSession, root: str, epoch: int) -> bool:
     """True when micro-batch ``epoch`` has been written whole."""
-    try:
-        return not spark.read.schema("id bigint").parquet(epoch_path(_commits(root), epoch)).isEmpty()
-    except AnalysisException:
-        return False
+    return epoch <= max(committed_epochs(spark, root), default=-1)
 
 
 def read_epochs(spark: SparkSession, root: str, schema: str, fmt: str = "parquet", **options) -> DataFrame:
@@ -66,6 +75,34 @@ def latest_version(spark: SparkSession, root: str, schema: str, before: int | No
     return spark.read.schema(schema).parquet(epoch_path(root, epochs[-1]))
 
 
+class Versions:
+    """Snapshots of a state, of which this run keeps the newest ``keep``.
+
+    Two are the least: a micro-batch that runs again starts from the version before its own. More give readers
+    of an older version time to finish.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keep: int = 4):
+        if keep < 2:
+            raise ValueError("at least two versions must be kept")
+        self.spark, self.root, self.schema, self.keep = spark, root, schema, keep
+        self._own: list[int] = []
+
+    def before(self, epoch: int) -> DataFrame:
+        """The state that micro-batch ``epoch`` starts from."""
+        return latest_version(self.spark, self.root, self.schema, before=epoch)
+
+    def latest(self) -> DataFrame:
+        return latest_version(self.spark, self.root, self.schema)
+
+    def write(self, state: DataFrame, epoch: int) -> None:
+        write_epoch(state, self.root, epoch)
+        self._own.append(epoch)
+        while len(self._own) > self.keep:
+            files, at = _folder(self.spark, epoch_path(self.root, self._own.pop(0)))
+            files.delete(at, True)
+
+
 def drain(df: DataFrame) -> None:
     """Compute a micro-batch without keeping its rows.
 

@@ -1,7 +1,7 @@
 """Streaming word jobs over the sentence feeds.
 
 Totals count every word however late it comes. Windowed jobs close a window once the watermark
-passes it, which waits ``LATENESS`` for late rows. Redelivered sentences are removed by their id.
+passes it, which waits ``LATENESS`` for late rows, also for rows that come in a later run. Redelivered sentences are removed by their id.
 """
 
 from __future__ import annotations
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import split_tokens, utc_micros
 from postflow.operators.counting import floor_div
-from postflow.operators.ranking import check_rank_size, top_n_per_group
 from postflow.operators.windows import slots_per_window
-from postflow.sources.streams import closing_times, table_stream, watermark_with_end
-from postflow.sources.tables import read_table
+from postflow.sources.streams import table_stream
+from postflow.streaming.rankings import publish_rankings
 from postflow.streaming.runner import StreamRun, run_available
 from postflow.streaming.sinks import read_epochs, write_epoch
+from postflow.streaming.state import open_windows
 
 LATENESS = 3600  # seconds
 WEEK_START = "2026-05-04 00:00:00"
@@ -54,42 +54,28 @@ def current_totals(spark: SparkSession, out: str) -> DataFrame:
     return log.groupBy("word").agg(F.max_by("count", "epoch").alias("count"))
 
 
-def window_ranking(counts: DataFrame, n: int) -> DataFrame:
-    """window_end, rank, word, count for closed windows of one micro-batch."""
-    flat = counts.select(F.col("window.end").alias("window_end"), "word", "count")
-    return top_n_per_group(flat, ["window_end"], key="word", count="count", n=n) \
-        .select("window_end", "rank", "word", "count")
-
-
-def windowed_counts(sentences: DataFrame, window_seconds: int, slide_seconds: int, lateness: int = LATENESS,
-                    closing: DataFrame | None = None) -> DataFrame:
+def windowed_counts(sentences: DataFrame, window_seconds: int, slide_seconds: int, lateness: int = LATENESS) -> DataFrame:
     """window, word, count of a sentence stream, each closed window once (append mode)."""
-    rows = watermark_with_end(sentences.select("sentence_id", "emitted_at", "sentence"), "emitted_at", f"{lateness} seconds", closing)
+    rows = sentences.select("sentence_id", "emitted_at", "sentence").withWatermark("emitted_at", f"{lateness} seconds")
     return (_words(rows.dropDuplicatesWithinWatermark(["sentence_id"]))
             .groupBy(F.window("emitted_at", f"{window_seconds} seconds", f"{slide_seconds} seconds"), "word")
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def stream_trending_words(spark: SparkSession, base_dir: str, root: str | None = None,
-                          window_seconds: int = 9, slide_seconds: int = 3, n: int = 5) -> DataFrame:
-    """window_end, rank, word, count: each closed window's top ``n``, published once.
+def stream_trending_words(spark: SparkSession, base_dir: str, root: str | None = None, window_seconds: int = 9,
+                          slide_seconds: int = 3, n: int = 5, emit_seconds: int | None = None) -> DataFrame:
+    """window_end, rank, word, count: the top ``n`` of every window.
 
-    The windowed count runs in append mode, so a window is emitted exactly once, when the
-    watermark passes its end; each micro-batch ranks the windows it closed.
+    A window is published once, when the watermark passes its end. Those still open are ranked as far as
+    they have come, see ``publish_rankings``.
     """
-    check_rank_size(n)
     slots_per_window(window_seconds, slide_seconds)
     run = StreamRun(spark, "stream_trending_words", root)
-    closing = closing_times(read_table(spark, base_dir, "sentences"), "emitted_at", LATENESS + window_seconds, run.sub("closing"))
-    counts = windowed_counts(table_stream(spark, base_dir, "sentences"), window_seconds, slide_seconds, closing=closing)
-    writer = (counts.writeStream.outputMode("append")
-              .foreachBatch(lambda df, epoch: write_epoch(window_ranking(df, n), run.out, epoch)))
-    run_available(writer, "stream_trending_words", run.checkpoint, spark)
-    return read_epochs(spark, run.out, "window_end timestamp, rank int, word string, count long").drop("epoch")
+    counts = windowed_counts(table_stream(spark, base_dir, "sentences"), window_seconds, slide_seconds)
+    return publish_rankings(run, "stream_trending_words", counts, "word", n, emit_seconds)
 
 
-def rolling_counts(sentences: DataFrame, window_seconds: int, slide_seconds: int, lateness: int = LATENESS,
-                   closing: DataFrame | None = None) -> DataFrame:
+def rolling_counts(sentences: DataFrame, window_seconds: int, slide_seconds: int, lateness: int = LATENESS) -> DataFrame:
     """window, word, count of a sentence stream, and one count of 0 after a word has left.
 
     Each occurrence also enters as a weight-0 copy one slide later, so the first window after a
@@ -99,8 +85,7 @@ def rolling_counts(sentences: DataFrame, window_seconds: int, slide_seconds: int
     copies = F.explode(F.array(F.struct(F.col("emitted_at").alias("ts"), F.lit(1).alias("weight")),
                                F.struct(shifted.alias("ts"), F.lit(0).alias("weight"))))
     rows = sentences.select("sentence_id", "sentence", copies.alias("c")).select("sentence_id", "sentence", "c.ts", "c.weight")
-    rows = (watermark_with_end(rows, "ts", f"{lateness + slide_seconds} seconds", closing)
-            .dropDuplicatesWithinWatermark(["sentence_id", "weight"]))
+    rows = rows.withWatermark("ts", f"{lateness + slide_seconds} seconds").dropDuplicatesWithinWatermark(["sentence_id", "weight"])
     return (rows.select("ts", "weight", F.explode(split_tokens("sentence", "drop_empty")).alias("word"))
             .groupBy(F.window("ts", f"{window_seconds} seconds", f"{slide_seconds} seconds"), "word")
             .agg(F.sum("weight").cast("bigint").alias("count")))
@@ -108,20 +93,17 @@ def rolling_counts(sentences: DataFrame, window_seconds: int, slide_seconds: int
 
 def stream_rolling_count(spark: SparkSession, base_dir: str, root: str | None = None,
                          window_seconds: int = 300, slide_seconds: int = 60, start: str = WEEK_START) -> DataFrame:
-    """window_end, word, count, span_seconds emitted once per closed window, plus zero rows."""
+    """window_end, word, count, span_seconds of every window, plus a zero row after a word has left.
+
+    A window is written once, when the watermark passes its end. Those still open are added as far as they
+    have come, from the state of the stream.
+    """
     slots_per_window(window_seconds, slide_seconds)
     run = StreamRun(spark, "stream_rolling_count", root)
-    closing = closing_times(read_table(spark, base_dir, "sentences"), "emitted_at",
-                            LATENESS + window_seconds + 2 * slide_seconds, run.sub("closing"))
-    counts = rolling_counts(table_stream(spark, base_dir, "sentences"), window_seconds, slide_seconds, closing=closing)
-    origin = utc_micros(start)
-
-    def publish(df: DataFrame, epoch: int) -> None:
-        since = floor_div(F.unix_micros("window.end") - origin, 1_000_000)
-        out = df.select(F.col("window.end").alias("window_end"), "word", "count",
-                        F.least(F.lit(window_seconds).cast("bigint"), since).alias("span_seconds"))
-        write_epoch(out, run.out, epoch)
-
-    run_available(counts.writeStream.outputMode("append").foreachBatch(publish),
-                  "stream_rolling_count", run.checkpoint, spark)
-    return read_epochs(spark, run.out, "window_end timestamp, word string, count long, span_seconds long").drop("epoch")
+    counts = rolling_counts(table_stream(spark, base_dir, "sentences"), window_seconds, slide_seconds)
+    run_available(counts.select(F.col("window.end").alias("window_end"), "word", "count").writeStream.outputMode("append")
+                  .foreachBatch(lambda df, epoch: write_epoch(df, run.out, epoch)), "stream_rolling_count", run.checkpoint, spark)
+    closed = read_epochs(spark, run.out, "window_end timestamp, word string, count long").drop("epoch")
+    since = floor_div(F.unix_micros("window_end") - utc_micros(start), 1_000_000)
+    return closed.unionByName(open_windows(spark, run.checkpoint, "word")).withColumn(
+        "span_seconds", F.least(F.lit(window_seconds).cast("bigint"), since))

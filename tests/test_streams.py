@@ -13,8 +13,9 @@ from postflow.operators.taps import delimited_lines
 from postflow.plans import posts, reach, search, tags, wordlog, words
 from postflow.streaming import posts as stream_posts
 from postflow.streaming import profiles, requests, wordlog as stream_wordlog, words as stream_words
+from postflow.streaming.rankings import boards_of, ranking_schema
 from postflow.streaming.runner import StreamRun
-from postflow.streaming.sinks import epoch_exists, read_epochs, write_epoch
+from postflow.streaming.sinks import Versions, committed_epochs, epoch_exists, read_epochs, write_epoch
 from tests.helpers import TABLES, assert_same_rows, data_dir
 from tests.tables import LOG_SCHEMA, T0, post
 
@@ -29,6 +30,7 @@ STREAMS = [
     (stream_posts.hashtag_archive_stream, stream_posts.HASHTAG_ARCHIVE_STREAM_SQL),
     (stream_posts.hashtag_search_stream, search.HASHTAG_SEARCH_SQL),
     (stream_posts.stream_trending_hashtags, tags.TRENDING_HASHTAGS_SQL),
+    (stream_posts.stream_rising_hashtags, stream_posts.RISING_HASHTAGS_SQL),
     (requests.stream_reach_requests, reach.REACH_SQL),
     (stream_posts.stream_keyword_feed, posts.KEYWORD_FEED_SQL),
     (stream_posts.stream_top_authors, stream_posts.TOP_AUTHORS_SQL),
@@ -115,6 +117,67 @@ def test_a_second_run_reads_what_is_new(spark, job, sql, tmp_path):
     assert_same_rows(job(spark, split, root=root), sql, base)
 
 
+def in_time(spark, base: str, folder, later: bool) -> str:
+    """Add the first or the second half of the tables, as they arrived, to ``folder``.
+
+    Rows up to half an hour (posts up to six hours) older than the newest of the first half follow in the second.
+    """
+    for name, arrival in (("sentences", "sentence_id"), ("tweet_log", "unix_micros(msg_ts)"), ("gender_feed", "unix_micros(ts)"),
+                          ("age_feed", "unix_micros(ts)")):
+        table = spark.read.parquet(os.path.join(base, f"{name}.parquet"))
+        middle = table.selectExpr(f"percentile_approx({arrival}, 0.5)").first()[0]
+        table.where(f"({arrival} > {middle}) = {later}").coalesce(1).write.mode("append").parquet(os.path.join(str(folder), f"{name}.parquet"))
+    if not later:
+        spark.read.parquet(f"{base}/stop_words.parquet").write.parquet(f"{folder}/stop_words.parquet")
+    return str(folder)
+
+
+WINDOWED = [(stream_words.stream_trending_words, words.TRENDING_WORDS_SQL), (stream_words.stream_rolling_count, words.ROLLING_COUNT_SQL),
+            (stream_posts.stream_trending_hashtags, tags.TRENDING_HASHTAGS_SQL), (stream_posts.stream_rising_hashtags, stream_posts.RISING_HASHTAGS_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", WINDOWED, ids=[j.__name__ for j, _ in WINDOWED])
+def test_windows_stay_open_for_late_rows_of_a_second_run(spark, job, sql, tmp_path):
+    base, root = data_dir("sf0.001"), str(tmp_path / "run")
+    half = in_time(spark, base, tmp_path / "tables", later=False)
+    job(spark, half, root=root)
+    in_time(spark, base, half, later=True)
+    assert_same_rows(job(spark, half, root=root), sql, base)
+
+
+def test_rows_ten_minutes_late_count_in_the_next_run(spark, tmp_path):
+    # Sentences made up for the test.
+    schema, folder = "sentence_id bigint, source string, emitted_at timestamp, sentence string", str(tmp_path / "tables")
+    for rows in ([(1, 3600), (2, 7200)], [(3, 7200 - 600), (4, 7201), (1, 3600)]):
+        spark.createDataFrame([(i, "feed_a", T0 + dt.timedelta(seconds=s), "word") for i, s in rows], schema).coalesce(1).write.mode(
+            "append").parquet(f"{folder}/sentences.parquet")
+        found = stream_words.stream_trending_words(spark, folder, root=str(tmp_path / "run"), window_seconds=1, slide_seconds=1)
+    ends = found.select((F.col("window_end").cast("bigint") - int(T0.timestamp())).alias("end"), "count").collect()
+    assert sorted(map(tuple, ends)) == [(3601, 1), (6601, 1), (7201, 1), (7202, 1)]
+
+
+def test_open_windows_are_ranked_at_an_interval(spark, tmp_path):
+    base, run = data_dir("sf0.001"), StreamRun(spark, "test", str(tmp_path / "run"))
+    final = stream_words.stream_trending_words(spark, in_files(spark, base, tmp_path / "tables"), root=run.root, emit_seconds=1)
+    assert_same_rows(final, words.TRENDING_WORDS_SQL, base)
+    board = boards_of(run, ranking_schema("word"))
+    assert board.latest().columns == final.columns and len(committed_epochs(spark, board.root)) in range(1, board.keep + 1)
+    for wrong in ({"emit_seconds": 0}, {"n": 0}):
+        with pytest.raises(ValueError):
+            stream_words.stream_trending_words(spark, base, root=str(tmp_path / "wrong"), **wrong)
+
+
+def test_few_versions_of_a_state_are_kept(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path / "state"), "id long", keep=2)
+    for epoch in range(7):
+        assert versions.before(epoch).count() == epoch
+        versions.write(spark.range(epoch + 1).coalesce(1), epoch)
+    assert committed_epochs(spark, versions.root) == [5, 6] and versions.latest().count() == 7 and versions.before(6).count() == 6
+    # Versions of an earlier run are not removed.
+    Versions(spark, versions.root, "id long", keep=2).write(spark.range(1), 7)
+    assert committed_epochs(spark, versions.root) == [5, 6, 7]
+
+
 def _word_batches(spark, batches):
     return spark.createDataFrame([(0, i, w, b) for i, (b, w) in enumerate(batches)], stream_wordlog.BATCH_SCHEMA)
 
