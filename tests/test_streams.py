@@ -107,6 +107,23 @@ def test_restart_replays_batches_once(spark, job, sql, tmp_path):
     assert_same_rows(job(spark, base, root=root), sql, base)
 
 
+@pytest.mark.parametrize("job,sql", [
+    (stream_wordlog.stream_global_count, stream_wordlog.STREAM_GLOBAL_COUNT_SQL),
+    (stream_wordlog.stream_count_changes, wordlog.WORD_COUNT_CHANGES_SQL),
+    (stream_wordlog.stream_histogram, wordlog.BUCKET_TOTALS_SQL),
+], ids=["global_count", "count_changes", "histogram"])
+def test_batches_of_a_growing_log_are_those_of_the_whole_log(spark, job, sql, tmp_path):
+    log, folder, root = spark.read.parquet(f"{data_dir('sf0.001')}/word_log.parquet"), str(tmp_path), str(tmp_path / "run")
+    # Partitions stop inside a batch, and not all of them grow each time.
+    ends = [F.lit(7) + F.col("log_partition"), F.when(F.col("log_partition") == 0, 100).otherwise(F.lit(7) + F.col("log_partition")), F.lit(1 << 40)]
+    for before, end in zip([F.lit(0), *ends], ends):
+        log.where((F.col("log_offset") >= before) & (F.col("log_offset") < end)).coalesce(1).write.mode("append").parquet(f"{folder}/word_log.parquet")
+        found = job(spark, folder, root=root)
+        stored = {tuple(r) for r in read_epochs(spark, f"{root}/out", ", ".join(f"{c} {t}" for c, t in found.dtypes)).drop("epoch").collect()}
+        assert stored and stored <= {tuple(r) for r in found.collect()}
+    assert_same_rows(found, sql, data_dir("sf0.001"))
+
+
 @pytest.mark.parametrize("job,sql", FILE_BY_FILE[:3], ids=["word_count", "index", "archive"])
 def test_a_second_run_reads_what_is_new(spark, job, sql, tmp_path):
     base, root = data_dir("sf0.001"), str(tmp_path / "run")
