@@ -57,9 +57,9 @@ def epoch_exists(spark: SparkSession, root: str, epoch: int) -> bool:
     return epoch <= max(committed_epochs(spark, root), default=-1)
 
 
-def read_epochs(spark: SparkSession, root: str, schema: str, fmt: str = "parquet", **options) -> DataFrame:
-    """All committed micro-batch outputs under ``root``, with an ``epoch`` column."""
-    epochs = committed_epochs(spark, root)
+def read_epochs(spark: SparkSession, root: str, schema: str, fmt: str = "parquet", after: int = -1, **options) -> DataFrame:
+    """All outputs under ``root`` of committed micro-batches later than ``after``, with an ``epoch`` column."""
+    epochs = [epoch for epoch in committed_epochs(spark, root) if epoch > after]
     full = schema + ", epoch bigint"
     if not epochs:
         return spark.createDataFrame([], full)
