@@ -14,6 +14,7 @@ from postflow.operators.hashtags import (DEFAULT_WINDOW, POSTING_ORDER, drop_fla
                                          request_terms, search_matches, search_replies)
 from postflow.operators.prefix import running_sum
 from postflow.plans.sql_fragments import POSTINGS, WINDOW_INDEX
+from postflow.session import computed_once
 from postflow.sources.posts import valid_posts
 from postflow.sources.stopwords import stop_entries
 from postflow.sources.tables import read_table
@@ -51,7 +52,8 @@ def newest(spark: SparkSession, base_dir: str, window: int,
     for i, hour in enumerate(hours):
         read += hour["n"]
         if read >= wanted and i + 1 < len(hours):
-            recent = last_n(postings_of(log.where(F.col("msg_ts") >= F.lit(hour["hour"]))), POSTING_ORDER, window, hour_bucket())
+            # At most ``window`` rows, which the caller reads again.
+            recent = computed_once(last_n(postings_of(log.where(F.col("msg_ts") >= F.lit(hour["hour"]))), POSTING_ORDER, window, hour_bucket()))
             if recent.count() >= window:
                 return recent
             wanted = 4 * read

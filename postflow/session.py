@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC time, adaptive execution with skew-join splitting,
 # and Arrow for the few pandas-backed operators.
@@ -69,6 +68,12 @@ def new_state_dir(spark: SparkSession, job: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``Dataset.checkpoint()`` use the shared state root."""
+    """Make ``DataFrame.checkpoint()`` use the shared state root."""
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(state_root(spark), "rdd-checkpoints"))
+        spark.sparkContext.setCheckpointDir(f"{state_root(spark)}/rdd-checkpoints")
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and keep its rows below the shared state root, for plans that use it several times."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

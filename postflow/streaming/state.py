@@ -31,6 +31,8 @@ def read_state(spark: SparkSession, checkpoint: str, schema: str, operator: str
         if e.getCondition() == "STDS_COMMITTED_BATCH_UNAVAILABLE":
             return empty
         raise
+    if held.schema["value"].dataType.names == ["groupState"]:  # what user code keeps for a key
+        held = held.withColumn("value", F.col("value.groupState"))
     values = held.schema["value"].dataType.names
     if len(set(values)) < len(values):
         raise ValueError(f"values of the same name in the state cannot be told apart: {values}")

@@ -284,3 +284,16 @@ def test_user_keyed_state_matches_table(spark, tmp_path):
           FROM p WHERE json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') AND json_type(j, '$.user.screen_name') = 'VARCHAR')
     SELECT username, count(*) AS messages, min(created_at), max(created_at) FROM v GROUP BY username"""
     assert_same_rows(got, sql, base)
+
+
+def test_an_authors_state_can_be_read_between_micro_batches(spark, tmp_path):
+    # Posts made up for the test.
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "run")
+    assert stream_posts.author_states(spark, root).count() == 0
+    for i, authors in enumerate((["ann", "bob", "ann"], ["ann"])):
+        rows = [("post_index", 0, 10 * i + k, None, T0, post(10 * i + k, name, [])) for k, name in enumerate(authors)]
+        spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(f"{folder}/tweet_log.parquet")
+        table = stream_posts.user_keyed_state(spark, folder, root=root)
+        states = stream_posts.author_states(spark, root)
+        assert [r["messages"] for r in states.where("username = 'ann'").collect()] == [2 + i]
+        assert {tuple(r) for r in states.collect()} == {tuple(r) for r in table.collect()}
