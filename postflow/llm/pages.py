@@ -31,7 +31,7 @@ HIDDEN_TAGS = "script style title noscript template textarea select button svg i
 SIDE_TAGS = frozenset("nav aside footer form menu dialog".split())
 SITE_TAGS = frozenset(["header"])
 MAIN_TAGS = frozenset(["article", "main"])
-#: What classes, ids and roles of boilerplate start with.
+#: What classes, ids and roles of boilerplate outside the article start with.
 SIDE_NAMES = re.compile(
     r"(?:^|[\W_])(?:ads?(?:$|[\W_])|advert|adsense|sponsor|promo|banner|cookie|consent|gdpr|notice|alert|popup|modal|overlay|"
     r"menu|nav(?:$|[\W_]|bar|igation)|breadcrumb|paginat|pager|sidebar|widget|aside|complementary|foot(?:$|[\W_]|er)|contentinfo|"
@@ -39,10 +39,29 @@ SIDE_NAMES = re.compile(
     r"follow|related|recommend|newsletter|subscri|signup|login|search)", re.I)
 MAIN_NAMES = re.compile(r"(?:^|[\W_])(?:article|content|post|entry|story|main)(?:$|[\W_])", re.I)
 
+#: Names of boilerplate inside the article, and words that may stand beside them: ``share-buttons`` is boilerplate
+#: there, but ``share-price`` is not.
+SIDE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promos promotion banner cookie cookies consent gdpr "
+    "popup modal overlay menu nav navbar navigation breadcrumb breadcrumbs pagination pager sidebar widget widgets aside complementary "
+    "footer copyright masthead comment comments reply replies respond discussion disqus share sharing shares social follow related "
+    "recommended recommendations newsletter subscribe subscription signup login search".split())
+_BESIDE = frozenset(
+    "a an and the of on by us box bar block area section container wrapper wrap inner outer list item items link links button buttons btn icon "
+    "icons form field input tools toolbar panel slot unit top bottom left right inline small large mobile desktop js post posts article articles "
+    "story stories news more media count counts header title heading".split())
+
+_ATTRIBUTES = r"""(?:[^"'>]++|"[^"]*+"|'[^']*+')*+"""
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(HIDDEN_TAGS) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][\w:-]*)((?:[^"'>]++|"[^"]*+"|'[^']*+')*+)>|<[/!?a-z][^>]*(?:>|\Z)""", re.I | re.S)
+    r"<!--.*?(?:-->|\Z)"
+    # Only drawings can be closed by the slash of their own tag.
+    r"""|<svg(?=[\s/])(?:[^"'>/]++|/(?!>)|"[^"]*+"|'[^']*+')*+/>"""
+    r"|<(" + "|".join(HIDDEN_TAGS) + r")(?=[\s/>])(?:" + _ATTRIBUTES + r">|[^>]*>).*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][\w:-]*)(" + _ATTRIBUTES + r")>|<[/!?a-z][^>]*(?:>|\Z)", re.I | re.S)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+#: Short texts that say little by themselves: they go with the section around them.
+_PARTS = frozenset("li dt dd td th caption figcaption summary h1 h2 h3 h4 h5 h6".split())
 #: An opened element ends one of these that is still open in the same parent.
 _IMPLIED_END = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
                 "tr": {"td", "th", "tr"}}
@@ -60,6 +79,7 @@ class Opened(NamedTuple):
     parent: int
     main: bool
     side: bool
+    side_in_main: bool
 
 
 class Element(NamedTuple):
@@ -82,12 +102,21 @@ class Block(NamedTuple):
     element: Element
 
 
+def names_boilerplate(names: str) -> bool:
+    """Whether one of the names means boilerplate inside an article as well."""
+    for name in names.split():
+        words = {word.lower() for word in _WORDS.findall(name)}
+        if words & SIDE_WORDS and words <= SIDE_WORDS | _BESIDE:
+            return True
+    return False
+
+
 def inherited(opened: list[Opened], wrappers: frozenset[int] = frozenset()) -> list[Element]:
     """Pass the marks of all elements down to those inside; ``wrappers`` are no boilerplate."""
     elements = [Element(opened[0].tag, 0, 0, False, 0)]
-    for number, (tag, parent, main, side) in enumerate(opened[1:], 1):
+    for number, (tag, parent, main, side, side_in_main) in enumerate(opened[1:], 1):
         above = elements[parent]
-        side = (side or (tag in SITE_TAGS and not above.main)) and number not in wrappers
+        side = ((side_in_main if above.main else side) or (tag in SITE_TAGS and not above.main)) and number not in wrappers
         elements.append(Element(tag, number, above.depth + 1, above.main or main and not side, number if side else above.marked))
     return elements
 
@@ -125,7 +154,7 @@ def body_wrappers(opened: list[Opened], blocks: list[Block]) -> frozenset[int]:
 
 def page_blocks(source: str) -> list[Block]:
     """Split a page into its non-empty text blocks, in page order."""
-    opened = [Opened("html", -1, False, False)]
+    opened = [Opened("html", -1, False, False, False)]
     stack = [0]
     found: list[tuple[str, int, int]] = []
     pieces: list[str] = []
@@ -173,7 +202,8 @@ def page_blocks(source: str) -> list[Block]:
             # The page's outer elements carry names for its layout, not for what they hold.
             names = "" if tag in ("html", "body") else names
             opened.append(Opened(tag, stack[-1], tag in MAIN_TAGS or bool(names and MAIN_NAMES.search(names)),
-                                 tag in SIDE_TAGS or bool(names and SIDE_NAMES.search(names))))
+                                 tag in SIDE_TAGS or bool(names and SIDE_NAMES.search(names)),
+                                 tag in SIDE_TAGS or bool(names and names_boilerplate(names))))
             stack.append(len(opened) - 1)
     say(source[at:])
     close()
@@ -193,6 +223,8 @@ def content_odds(blocks: list[Block]) -> list[float]:
         words = text.count(" ") + 1
         score = -1.0 + min(words, 40) / 15 - 4.0 * linked / len(text)
         score += 0.5 * (text[-1] in ".!?…:;\"”»)") + 0.5 * (element.tag in ("p", "h1", "h2", "h3", "blockquote"))
+        if element.tag in _PARTS and not linked:
+            score = max(score, 0.0)
         if element.side:
             score -= 8.0
         if element.main:

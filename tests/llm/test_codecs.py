@@ -169,3 +169,19 @@ def test_pages_keep_the_article_alone():
     assert main_text("<p>Plain page with a few words in it, and no more.<br>End.</p>") == "Plain page with a few words in it, and no more. End."
     for empty in (None, "", "   ", "<html>", "<script>never closed", "<!-- never closed", "<p a='", "<nav><a>x</a></nav>"):
         assert main_text(empty) == ""
+
+
+@pytest.mark.parametrize("inside,kept", [
+    ('<svg width="1" d="a>b"/>', ""), ("<svg><path/></svg>", ""), ("<title-bar>Bar.</title-bar>", "Bar."), ("<button-row></button-row>", ""),
+    ('<p class="share-price">The price rose.</p><div class="follow-up">More came.</div><i id="search-results">Found.</i>', "The price rose.\nMore came.\nFound."),
+    ('<div class="share-buttons">Share this with all the people that you know.</div><div class="relatedPosts">Read more stories, as many as you can.</div>', ""),
+    ("<ul><li>Eggs<li>Milk<li>Two spoons</ul><h2>Method</h2>", "Eggs\nMilk\nTwo spoons\nMethod"),
+])
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<nav><a href=a>Home</a></nav><div>{}</div><ul><li><a href=a>More</a></ul>"])
+def test_articles_stay_whole(around, inside, kept):
+    # Pages made up for the test. Names of boilerplate mean less inside an article than beside it.
+    if "class" in inside and "article" not in around:
+        return
+    text = "A paragraph of the article that has quite a few words in it, as usual."
+    found = main_text(around.format(f"<p>{text}</p>{inside}<p>{text}</p>"))
+    assert found == "\n".join(filter(None, [text, kept, text]))
