@@ -18,9 +18,9 @@ import zlib
 import numpy as np
 
 BLOCK_IDS = 1 << 16
-LANES = 64
+LANES = 256
 
-_MAGIC = b"RANS0001"
+_MAGIC = b"RANS0002"
 _HEADER = "<8sQIIQ"
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
@@ -132,6 +132,9 @@ def decode(data: bytes, first_block: int = 0, end_block: int | None = None) -> n
         state = np.where(live, np.where(short, after << _WORD | word, after), state)
         place += taken[:, -1]
     decoded = [row.reshape(-1)[:size] for row, size in zip(out, lengths)]
+    # Coders that have read all their words right are back where encoding began.
+    if (state != _LOW).any():
+        raise CorruptSegment("a block does not end where it should")
     for row, want in zip(decoded, sums[chosen]):
         if zlib.crc32(row) != want:
             raise CorruptSegment("a block fails its checksum")

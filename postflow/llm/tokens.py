@@ -8,6 +8,7 @@ and the ids are gathered back in text order. The ids equal those of encoding the
 from __future__ import annotations
 
 import os
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 
 from postflow.llm.words import utf8
 
-#: Pieces remembered by a worker before it starts its memory afresh.
+#: Pieces remembered by a worker before it drops those that came once.
 PIECE_MEMORY = 300_000
 #: Pieces handed to the library as one text.
 _RUN_PIECES = 2048
@@ -42,13 +43,6 @@ class Tokens(NamedTuple):
     bounds: np.ndarray
 
 
-def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Concatenate ``values[starts[i]:starts[i] + lengths[i]]`` for all i."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return values[np.arange(total) + np.repeat(starts - (ends - lengths), lengths)]
-
-
 def piece_starts(raw: np.ndarray, offsets: np.ndarray, whole: np.ndarray) -> np.ndarray:
     """Where a piece of the byte-level split pattern is sure to begin, text starts included.
 
@@ -94,41 +88,56 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self._known: dict[str, int] = {}
-        self._starts = np.zeros(0, dtype=np.int64)
-        self._lengths = np.zeros(0, dtype=np.int64)
+        self._ends = np.zeros(1, dtype=np.int32)
         self._ids = np.zeros(0, dtype=np.uint32)
-
-    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all pieces and the number of ids of each.
-
-        Pieces of a space and letters are joined and encoded as one text; the byte width of every
+        self._again = np.zeros(0, dtype=bool)
+
+    def _lists(self, numbers: np.ndarray) -> pa.ListArray:
+        """The ids of pieces, a list for each."""
+        return pa.ListArray.from_arrays(pa.array(self._ends), pa.array(self._ids)).take(pa.array(numbers))
+
+    def _forget_rare(self) -> None:
+        """Keep only pieces that came again, or none if those alone fill half of the memory."""
+        kept = np.flatnonzero(self._again)
+        if 2 * len(kept) > PIECE_MEMORY:
+            return self._forget()
+        names, lists = list(self._known), self._lists(kept)
+        self._known = {names[i]: number for number, i in enumerate(kept.tolist())}
+        self._ends, self._ids = np.array(lists.offsets), np.array(lists.values)
+        self._again = np.zeros(len(kept), dtype=bool)
+
+    def _encode_pieces(self, words: list[str], others: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces and the place after the last id of each.
+
+        ``words``, pieces of a space and letters, are joined and encoded as one text; the byte width of every
         id tells which piece it belongs to.
         """
-        runs, start = [], 0
-        joinable = [len(p) > 1 and p[0] == " " and p[1:].isalpha() for p in pieces]
-        for k in range(1, len(pieces)):
-            if k - start == _RUN_PIECES or not (joinable[k] and joinable[k - 1]):
-                runs.append("".join(pieces[start:k]))
-                start = k
-        runs.append("".join(pieces[start:]))
+        runs = ["".join(words[i : i + _RUN_PIECES]) for i in range(0, len(words), _RUN_PIECES)] + others
         encoded = [e.ids for e in self._tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
-        ids = np.concatenate([np.array(e, dtype=np.uint32) for e in encoded])
-        ends = np.cumsum([len(p) if p.isascii() else len(p.encode()) for p in pieces])
-        return ids, np.diff(np.searchsorted(np.cumsum(self._width[ids]), ends, side="right"), prepend=0)
+        ids = np.fromiter(chain.from_iterable(encoded), dtype=np.uint32, count=sum(map(len, encoded)))
+        ends = np.cumsum(np.asarray(pc.binary_length(pa.array(words + others, pa.large_string()))))
+        return ids, np.searchsorted(np.cumsum(self._width[ids]), ends, side="right")
 
-    def _number(self, pieces: list[str]) -> np.ndarray:
+    def _number(self, pieces: pa.LargeStringArray) -> np.ndarray:
         """Numbers of distinct pieces, encoding those not seen before."""
         if len(self._known) > PIECE_MEMORY:
-            self._forget()
-        known = self._known
-        new = sorted((p for p in pieces if p not in known), key=lambda p: p[:1] == " " and p[1:].isalpha())
-        if new:
-            ids, lengths = self._encode_pieces(new)
-            known.update(zip(new, range(len(known), len(known) + len(new))))
-            self._starts = np.concatenate([self._starts, len(self._ids) + np.cumsum(lengths) - lengths])
-            self._lengths = np.concatenate([self._lengths, lengths])
+            self._forget_rare()
+        known, texts = self._known, pieces.to_pylist()
+        numbers = np.fromiter(map(known.get, texts, repeat(-1)), dtype=np.int32, count=len(texts))
+        self._again[numbers[numbers >= 0]] = True
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            fresh = pieces.take(pa.array(new))
+            joinable = np.asarray(pc.match_substring_regex(fresh, r"^ \pL+$"))
+            new = np.concatenate([new[joinable], new[~joinable]])
+            named, words = [texts[i] for i in new.tolist()], int(joinable.sum())
+            ids, ends = self._encode_pieces(named[:words], named[words:])
+            numbers[new] = np.arange(len(known), len(known) + len(new), dtype=np.int32)
+            known.update(zip(named, range(len(known), len(known) + len(new))))
+            self._ends = np.concatenate([self._ends, (len(self._ids) + ends).astype(np.int32)])
             self._ids = np.concatenate([self._ids, ids])
-        return np.fromiter(map(known.__getitem__, pieces), dtype=np.int64, count=len(pieces))
+            self._again = np.concatenate([self._again, np.zeros(len(new), dtype=bool)])
+        return numbers
 
     def encode(self, texts: pa.Array) -> Tokens:
         """Token ids of every text; null counts as empty."""
@@ -141,11 +150,9 @@ class TextEncoder:
         starts = piece_starts(raw, offsets, whole)
         pieces = pa.LargeStringArray.from_buffers(
             len(starts), pa.py_buffer(np.append(starts, len(raw))), pa.py_buffer(raw)).dictionary_encode()
-        numbers = self._number(pieces.dictionary.to_pylist())[np.asarray(pieces.indices)]
-        lengths = self._lengths[numbers]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        bounds = ends[np.searchsorted(starts, offsets)]
-        return Tokens(gather(self._ids, self._starts[numbers], lengths), bounds)
+        numbers = self._number(pieces.dictionary)[np.asarray(pieces.indices)]
+        lists = self._lists(numbers)
+        return Tokens(np.asarray(lists.values), np.asarray(lists.offsets)[np.searchsorted(starts, offsets)].astype(np.int64))
 
     def encode_ended(self, texts: pa.Array, end_id: int) -> Tokens:
         """As ``encode``, with ``end_id`` appended to every text."""
