@@ -14,6 +14,13 @@ from postflow.streaming.sinks import Versions, read_epochs, write_epoch
 from postflow.streaming.state import read_state
 
 
+def check_board(n: int, emit_seconds: int | None) -> None:
+    """Refuse a board without ranks or an interval that never passes, before any input is read."""
+    check_rank_size(n)
+    if emit_seconds is not None and emit_seconds < 1:
+        raise ValueError("the publishing interval must be at least 1 second")
+
+
 def boards_of(run: StreamRun, schema: str) -> Versions:
     """The boards of open windows that a run has published last."""
     return Versions(run.spark, run.sub("boards"), schema)
@@ -29,8 +36,6 @@ def publish_boards(run: StreamRun, name: str, counts: DataFrame, held: str, boar
     stream: none is closed early. With ``emit_seconds`` boards of the open windows are also published at that interval
     while the stream runs, whatever the number of messages; ``boards_of`` has the newest.
     """
-    if emit_seconds is not None and emit_seconds < 1:
-        raise ValueError("the publishing interval must be at least 1 second")
     spark, boards = run.spark, boards_of(run, schema)
     still_open = lambda: board(read_state(spark, run.checkpoint, held))
     writer = counts.writeStream.outputMode("append").foreachBatch(lambda df, epoch: write_epoch(board(df), run.out, epoch))
@@ -44,7 +49,6 @@ def publish_rankings(run: StreamRun, name: str, counts: DataFrame, key: str, n:
 
     ``counts`` has a window (a struct ``window`` or its ``window_end``), ``key`` and ``count``.
     """
-    check_rank_size(n)
     windowed = "window" in counts.columns
     ended = F.col("window.end" if windowed else "window_end").alias("window_end")
 

@@ -13,7 +13,7 @@ from postflow.functions.text import split_tokens, utc_micros
 from postflow.operators.counting import floor_div
 from postflow.operators.windows import slots_per_window
 from postflow.sources.streams import table_stream
-from postflow.streaming.rankings import publish_rankings
+from postflow.streaming.rankings import check_board, publish_rankings
 from postflow.streaming.runner import StreamRun, run_available
 from postflow.streaming.sinks import read_epochs, write_epoch
 from postflow.streaming.state import open_windows
@@ -69,6 +69,7 @@ def stream_trending_words(spark: SparkSession, base_dir: str, root: str | None =
     A window is published once, when the watermark passes its end. Those still open are ranked as far as
     they have come, see ``publish_rankings``.
     """
+    check_board(n, emit_seconds)
     slots_per_window(window_seconds, slide_seconds)
     run = StreamRun(spark, "stream_trending_words", root)
     counts = windowed_counts(table_stream(spark, base_dir, "sentences"), window_seconds, slide_seconds)
