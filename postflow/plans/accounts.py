@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.operators.graph import distinct_count
+from postflow.operators.influence import influence_scores
 from postflow.operators.joins import natural_single_join
 from postflow.operators.rows import union_by_position
 from postflow.plans.sql_fragments import VALID_POSTS
@@ -48,3 +49,8 @@ a AS (SELECT username AS name, CAST(epoch_ms(created_at) AS DATE) AS day FROM po
       UNION ALL SELECT sharer, CAST(shared_at AT TIME ZONE 'UTC' AS DATE) FROM url_shares
       UNION ALL SELECT follower, CAST(since AT TIME ZONE 'UTC' AS DATE) FROM user_follows)
 SELECT day, count(DISTINCT name) AS accounts FROM a WHERE day IS NOT NULL AND name IS NOT NULL GROUP BY day"""
+
+
+def account_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """account, score: influence in the follower graph, where influential followers count for more."""
+    return influence_scores(read_table(spark, base_dir, "user_follows"))

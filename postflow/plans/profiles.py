@@ -1,9 +1,11 @@
-"""One-to-one join of the gender and age profile feeds on user id."""
+"""The gender and age profile feeds: joined one-to-one on user id, and as a history of each user."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from postflow.operators.history import value_periods
 from postflow.operators.joins import join_duplicates as duplicates, join_expired as expired, \
     single_join as one_to_one
 from postflow.sources.tables import read_table
@@ -59,3 +61,21 @@ b AS (SELECT user_id, rnd, min(side) AS side, count(*) AS c FROM n GROUP BY user
       HAVING count(*) = 2 AND count(DISTINCT side) = 1),
 f AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY rnd) AS k FROM b)
 SELECT user_id, side, CAST(c AS BIGINT) AS count FROM f WHERE k = 1"""
+
+
+def profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """user_id, valid_from, valid_to, gender, age: the periods in which each user's profile stayed the same."""
+    g, a = _feeds(spark, base_dir)
+    changes = g.select("user_id", "ts", "gender").unionByName(a.select("user_id", "ts", "age"), allowMissingColumns=True)
+    return value_periods(changes, "user_id", "ts", ["gender", "age"], F.to_date("ts"))
+
+
+PROFILE_HISTORY_SQL = """
+WITH r AS (SELECT user_id, ts, gender, NULL AS age FROM gender_feed WHERE gender IS NOT NULL
+           UNION ALL SELECT user_id, ts, NULL, age FROM age_feed WHERE age IS NOT NULL),
+e AS (SELECT user_id, ts, max(gender) AS gender, max(age) AS age FROM r WHERE user_id IS NOT NULL GROUP BY 1, 2),
+k AS (SELECT user_id, ts, last_value(gender IGNORE NULLS) OVER w AS gender, last_value(age IGNORE NULLS) OVER w AS age
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY ts)),
+c AS (SELECT *, lag(gender) OVER w AS old_gender, lag(age) OVER w AS old_age FROM k WINDOW w AS (PARTITION BY user_id ORDER BY ts))
+SELECT user_id, ts AS valid_from, lead(ts) OVER (PARTITION BY user_id ORDER BY ts) AS valid_to, gender, age
+FROM c WHERE gender IS DISTINCT FROM old_gender OR age IS DISTINCT FROM old_age"""
