@@ -1,6 +1,7 @@
 """Corpus operators on small made-up tables, against plain versions of the same rule."""
 
 import hashlib
+import re
 import zlib
 from collections import Counter
 
@@ -70,21 +71,34 @@ def test_links_and_classes_equal_comparing_all_pairs(docs, texts):
     assert kept.count() == len({label[i] if sets[i] else texts[i] for i in range(len(texts))})
 
 
+def plain_grams(text, n):
+    words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", (text or "").lower())
+    return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}, len(words)
+
+
 def test_benchmark_items_equal_comparing_all_pairs(spark, docs, texts):
     long = texts[12][1].split()
-    # Made-up items: copied, cut, changed, too short, blank and absent ones.
+    # Made-up items: copied, cut, changed, too short, blank, absent, and taken from places far apart.
     items = [(1, " ".join(long[9000:9040])), (2, " ".join([*long[50:80], "new", "words", "here"])), (3, "two words"), (4, None),
              (5, "?"), (6, " ".join(long[100:104])), (7, " ".join([*long[5:10], *long[300:330]][:8])), (8, "not to be found in any text at all"),
-             (9, " ".join(long[700:707])), (9, " ".join(long[700:707]))]
+             (9, " ".join(long[700:707])), (9, " ".join(long[700:707])), (10, " ".join(long[8000:8003]).upper()), (11, long[77]),
+             (12, " ".join([*long[100:130], *long[630:660]])), (13, " ".join(w for i in range(5) for w in long[900 * i : 900 * i + 26])),
+             (14, " ".join([*long[40:52], *long[2040:2052]])), (15, " ".join(long[400:700])),
+             (16, " ".join([*long[40:50], *long[2040:2050]]))]
     want = {}
-    for (item, _), wanted in zip(items, shingle_sets([t for _, t in items])):
-        for (doc, _), own in zip(texts, shingle_sets([t for _, t in texts])):
+    for item, item_text in items:
+        n = min(5, plain_grams(item_text, 1)[1])
+        wanted = plain_grams(item_text, n)[0] if n else set()
+        for doc, text in texts:
+            own = plain_grams(text, n)[0] if n else set()
             if wanted and len(wanted & own) >= 0.8 * len(wanted):
                 want[doc, item] = pytest.approx(len(wanted & own) / len(wanted))
     table = spark.createDataFrame(items, "item_id bigint, text string")
     got = find_benchmark_items(docs, table).collect()
-    assert {(r.doc_id, r.item_id): r.containment for r in got} == want and len(got) == len(want) >= 5
+    assert {(r.doc_id, r.item_id): r.containment for r in got} == want and len(got) == len(want) >= 11
+    assert {i for d, i in want if d == 13 and i >= 10} == {10, 11, 12, 13, 14, 15}
     assert find_benchmark_items(docs, table.where("item_id = 4")).count() == 0
+    assert {r.item_id for r in find_benchmark_items(docs, table.where("item_id = 10")).collect()} == {10}
 
 
 def plain_repeats(texts, length):
