@@ -24,8 +24,8 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
     """
     labels = labels.select("doc_id", "label").where("doc_id is not null and label is not null")
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
-    sizes = labels.groupBy("label").agg(F.count("*").alias("n"))
-    chosen = (labels.join(sizes, "label").withColumn("draw", drawn)
+    sizes = labels.groupBy("label").agg(F.count("*").alias("n"))  # a row for each class
+    chosen = (labels.join(F.broadcast(sizes), "label").withColumn("draw", drawn)
               .where(F.col("draw") * F.col("n") < 2 * per_class)
               .withColumn("nth", F.row_number().over(Window.partitionBy("label").orderBy("draw", "doc_id")))
               .where(F.col("nth") <= per_class).select("doc_id", "label").distinct())
