@@ -35,6 +35,8 @@ from postflow.llm.words import mix, utf8
 
 GRAM = 32
 HASHED_BYTES = 1 << 19
+#: Text for which there is one group of suffixes to merge; more text makes more groups, not larger ones.
+GROUP_TEXT = 16 << 20
 #: From about so many suffixes on, a gram's strings are compared one by one in many groups.
 CROWDED = 1 << 13
 STRING_GROUPS_BITS = 10
@@ -334,7 +336,7 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     if not GRAM < length <= 128:
         raise ValueError(f"length must be from {GRAM + 1} to 128 bytes")
     spark = docs.sparkSession
-    tasks, crowded_from = partitions(spark), CROWDED
+    crowded_from = CROWDED
     width = 2 * length - GRAM + 2
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -483,6 +485,9 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     slices = stored(docs.select("doc_id", "text", *row_keys()).mapInArrow(
         packed, "slice bigint, doc_ids array<bigint>, row_keys array<bigint>, text_keys array<bigint>, sizes array<bigint>, texts binary"), "repeats",
         compression="uncompressed")
+    # Suffixes are dealt to groups by their first gram. A worker holds one group at a time, so its size must not grow.
+    n_bytes = slices.select(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda total, size: total + size))).first()[0] or 0
+    tasks = max(partitions(spark), -(-n_bytes // GROUP_TEXT))
     answers = (slices.select("slice", "sizes", "texts").mapInArrow(prints, "print bigint, slice bigint")
                .repartition(tasks, "print").mapInArrow(repeated, "slice bigint, prints binary, crowded binary"))
     by_slice = slices.groupBy("slice")

@@ -135,6 +135,11 @@ def test_repeats_equal_looking_at_every_string(docs, texts):
     assert emptied and left.count() == len(texts) - emptied
 
 
+def test_more_text_makes_more_groups_and_the_same_cuts(docs, texts, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_TEXT", 3000)
+    assert found_repeats(docs, 100) == plain_repeats(texts, 100)
+
+
 def test_strings_of_crowded_grams_equal_looking_at_every_string(docs, texts, monkeypatch):
     monkeypatch.setattr(repeats, "CROWDED", 4)
     assert found_repeats(docs, 100) == plain_repeats(texts, 100)
