@@ -1,6 +1,8 @@
 """Physical-plan checks: no cartesian products, filters and columns pushed to the scans, and
 no Python evaluation in the jobs that are built from native expressions."""
 
+import re
+
 import pytest
 
 from postflow.plans import posts, reach, search, tags, wordlog, words
@@ -13,6 +15,10 @@ NATIVE_JOBS = [posts.parse_posts, posts.posting_gaps, search.hashtag_search, sea
                reach.approx_reach]
 
 
+# These count people in blocks with Arrow code, and use no other Python.
+BLOCK_JOBS = [reach.reach, reach.top_reach_urls]
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -23,6 +29,14 @@ def test_native_plans(spark, job):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in text, python_node
+    assert job in BLOCK_JOBS or "InArrow" not in text and "CoGroupsInPandas" not in text
+
+
+@pytest.mark.parametrize("job", [reach.reach, reach.top_reach_urls], ids=lambda j: j.__name__)
+def test_followers_are_not_repeated_for_each_url(spark, job):
+    dealt = re.findall(r"Exchange hashpartitioning\(([^)]*)", plan_text(job(spark, data_dir("sf0.001"))))
+    assert any("_people" in keys or "_shard" in keys for keys in dealt)
+    assert not any("url" in keys and ("follower" in keys or "_shard" in keys) for keys in dealt)
 
 
 def test_topic_filter_and_columns_reach_the_scan(spark):
