@@ -32,7 +32,7 @@ def test_native_plans(spark, job):
     assert job in BLOCK_JOBS or "InArrow" not in text and "CoGroupsInPandas" not in text
 
 
-@pytest.mark.parametrize("job", [reach.reach, reach.reach_growth, reach.top_reach_urls], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [reach.reach, reach.reach_growth, reach.top_reach_urls, reach.user_group_aggregate], ids=lambda j: j.__name__)
 def test_followers_are_not_repeated_for_each_url(spark, job):
     dealt = re.findall(r"Exchange hashpartitioning\(([^)]*)", plan_text(job(spark, data_dir("sf0.001"))))
     assert any("_people" in keys or "_shard" in keys for keys in dealt)
