@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.sources.posts import valid_posts
 from postflow.sources.streams import table_stream
-from postflow.streaming.joins import event_stream, run_one_to_one
+from postflow.streaming.joins import event_stream, one_to_one
 from postflow.streaming.posts import INDEX_TOPIC, topic_stream
 from postflow.streaming.runner import StreamRun
 
@@ -23,10 +23,10 @@ def stream_busy_accounts(spark: SparkSession, base_dir: str, root: str | None =
     """
     run = StreamRun(spark, "stream_busy_accounts", root)
     posts = valid_posts(topic_stream(spark, base_dir, INDEX_TOPIC))
-    streams = [event_stream(posts, "username", "msg_ts", F.col("post_id"), lateness_seconds, number=F.col("post_id")),
-               event_stream(table_stream(spark, base_dir, "url_shares"), "sharer", "shared_at", F.col("url"), lateness_seconds),
-               event_stream(table_stream(spark, base_dir, "user_follows"), "follower", "since", F.col("account"), lateness_seconds)]
-    groups = run_one_to_one(run, "stream_busy_accounts", streams, timeout_seconds, distinct=True)
+    streams = [event_stream(posts, "username", "msg_ts", F.col("post_id"), number=F.col("post_id")),
+               event_stream(table_stream(spark, base_dir, "url_shares"), "sharer", "shared_at", F.col("url")),
+               event_stream(table_stream(spark, base_dir, "user_follows"), "follower", "since", F.col("account"))]
+    groups = one_to_one(streams, timeout_seconds, True, lateness_seconds, run, "stream_busy_accounts")
     value = F.col("vals")
     return groups.select(F.col("key").alias("account"), "opened_at", "completed_at", value[0].cast("bigint").alias("post_id"),
                          value[1].alias("url"), value[2].alias("followed"))

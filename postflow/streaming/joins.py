@@ -7,39 +7,42 @@ A key's events are taken in event-time order; at equal times in the order of the
 * any other event joins the group, or is ignored if the group has one of its input;
 * a group with an event of every input is complete: it gives one row and closes.
 
-As the inputs run apart, events wait in a list in the operator's state until the watermark has passed them; a
-timer wakes the key then. A group that is still open stays in the list, also between runs, and completes when
-its missing event comes. ``finish`` tells which groups the waiting events complete if nothing else comes.
+As the inputs run apart, events wait until the time of all inputs has passed them, see ``HeldRows``. A group that is still
+open waits as well, also between runs, and completes when its missing event comes. Each micro-batch takes the
+events of a key in one go, so the cost follows the events and not the number of keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
 
-from postflow.streaming.runner import StreamRun, run_available
-from postflow.streaming.sinks import read_epochs, write_epoch
-from postflow.streaming.state import read_list_state
+from postflow.streaming.held import HeldRows, run_held
+from postflow.streaming.runner import StreamRun
+from postflow.streaming.sinks import epoch_exists, read_epochs, write_epoch
 
 #: ``number`` orders events before ``value`` does, for values that are numbers.
 _EVENT = "at_us bigint, input int, number bigint, value string"
 GROUPS = "key string, opened_at timestamp, completed_at timestamp, vals array<string>"
 _FIELDS = ("at_us", "input", "number", "value")
 _FOREVER = (1 << 63) - 1
+_MATCHED = pa.schema([("key", pa.string()), ("at_us", pa.int64()), ("input", pa.int32()), ("number", pa.int64()), ("value", pa.string()),
+                      ("opened_us", pa.int64()), ("completed_us", pa.int64()), ("vals", pa.list_(pa.string()))])
 
 Event = tuple[int, int, int | None, str | None]
 
 
-def event_stream(stream: DataFrame, key: str, at: str, value: Column, lateness_seconds: int, number: Column | None = None) -> DataFrame:
+def event_stream(stream: DataFrame, key: str, at: str, value: Column, number: Column | None = None) -> DataFrame:
     """One input of the join: its key, event time and the value to hand on."""
     number = F.lit(None) if number is None else number
-    return stream.select(F.col(key).cast("string").alias("key"), F.col(at).alias("at"), F.unix_micros(at).alias("at_us"),
-                         number.cast("bigint").alias("number"), value.cast("string").alias("value")).withWatermark("at", f"{lateness_seconds} seconds")
+    return stream.select(F.col(key).cast("string").alias("key"), F.unix_micros(at).alias("at_us"),
+                         number.cast("bigint").alias("number"), value.cast("string").alias("value"))
 
 
 def _order(event: Event) -> tuple:
@@ -69,81 +72,66 @@ def match_events(events: Iterable[Event], until_us: int, inputs: int, timeout_us
     return complete, [*group.values(), *waiting[done:]]
 
 
-def _frame(key: str | None, complete: list[tuple[int, int, list]]) -> pd.DataFrame:
-    times = [pd.Series([row[i] for row in complete], dtype="int64").astype("datetime64[us]") for i in range(2)]
-    return pd.DataFrame({"key": pd.Series([key] * len(complete), dtype=object), "opened_at": times[0], "completed_at": times[1],
-                         "vals": pd.Series([row[2] for row in complete], dtype=object)})
+def _match(inputs: int, timeout_us: int, until_us: int, distinct: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Match events that come sorted by key; gives the complete groups and, with null ``vals``, the events to keep."""
 
+    def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            yield from zip(*(batch.column(c).to_pylist() for c in ("key", *_FIELDS)))
 
-class _OneToOne(StatefulProcessor):
-    """Events of a key that wait for the watermark or for the rest of their group."""
+    def match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = []
+        for key, rows in groupby(rows_of(batches), itemgetter(0)):
+            events = (row[1:] for row in rows)
+            complete, kept = match_events(set(events) if distinct else events, until_us, inputs, timeout_us)
+            out += [(key, None, None, None, None, *group) for group in complete]
+            out += [(key, *event, None, None, None) for event in kept]
+            if len(out) >= 10_000:
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), _MATCHED)], schema=_MATCHED)
+                out = []
+        if out:
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), _MATCHED)], schema=_MATCHED)
 
-    def __init__(self, inputs: int, timeout_us: int, distinct: bool):
-        self.inputs, self.timeout_us, self.distinct = inputs, timeout_us, distinct
+    return match
 
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.events = handle.getListState("events", _EVENT)
 
-    def _advance(self, key, events: list[Event], timer_values) -> Iterator[pd.DataFrame]:
-        now_ms = timer_values.getCurrentWatermarkInMs()
-        complete, kept = match_events(set(events) if self.distinct else events, now_ms * 1000, self.inputs, self.timeout_us)
-        for timer in list(self.handle.listTimers()):
-            self.handle.deleteTimer(timer)
-        if kept:
-            self.events.put(kept)
-            waiting = [event[0] for event in kept if event[0] > now_ms * 1000] or [min(event[0] for event in kept) + self.timeout_us + 1]
-            self.handle.registerTimer(max(min(waiting) // 1000, now_ms) + 1)
-        else:
-            self.events.clear()
-        if complete:
-            yield _frame(key[0], complete)
+def match_keys(events: DataFrame, inputs: int, timeout_seconds: int, distinct: bool = False, until_us: int = _FOREVER) -> DataFrame:
+    """Groups that the events of each key complete up to ``until_us``, and the events that may still complete one."""
+    return (events.repartition("key").sortWithinPartitions("key")
+            .mapInArrow(_match(inputs, timeout_seconds * 1_000_000, until_us, distinct), f"key string, {_EVENT}, opened_us bigint, completed_us bigint, vals array<string>"))
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        events = [tuple(e) for e in self.events.get()] if self.events.exists() else []
-        for frame in rows:
-            columns = (frame[c].astype(object).where(frame[c].notna(), None) for c in _FIELDS)
-            events += [(int(at), int(source), None if number is None else int(number), value) for at, source, number, value in zip(*columns)]
-        yield from self._advance(key, events, timerValues)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._advance(key, [tuple(e) for e in self.events.get()] if self.events.exists() else [], timerValues)
+def groups_of(matched: DataFrame) -> DataFrame:
+    """The complete groups among the rows of ``match_keys``."""
+    return matched.where("vals is not null").select("key", F.timestamp_micros("opened_us").alias("opened_at"),
+                                                    F.timestamp_micros("completed_us").alias("completed_at"), "vals")
 
-    def close(self) -> None:
-        pass
 
+def one_to_one(streams: list[DataFrame], timeout_seconds: int, distinct: bool = False, lateness_seconds: int = 0,
+               run: StreamRun | None = None, name: str = "one_to_one") -> DataFrame:
+    """Bring the join of ``event_stream`` inputs up to date and return all its groups, those of waiting events included.
 
-def one_to_one(streams: list[DataFrame], timeout_seconds: int, distinct: bool = False) -> DataFrame:
-    """Complete groups of ``event_stream`` inputs, each once its last event is certain.
-
-    With ``distinct`` equal events count once. Null keys are one key.
+    A group is written once its last event is certain. With ``distinct`` equal events count once. Null keys are one key.
     """
     if len(streams) < 2:
         raise ValueError("a join needs at least two inputs")
     if timeout_seconds < 0:
         raise ValueError("the timeout must not be negative")
-    events = reduce(DataFrame.unionByName, (s.withColumn("input", F.lit(i)) for i, s in enumerate(streams)))
-    return events.groupBy("key").transformWithStateInPandas(
-        _OneToOne(len(streams), timeout_seconds * 1_000_000, distinct), GROUPS, "Append", "EventTime")
-
-
-def finish(spark: SparkSession, checkpoint: str, inputs: int, timeout_seconds: int) -> DataFrame:
-    """Groups that the waiting events complete, if no earlier event is still to come."""
-    held = read_list_state(spark, checkpoint, "events", f"key string, {_EVENT}")
+    spark = streams[0].sparkSession
+    run = run or StreamRun(spark, name)
+    held = HeldRows(spark, run.checkpoint, "events", f"key string, {_EVENT}", lateness_seconds, len(streams))
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        if epoch_exists(spark, run.out, epoch):
+            return
+        before, now = held.advance(batch, epoch)
+        events = batch.where(F.col("at_us") > before).unionByName(held.rows.before(epoch))
+        matched = match_keys(events, len(streams), timeout_seconds, distinct, now).persist()
+        held.rows.write(matched.where("vals is null").select("key", *_FIELDS), epoch)
+        write_epoch(groups_of(matched), run.out, epoch)
+        matched.unpersist()
 
-    def match(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for key, events in zip(frame["key"], frame["events"]):
-                complete, _ = match_events([tuple(e[c] for c in _FIELDS) for e in events], _FOREVER, inputs, timeout_seconds * 1_000_000)
-                if complete:
-                    yield _frame(key, complete)
-
-    return held.groupBy("key").agg(F.collect_list(F.struct(*_FIELDS)).alias("events")).mapInPandas(match, GROUPS)
-
-
-def run_one_to_one(run: StreamRun, name: str, streams: list[DataFrame], timeout_seconds: int, distinct: bool = False) -> DataFrame:
-    """Bring the join up to date and return all its groups, those of waiting events included."""
-    groups = one_to_one(streams, timeout_seconds, distinct)
-    run_available(groups.writeStream.outputMode("append").foreachBatch(lambda df, epoch: write_epoch(df, run.out, epoch)),
-                  name, run.checkpoint, run.spark, keyed_state=True)
-    return read_epochs(run.spark, run.out, GROUPS).drop("epoch").unionByName(finish(run.spark, run.checkpoint, len(streams), timeout_seconds))
+    events = reduce(DataFrame.unionByName, (s.withColumn("input", F.lit(i)) for i, s in enumerate(streams)))
+    run_held(events.writeStream.foreachBatch(publish), name, run.checkpoint, spark)
+    waiting = groups_of(match_keys(held.rows.latest(), len(streams), timeout_seconds, distinct))
+    return read_epochs(spark, run.out, GROUPS).drop("epoch").unionByName(waiting)

@@ -10,6 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.streaming.sinks import committed_epochs, epoch_path
+
 #: The state that a grouped count keeps.
 GROUPED = "stateStoreSave"
 
@@ -39,15 +41,17 @@ def read_state(spark: SparkSession, checkpoint: str, schema: str, operator: str
     return held.select("key.*", "value.*").toDF(*empty.columns).select(*(F.col(c).cast(t) for c, t in empty.dtypes))
 
 
+def held_path(checkpoint: str, name: str) -> str:
+    """Where a stream with this checkpoint keeps the rows that it holds back."""
+    return f"{checkpoint}/held/{name}"
+
+
 def read_list_state(spark: SparkSession, checkpoint: str, name: str, schema: str) -> DataFrame:
-    """The key and the elements of a list that a processor keeps for each key, a row for each element."""
+    """The key and the elements of the list that a stream holds back for each key, a row for each element."""
     empty = spark.createDataFrame([], schema)
-    found = spark.read.format("state-metadata").load(checkpoint).where(F.col("operatorName").startswith("transformWithState")).first()
-    if found is None:
-        return empty
-    held = (spark.read.format("statestore").option("operatorId", found["operatorId"]).option("stateVarName", name)
-            .option("flattenCollectionTypes", True).load(checkpoint))
-    return held.select("key.*", "list_element.*").toDF(*empty.columns)
+    path = held_path(checkpoint, name)
+    epochs = committed_epochs(spark, path)
+    return spark.read.parquet(epoch_path(path, epochs[-1])).toDF(*empty.columns) if epochs else empty
 
 
 def open_windows(spark: SparkSession, checkpoint: str, key: str) -> DataFrame:
