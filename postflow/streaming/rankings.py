@@ -6,7 +6,6 @@ import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from postflow.operators.ranking import check_rank_size, top_n_per_group
 from postflow.streaming.runner import StreamRun, run_available
@@ -47,16 +46,12 @@ def publish_boards(run: StreamRun, name: str, counts: DataFrame, held: str, boar
 def publish_rankings(run: StreamRun, name: str, counts: DataFrame, key: str, n: int, emit_seconds: int | None = None) -> DataFrame:
     """window_end, rank, ``key``, count: publish the top ``n`` of each window, see ``publish_boards``.
 
-    ``counts`` has a window (a struct ``window`` or its ``window_end``), ``key`` and ``count``.
+    ``counts`` has ``window_end``, ``key`` and ``count``.
     """
-    windowed = "window" in counts.columns
-    ended = F.col("window.end" if windowed else "window_end").alias("window_end")
-
     def ranked(rows: DataFrame) -> DataFrame:
-        return top_n_per_group(rows.select(ended, key, "count"), ["window_end"], key=key, count="count", n=n).select("window_end", "rank", key, "count")
+        return top_n_per_group(rows, ["window_end"], key=key, count="count", n=n).select("window_end", "rank", key, "count")
 
-    held = "window struct<start: timestamp, end: timestamp>" if windowed else "window_end timestamp"
-    return publish_boards(run, name, counts, f"{held}, {key} string, count bigint", ranked, ranking_schema(key), emit_seconds)
+    return publish_boards(run, name, counts, f"window_end timestamp, {key} string, count bigint", ranked, ranking_schema(key), emit_seconds)
 
 
 def ranking_schema(key: str) -> str:

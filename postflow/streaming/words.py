@@ -6,16 +6,20 @@ passes it, which waits ``LATENESS`` for late rows, also for rows that come in a
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.text import split_tokens, utc_micros
 from postflow.operators.counting import floor_div
-from postflow.operators.windows import slots_per_window
+from postflow.operators.ranking import top_n_per_group
+from postflow.operators.windows import sliding_counts, slots_per_window
 from postflow.sources.streams import table_stream
-from postflow.streaming.rankings import check_board, publish_rankings
+from postflow.streaming.held import HeldRows, run_held
+from postflow.streaming.rankings import boards_of, check_board, ranking_schema
 from postflow.streaming.runner import StreamRun, run_available
-from postflow.streaming.sinks import read_epochs, write_epoch
+from postflow.streaming.sinks import epoch_exists, read_epochs, write_epoch
 from postflow.streaming.state import open_windows
 
 LATENESS = 3600  # seconds
@@ -54,26 +58,43 @@ def current_totals(spark: SparkSession, out: str) -> DataFrame:
     return log.groupBy("word").agg(F.max_by("count", "epoch").alias("count"))
 
 
-def windowed_counts(sentences: DataFrame, window_seconds: int, slide_seconds: int, lateness: int = LATENESS) -> DataFrame:
-    """window, word, count of a sentence stream, each closed window once (append mode)."""
-    rows = sentences.select("sentence_id", "emitted_at", "sentence").withWatermark("emitted_at", f"{lateness} seconds")
-    return (_words(rows.dropDuplicatesWithinWatermark(["sentence_id"]))
-            .groupBy(F.window("emitted_at", f"{window_seconds} seconds", f"{slide_seconds} seconds"), "word")
-            .agg(F.count(F.lit(1)).alias("count")))
-
-
 def stream_trending_words(spark: SparkSession, base_dir: str, root: str | None = None, window_seconds: int = 9,
                           slide_seconds: int = 3, n: int = 5, emit_seconds: int | None = None) -> DataFrame:
     """window_end, rank, word, count: the top ``n`` of every window.
 
-    A window is published once, when the watermark passes its end. Those still open are ranked as far as
-    they have come, see ``publish_rankings``.
+    A window is published once, when no sentence can be late for it any more. Until then its sentences are held, and
+    it is ranked as far as it has come. With ``emit_seconds`` the rankings of open windows are also
+    published at that interval while the stream runs; ``boards_of`` has the newest.
     """
     check_board(n, emit_seconds)
     slots_per_window(window_seconds, slide_seconds)
-    run = StreamRun(spark, "stream_trending_words", root)
-    counts = windowed_counts(table_stream(spark, base_dir, "sentences"), window_seconds, slide_seconds)
-    return publish_rankings(run, "stream_trending_words", counts, "word", n, emit_seconds)
+    run, schema = StreamRun(spark, "stream_trending_words", root), ranking_schema("word")
+    held = HeldRows(spark, run.checkpoint, "sentences", "sentence_id bigint, emitted_at timestamp, sentence string", LATENESS)
+    at_us, boards = F.unix_micros("emitted_at"), boards_of(run, schema)
+
+    def since(rows: DataFrame, passed: int) -> DataFrame:
+        """Sentences, each once, of the windows that were open then."""
+        return rows.where(at_us >= passed - window_seconds * 1_000_000).dropDuplicates(["sentence_id"])
+
+    def ranked(sentences: DataFrame, after: int, until: int | None = None) -> DataFrame:
+        counts = sliding_counts(_words(sentences), "word", at_us, window_seconds, slide_seconds)
+        end_us = F.unix_micros("window_end")
+        counts = counts.where((end_us > after) if until is None else (end_us > after) & (end_us <= until))
+        return top_n_per_group(counts, ["window_end"], key="word", count="count", n=n).select("window_end", "rank", "word", "count")
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        if epoch_exists(spark, run.out, epoch):
+            return
+        before, now = held.advance(batch.select(F.lit(0).alias("input"), at_us.alias("at_us")), epoch)
+        rows = batch.unionByName(held.rows.before(epoch))
+        held.rows.write(since(rows, max(before, now)), epoch)
+        write_epoch(ranked(since(rows, before), before, now), run.out, epoch)
+
+    still_open = lambda: ranked(held.rows.latest(), held.passed())
+    sentences = table_stream(spark, base_dir, "sentences").select("sentence_id", "emitted_at", "sentence")
+    run_held(sentences.writeStream.foreachBatch(publish), "stream_trending_words", run.checkpoint, spark, meanwhile_seconds=emit_seconds or 1,
+             meanwhile=None if emit_seconds is None else lambda: boards.write(still_open(), time.time_ns() // 1_000_000))
+    return read_epochs(spark, run.out, schema).drop("epoch").unionByName(still_open())
 
 
 def rolling_counts(sentences: DataFrame, window_seconds: int, slide_seconds: int, lateness: int = LATENESS) -> DataFrame:

@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from postflow.streaming import accounts
+from postflow.streaming import accounts, words
 from postflow.streaming.state import read_list_state
 from tests.tables import LOG_SCHEMA, T0, post, write_tables
 
@@ -19,6 +19,15 @@ def held(spark, root, name, schema):
     return read_list_state(spark, f"{root}/checkpoint", name, schema).collect()
 
 
+def test_word_rankings_hold_the_last_hour(spark, tmp_path):
+    rows = [(i, "feed_a", at(i), f"word{i}") for i in range(48)]
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "run")
+    write_tables(spark, folder, {"sentences": (rows, "sentence_id bigint, source string, emitted_at timestamp, sentence string")})
+    assert words.stream_trending_words(spark, folder, root=root).count() == 3 * 48
+    kept = held(spark, root, "sentences", "sentence_id bigint, emitted_at timestamp, sentence string")
+    assert sorted(r.sentence_id for r in kept) == [46, 47]
+
+
 def test_busy_accounts_hold_what_may_still_complete(spark, tmp_path):
     folder, root = str(tmp_path / "tables"), str(tmp_path / "run")
     days = range(0, 240, 24)
