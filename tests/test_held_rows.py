@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from postflow.streaming import accounts, words
+from postflow.streaming import accounts, profiles, words
 from postflow.streaming.state import read_list_state
 from tests.tables import LOG_SCHEMA, T0, post, write_tables
 
@@ -28,6 +28,14 @@ def test_word_rankings_hold_the_last_hour(spark, tmp_path):
     assert sorted(r.sentence_id for r in kept) == [46, 47]
 
 
+def test_profile_pairs_hold_the_last_two_days(spark, tmp_path):
+    folder, root = str(tmp_path / "tables"), str(tmp_path / "run")
+    write_tables(spark, folder, {"gender_feed": ([(i, "f", at(i)) for i in range(96)], "user_id bigint, gender string, ts timestamp"),
+                                 "age_feed": ([(i, i, at(i)) for i in range(96)], "user_id bigint, age int, ts timestamp")})
+    assert profiles.stream_single_join(spark, folder, root=root).count() == 96
+    assert {int(r.key) for r in held(spark, root, "events", EVENTS)} == set(range(48, 96))
+
+
 def test_busy_accounts_hold_what_may_still_complete(spark, tmp_path):
     folder, root = str(tmp_path / "tables"), str(tmp_path / "run")
     days = range(0, 240, 24)
