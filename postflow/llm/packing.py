@@ -23,8 +23,8 @@ from postflow.llm.storage import stored, text_slices
 from postflow.llm.tokens import encoder
 
 _PIECES = "part int, rank bigint, doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
-_PLACES = ("length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, "
-           "per_sequence bigint, first_offset bigint")
+_PLACES = pa.schema([(name, pa.int64()) for name in
+                     ("length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_offset")])
 
 
 class Bins(NamedTuple):
@@ -96,7 +96,7 @@ def plan_bins(counts: np.ndarray, capacity: int) -> list[Bins]:
     return reduce_by_dominance(counts, capacity) + best_fit(counts, capacity)
 
 
-def _places(bins: list[Bins]) -> list[tuple[int, int, int, int, int, int]]:
+def _places(bins: list[Bins]) -> pa.Table:
     """Rows telling the piece of a given rank within its length where it goes."""
     used: dict[int, int] = {}
     rows, sequence = [], 0
@@ -108,7 +108,7 @@ def _places(bins: list[Bins]) -> list[tuple[int, int, int, int, int, int]]:
             rows.append((length, rank, used[length], sequence, each, offset))
             offset += length * each
         sequence += n
-    return rows
+    return pa.Table.from_pylist([dict(zip(_PLACES.names, row)) for row in rows], _PLACES)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -151,7 +151,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, e
     counts = np.zeros(capacity + 1, dtype=np.int64)
     for row in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect():  # at most one row per length
         counts[row["length"]] = row["n"]
-    places = spark.createDataFrame(_places(plan_bins(counts, capacity)), _PLACES)
+    # An Arrow table needs no Python worker on its way to Spark, while a list takes a pool of them of its own.
+    places = spark.createDataFrame(_places(plan_bins(counts, capacity)))
     before = sizes.select("part", "length", (F.sum("n").over(
         Window.partitionBy("length").orderBy("part")) - F.col("n")).alias("earlier"))
     ranked = (pieces.join(before, ["part", "length"])

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -178,6 +179,14 @@ def test_edited_texts_follow_descending_ids(docs, texts):
     assert edit_sensitivity(docs).count() == len(texts)
 
 
+def test_packing_plan_takes_no_more_python_workers(docs, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("rows of a list pass through a pool of Python workers of their own")
+
+    monkeypatch.setattr(SparkContext, "parallelize", refuse)
+    assert pack_documents(docs, tokenizer_path(), capacity=64).count()
+
+
 def test_packing_places_every_token_once(docs, texts):
     rows = pack_documents(docs, tokenizer_path(), capacity=64).collect()
     filled: dict[int, list] = {}
