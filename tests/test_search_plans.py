@@ -2,7 +2,7 @@
 
 import pytest
 
-from postflow.operators.hashtags import search_replies
+from postflow.operators.hashtags import search_matches, search_replies
 
 # Posts and requests made up for the test.
 INDEX = [("sun", 1, "ann"), ("sea", 1, "ann"), ("sea", 2, "bo"), ("sun", 1, "bo"), ("ice", None, "cy")]
@@ -15,7 +15,13 @@ def tables(spark):
             spark.createDataFrame(REQUESTS, "request_id bigint, args string"))
 
 
-@pytest.mark.parametrize("search", [search_replies])
+def test_each_post_matches_a_request_once(tables):
+    both, sea = {(1, "ann"), (1, "bo"), (2, "bo")}, [(1, "ann"), (2, "bo")]
+    want = [(r, *post) for r in (1, 2) for post in both] + [(6, None, "cy")] + [(7, *post) for post in sea * 2]
+    assert sorted(map(tuple, search_matches(*tables).collect()), key=str) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("search", [search_matches, search_replies])
 def test_matches_are_not_shuffled(tables, search):
     lines = search(*tables)._jdf.queryExecution().executedPlan().toString().splitlines()
     at = next(i for i, line in enumerate(lines) if "BroadcastHashJoin" in line)
