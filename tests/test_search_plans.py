@@ -1,7 +1,11 @@
 """Matches of search requests are many times the requests and the index together, and are not to be shuffled."""
 
+import random
+import re
+
 import pytest
 
+from postflow.operators.asof import replies_as_of
 from postflow.operators.hashtags import search_matches, search_replies
 
 # Posts and requests made up for the test.
@@ -31,3 +35,18 @@ def test_matches_are_not_shuffled(tables, search):
         if indent < depth:  # the join and what takes its rows
             assert "Exchange" not in line
             depth = indent
+
+
+@pytest.mark.parametrize("per_task", [3, 1000])
+def test_requests_are_answered_where_their_stretch_of_the_log_is(spark, per_task):
+    rng = random.Random(6)
+    # Postings and requests made up for the test; half of the requests come after the whole log.
+    log = [(f"t{rng.randrange(6)}", rng.randrange(30), rng.choice("ab"), place) for place in range(1, 60)]
+    asked = [(i, rng.choice([None, [], ["t1"], ["t1", "t4"], ["other"]]), rng.choice([0, 59, rng.randrange(60)])) for i in range(60)]
+    want = {i: "," + "".join(f"{p}_{u}," for p, u in sorted({(p, u) for tag, p, u, at in log if tag in (terms or ()) and before - 20 < at <= before}))
+            for i, terms, before in asked}
+    replies = replies_as_of(spark.createDataFrame(log, "tag string, post_id long, username string, place long"),
+                            spark.createDataFrame(asked, "request_id long, terms array<string>, place long"), 20, per_task)
+    assert dict(map(tuple, replies.collect())) == want
+    dealt = re.findall(r"Exchange hashpartitioning\(([^)]*)", replies._jdf.queryExecution().executedPlan().toString())
+    assert dealt and all("stretch" in keys for keys in dealt)  # matches are not shuffled by request
