@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.session import computed_once
+from postflow.session import dealt_once
 
 
 def influence_scores(follows: DataFrame, damping: float = 0.85, error: float = 2e-4, max_steps: int = 200) -> DataFrame:
@@ -16,30 +16,29 @@ def influence_scores(follows: DataFrame, damping: float = 0.85, error: float = 2
     at the rate ``damping``, stays below ``error``. Repeated follows count once. A row with one null name only adds
     the other account.
 
-    A step joins the links with the scores of followers and adds up by account, after partial sums in each task, so an
-    account with very many followers costs no more than others. The scores of each step are kept in the shared
-    state folder: the lineage stays short and a lost executor repeats one step at most.
+    Links stay where their follower's score is, so a step only shuffles what accounts receive, after partial sums in
+    each task; an account with very many followers costs no more than others. The scores of each step are kept in the
+    shared state folder: the lineage stays short and a lost executor repeats one step at most.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     if error <= 0:
         raise ValueError("error must be positive")
-    links = computed_once(follows.select("account", "follower").where("account is not null and follower is not null").distinct())
+    links = dealt_once(follows.select("account", "follower").where("account is not null and follower is not null").distinct(), "follower")
     names = follows.select(F.explode(F.array("account", "follower")).alias("account")).where("account is not null").distinct()
     followed = links.groupBy(F.col("follower").alias("account")).agg(F.count("*").alias("follows"))
-    scores = computed_once(names.join(followed, "account", "left").select("account", F.coalesce("follows", F.lit(0)).alias("follows")))
+    scores = dealt_once(names.join(followed, "account", "left").select("account", F.coalesce("follows", F.lit(0)).alias("follows")), "account")
     n = scores.count()
     scores = scores.withColumn("score", F.lit(1 / max(n, 1)))
     idle = F.sum(F.when(F.col("follows") == 0, F.col("score")).otherwise(0.0)).alias("idle")
     kept = scores.agg(idle).first()["idle"]
     for _ in range(max_steps if n else 0):
-        passed = (links.join(scores.where("follows > 0").select(F.col("account").alias("follower"), (F.col("score") / F.col("follows")).alias("part")), "follower")
-                  .select("account", "part", F.lit(None).cast("bigint").alias("follows"), F.lit(None).cast("double").alias("before")))
-        own = scores.select("account", F.lit(0.0).alias("part"), "follows", F.col("score").alias("before"))
+        parts = scores.where("follows > 0").select(F.col("account").alias("follower"), (F.col("score") / F.col("follows")).alias("part"))
+        received = links.join(parts, "follower").groupBy("account").agg(F.sum("part").alias("received"))
         everyone = (1 - damping + damping * kept) / n
-        scores = computed_once(passed.unionByName(own).groupBy("account").agg(
-            F.max("follows").alias("follows"), F.max("before").alias("before"),
-            (F.lit(everyone) + damping * F.sum("part")).alias("score")))
+        scores = dealt_once(scores.join(received, "account", "left").select(
+            "account", "follows", F.col("score").alias("before"),
+            (F.lit(everyone) + damping * F.coalesce("received", F.lit(0.0))).alias("score")), "account")
         state = scores.agg(idle, F.max(F.abs(F.col("score") - F.col("before")) / F.col("score")).alias("change")).first()
         kept = state["idle"]
         if state["change"] * damping <= error * (1 - damping):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postflow.operators.cascades import trace_origins
 from postflow.operators.history import value_periods
 from postflow.operators.influence import influence_scores
+from postflow.session import dealt_once
 
 
 def plain_scores(follows):
@@ -39,6 +40,14 @@ def test_influence_equals_solving_the_equations(spark):
         assert got[name] == pytest.approx(score, rel=1e-3), name
 
 
+def test_links_stay_where_their_follower_is(spark):
+    links = dealt_once(spark.range(90).selectExpr("id % 9 AS follower", "id AS account"), "follower")
+    parts = dealt_once(spark.range(9).selectExpr("id AS follower", "1.0D AS part"), "follower")
+    joined = links.join(parts.hint("merge"), "follower")
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString() and joined.count() == 90
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def test_influence_without_links_and_with_bad_settings(spark):
     none = spark.createDataFrame([], "account string, follower string")
     assert influence_scores(none).count() == 0
