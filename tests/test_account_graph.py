@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postflow.operators.cascades import trace_origins
+from postflow.operators import cascades
+from postflow.operators.cascades import first_sources, trace_origins
 from postflow.operators.history import value_periods
 from postflow.operators.influence import influence_scores
 from postflow.session import dealt_once
@@ -57,6 +58,30 @@ def test_influence_without_links_and_with_bad_settings(spark):
         influence_scores(none, error=0)
 
 
+def test_sources_are_found_by_url_and_by_follows(spark):
+    rng = random.Random(4)
+    # One url that everybody shares and many small ones; some follow nearly everybody, most a few.
+    shares = [(f"u{0 if i % 3 == 0 else rng.randrange(1, 40)}", f"s{rng.randrange(50)}", dt.datetime(2026, 5, 4, 0, rng.randrange(30))) for i in range(400)]
+    follows = [(f"s{rng.randrange(55)}", f"s{i}") for i in range(50) for _ in range(90 if i < 5 else 3)] + [(None, "s1"), ("s1", None)]
+    first, followed = {}, set(follows)
+    for url, sharer, at in shares:
+        first[url, sharer] = min(at, first.get((url, sharer), at))
+    want = {(url, sharer): min(((t, a) for (u, a), t in first.items() if u == url and t < at and (a, sharer) in followed), default=(None, None))[1]
+            for (url, sharer), at in first.items()}
+    got = first_sources(spark.createDataFrame(shares, "url string, sharer string, shared_at timestamp"),
+                        spark.createDataFrame(follows, "account string, follower string")).collect()
+    assert {(r.url, r.sharer): r.source for r in got} == want and len(got) == len(want)
+
+
+def test_only_sharers_who_passed_a_url_on_are_traced(spark, monkeypatch):
+    kept, whole = [], cascades.computed_once
+    monkeypatch.setattr(cascades, "computed_once", lambda df: kept.append(whole(df)) or kept[-1])
+    rows = [("u", "s0", None), ("u", "s1", "s0")] + [("u", f"t{i}", "s1") for i in range(100)]
+    got = trace_origins(spark.createDataFrame(rows, "url string, sharer string, source string")).collect()
+    assert {(r.origin, r.depth) for r in got if r.sharer[0] == "t"} == {("s0", 2)} and len(got) == 102
+    assert [df.count() for df in kept[1:]] == [2] * len(kept[1:]) and len(kept) > 1
+
+
 def test_long_chains_are_followed_to_their_end(spark):
     rows = [("u", f"s{i}", f"s{i - 1}" if i else None) for i in range(300)] + [("v", "s5", None), ("v", "s6", "s5")]
     got = {(r.url, r.sharer): (r.origin, r.depth) for r in trace_origins(spark.createDataFrame(rows, "url string, sharer string, source string")).collect()}
