@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import bz2
+from collections.abc import Iterable, Iterator
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -28,17 +32,26 @@ def delimited_lines(df: DataFrame) -> DataFrame:
                        for f in df.schema])
 
 
+def _packed_lines(rows: Iterable[Row]) -> Iterator[bytes]:
+    """The rows as lines of text, compressed together: text shrinks several times more than row by row."""
+    yield bz2.compress("".join("\t".join(map(str, row)) + "\n" for row in rows).encode())
+
+
 def print_all(df: DataFrame, name: str, rows_at_a_time: int = 10_000) -> None:
     """Print every row, whole and on a line of its own, under a label.
 
-    However many rows there are, only about ``rows_at_a_time`` of them are on the driver at once.
+    However many rows there are, only about ``rows_at_a_time`` of them are on the driver at once. They travel compressed.
     ``df`` is read twice, so it should be a stored table. Nothing is printed if it is empty.
     """
     n = df.count()
     if n:
         print(f"--- {name} ({n} rows)")
-        for row in delimited_lines(df).repartition(-(-n // rows_at_a_time)).toLocalIterator():
-            print(*row, sep="\t")
+        parts = delimited_lines(df).repartition(-(-n // rows_at_a_time)).rdd.mapPartitions(_packed_lines)
+        parts = parts.persist(StorageLevel.MEMORY_AND_DISK)
+        parts.count()  # all tasks compress at once; the parts are then fetched one by one
+        for lines in parts.toLocalIterator():
+            print(bz2.decompress(lines).decode(), end="")
+        parts.unpersist()
 
 
 def records_per_file(df: DataFrame, file_bytes: int) -> int:

@@ -4,9 +4,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from postflow.operators import taps
 from postflow.operators.rows import (drop_slots, filter_keyword_table, filter_keywords, filter_not_null,
                                      project_fields, union_by_position)
-from postflow.operators.taps import write_delimited
+from postflow.operators.taps import print_all, write_delimited
 from postflow.sources.streams import text_message_stream
 
 
@@ -71,3 +72,15 @@ def test_pipes_round_trip_exactly(spark):
     assert sorted(records.collect(), key=lambda r: r.id) == sorted(df.collect(), key=lambda r: r.id)
     back = pipe_json(spark, df, ["cat"], "id long, text string")
     assert sorted(back.collect(), key=lambda r: r.id) == sorted(df.collect(), key=lambda r: r.id)
+
+
+def test_printed_rows_travel_compressed(spark, monkeypatch, capsys):
+    sent, unpack = [], taps.bz2.decompress
+    monkeypatch.setattr(taps.bz2, "decompress", lambda part: sent.append(len(part)) or unpack(part))
+    # Posts made up for the test.
+    posts = spark.range(2000).selectExpr("id", "concat('a post with a\\nline break, number ', id) AS text", "CAST(NULL AS string) AS lang")
+    print_all(posts, "posts", 600)
+    label, *lines = capsys.readouterr().out.splitlines()
+    assert label == "--- posts (2000 rows)"
+    assert sorted(lines) == sorted(f"{i}\ta post with a\\nline break, number {i}\tNone" for i in range(2000))
+    assert len(sent) == 4 and sum(sent) < sum(map(len, lines)) / 4
